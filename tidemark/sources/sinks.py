@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Microsecond timestamps so an extract reads back exactly.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a CSV extract with a header; overwrites the target folder.
@@ -12,7 +15,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     bounded size (contact lists), never for fact tables.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (out.write.mode("overwrite").option("header", True)
+     .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+     .csv(path))
+
+
+def read_csv_extract(spark, path: str, schema) -> "DataFrame":
+    """Read back an extract written by :func:`write_csv` with its schema, timestamps exact."""
+    return (spark.read.option("header", True).schema(schema)
+            .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+            .csv(path))
 
 
 def write_day_partitions(df: DataFrame, path: str, day_col: str) -> None:
