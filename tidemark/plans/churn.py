@@ -139,10 +139,10 @@ def current_churned_contacts(history: DataFrame, members: DataFrame, start_day=D
 
 def run_current_churned_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Build the contact list, deliver it as a CSV extract, and return it."""
-    from tidemark.session import work_dir
+    from tidemark.session import input_key, work_dir
 
     out = current_churned_contacts(load(spark, root, "account_history"), load(spark, root, "members"))
-    path = work_dir(spark, "current_churned_contacts_csv")
+    path = work_dir(spark, "current_churned_contacts", input_key(root, D.RANGE_START, D.RANGE_END))
     write_csv(out, path, single_file=True)
     return read_csv_extract(spark, path, out.schema)
 

@@ -44,7 +44,7 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
     if spark.sparkContext.getCheckpointDir() is None:
         from tidemark.session import work_dir
 
-        work_dir(spark, "")
+        work_dir(spark)
 
 
 def _done_batches(spark: SparkSession, path: str) -> set[str]:
@@ -136,9 +136,10 @@ def load_account_history(spark: SparkSession, raw: DataFrame, path: str, months_
 
 
 def run_load_account_history(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.session import work_dir
+    from tidemark.session import input_key, work_dir
 
-    return load_account_history(spark, load(spark, root, "account_history"), work_dir(spark, "account_history_load"))
+    return load_account_history(spark, load(spark, root, "account_history"),
+                                work_dir(spark, "account_history_load", input_key(root)))
 
 
 # -- workout logs ------------------------------------------------------------
@@ -202,9 +203,9 @@ def load_workout_logs(spark: SparkSession, raw: DataFrame, path: str, months_per
 
 
 def run_load_workout_logs(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.session import work_dir
+    from tidemark.session import input_key, work_dir
 
-    out = load_workout_logs(spark, load(spark, root, "workout_logs"), work_dir(spark, "workout_logs_load"))
+    out = load_workout_logs(spark, load(spark, root, "workout_logs"), work_dir(spark, "workout_logs_load", input_key(root)))
     return out.select("log_id", "user_id", "workout_id", "software_number", "start", "start_day", "duration", "minutes",
                       "total_meters", "workout_context", "live_workout_schedule_id")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -265,39 +266,44 @@ def daily_membership_snapshot(history: DataFrame, activities: DataFrame, members
 
 
 def refresh_daily_membership_snapshot(spark: SparkSession, root: str, path: str, first_day, last_day,
-                                      chunk_days: int = 31, resume: bool = True) -> DataFrame:
+                                      run_id: str, chunk_days: int = 31) -> DataFrame:
     """Write the daily snapshot table at ``path``, partitioned by ``snapshot_date``.
 
-    Days are written in chunks; each chunk replaces exactly its days (dynamic
-    partition overwrite), so a rerun never doubles a day.  With ``resume`` a chunk
-    whose days are all present already is skipped, so a run stopped midway and
-    started again ends with the same table as one uninterrupted run.  Returns the
-    table for the requested range.
+    Days are computed and written in chunks; each chunk replaces exactly its days
+    (dynamic partition overwrite), so writing a day again never doubles it.  A
+    finished chunk leaves a marker under ``run_id``: a run stopped midway and
+    started again with the same ``run_id`` skips the finished chunks and ends with
+    the same table as one uninterrupted run; a new ``run_id`` recomputes and
+    replaces every day of the range.  Returns the table for the requested range.
     """
     first_day, last_day = as_date(first_day), as_date(last_day)
     classified = classify_changes(load(spark, root, "account_history"), load(spark, root, "user_activities"),
                                   load(spark, root, "members")).checkpoint()
-    written: set[dt.date] = set()
-    if resume and os.path.exists(path):
-        # Partition values only: bounded by the calendar, not by the data.
-        written = {r[0] for r in spark.read.parquet(path).select("snapshot_date").distinct().collect()}
+    marks = os.path.join(path, "_chunks")
+    try:
+        done = {r[0] for r in spark.read.parquet(marks).where(F.col("run_id") == run_id).select("chunk").collect()}
+    except AnalysisException:
+        done = set()
     start = first_day
     while start <= last_day:
         end = min(start + dt.timedelta(days=chunk_days - 1), last_day)
-        days = {start + dt.timedelta(days=i) for i in range((end - start).days + 1)}
-        if not (resume and days <= written):
-            write_day_partitions(daily_snapshot_counts(classified, start, end), path, "snapshot_date")
+        chunk = f"{start}_{end}"
+        if chunk not in done:
+            write_day_partitions(daily_snapshot_counts(classified, start, end), os.path.join(path, "table"),
+                                 "snapshot_date")
+            spark.createDataFrame([(run_id, chunk)], "run_id string, chunk string").write.mode("append").parquet(marks)
         start = end + dt.timedelta(days=1)
-    out = spark.read.parquet(path)
+    out = spark.read.parquet(os.path.join(path, "table"))
     return out.where(F.col("snapshot_date").between(lit_date(first_day), lit_date(last_day))).select(
         "snapshot_date", "user_type", "membership_type", "users")
 
 
 def run_daily_membership_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.session import work_dir
+    from tidemark.session import input_key, work_dir
 
-    path = work_dir(spark, "daily_membership_snapshot")
-    return refresh_daily_membership_snapshot(spark, root, path, D.SNAPSHOT_FIRST, D.SNAPSHOT_LAST)
+    path = work_dir(spark, "daily_membership_snapshot", input_key(root))
+    return refresh_daily_membership_snapshot(spark, root, path, D.SNAPSHOT_FIRST, D.SNAPSHOT_LAST,
+                                             run_id=input_key(root, D.SNAPSHOT_FIRST, D.SNAPSHOT_LAST))
 
 
 def snapshot_year_over_year(history: DataFrame, activities: DataFrame, members: DataFrame,

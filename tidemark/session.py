@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -28,23 +29,30 @@ def local_session(app: str = "tidemark", cores: int = 8, partitions: int | None
     return spark
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
+def input_key(*values) -> str:
+    """Short stable digest of a job's inputs and parameters, to key its state folders."""
+    return hashlib.sha1(repr(values).encode()).hexdigest()[:16]
+
+
+_LOCAL_BASE: dict[str, str] = {}
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location for job state and outputs.
 
-    The location is read from ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a fresh private folder (development and tests); a
-    cluster session without it is an error, because machine-local folders do not
-    survive executor loss.
+    The location is read from ``spark.checkpoint.dir`` and is shared by every run,
+    so callers key their folder by job and by :func:`input_key` of their inputs.
+    Only a local-mode session without that setting gets a fresh private folder
+    (development and tests); a cluster session without it is an error, because
+    machine-local folders do not survive executor loss.  The same location backs
+    ``DataFrame.checkpoint()``.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_BASE.get(sc.applicationId)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
-        base = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
-    path = os.path.join(base, name)
-    return path
+        base = _LOCAL_BASE[sc.applicationId] = tempfile.mkdtemp(prefix="tidemark-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
+    return os.path.join(base, "tidemark", *parts)
