@@ -15,6 +15,7 @@ VIEW_TABLES = (
 
 
 def data_root(sf: str = "sf0.01") -> str:
+    """Folder of one scale of the test tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
