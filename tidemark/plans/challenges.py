@@ -213,6 +213,73 @@ def run_program_consolidation(spark: SparkSession, root: str) -> DataFrame:
     return program_consolidation(load(spark, root, "programs"), load(spark, root, "workouts"))
 
 
+def any_program_finishers(logs: DataFrame, workouts: DataFrame, programs: DataFrame, members: DataFrame,
+                          program_ids=None, min_share: float = 0.70) -> DataFrame:
+    """Members who finished at least one workout of any listed programme to ``min_share`` of its target.
+
+    No date window: any time counts.  The programme workouts are a small
+    catalogue, so the logs are filtered by a join to it and reduced to distinct
+    users before meeting the member table.  Output: user_id, email.
+    """
+    wk = challenge_programs(programs, program_ids).select("workout_id").distinct().join(
+        workouts.select("workout_id", "target_value"), "workout_id")
+    done = unique_logs(logs).select("log_id", "user_id", "workout_id", "duration").join(wk, "workout_id").where(
+        (F.col("target_value") > 0) & (F.round(F.col("duration") / 1000 / F.col("target_value"), 2) >= F.lit(min_share)))
+    users = done.select("user_id").distinct()
+    return users.join(members.select("user_id", F.lower(F.trim("email")).alias("email")), "user_id", "left")
+
+
+def run_any_program_finishers(spark: SparkSession, root: str) -> DataFrame:
+    programs = load(spark, root, "programs")
+    return any_program_finishers(load(spark, root, "workout_logs"), load(spark, root, "workouts"), programs,
+                                 load(spark, root, "members"), program_ids=_series_programs(programs))
+
+
+def new_completions_since_mid_month(logs: DataFrame, workouts: DataFrame, programs: DataFrame,
+                                    window_start=WINDOW_START, mid_day=dt.date(2021, 1, 15), window_end=WINDOW_END,
+                                    program_ids=None, required: Mapping[str, int] | None = None) -> DataFrame:
+    """Programme completions reached by the end of the window but not yet at the mid-window pull.
+
+    Output: user_id, program_id, counted, and ``finished_other_by_mid`` - the member
+    had already completed a different programme at the mid-window pull.
+    """
+    whole = challenge_completion(logs, workouts, programs, window_start, window_end, program_ids, required).where(
+        "completed")
+    mid = challenge_completion(logs, workouts, programs, window_start, mid_day, program_ids, required).where(
+        "completed").select(
+        "user_id", "program_id")
+    new = whole.join(mid, ["user_id", "program_id"], "left_anti")
+    mid_users = mid.select("user_id").distinct().withColumn("_mid", F.lit(True))
+    return new.join(mid_users, "user_id", "left").select(
+        "user_id", "program_id", "counted", F.coalesce("_mid", F.lit(False)).alias("finished_other_by_mid"))
+
+
+def run_new_completions_since_mid_month(spark: SparkSession, root: str) -> DataFrame:
+    programs = load(spark, root, "programs")
+    return new_completions_since_mid_month(load(spark, root, "workout_logs"), load(spark, root, "workouts"), programs,
+                                           program_ids=_series_programs(programs))
+
+
+def single_program_finishers(logs: DataFrame, workouts: DataFrame, programs: DataFrame, window_start=WINDOW_START,
+                             window_end=WINDOW_END, program_ids=None) -> DataFrame:
+    """Members whose counted workouts in the window all belong to one programme of the challenge.
+
+    Output: user_id, program_id, workouts.  Two aggregations (per member and
+    programme, then per member) - no per-member ordering.
+    """
+    c = counted_logs(logs, workouts, programs, window_start, window_end, program_ids)
+    per = c.groupBy("user_id", "program_id").agg(F.countDistinct("log_id").alias("workouts"))
+    one = per.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("program_id", "workouts")).alias("_p"))
+    return one.where(F.col("_n") == 1).select("user_id", F.col("_p.program_id").alias("program_id"),
+                                              F.col("_p.workouts").alias("workouts"))
+
+
+def run_single_program_finishers(spark: SparkSession, root: str) -> DataFrame:
+    programs = load(spark, root, "programs")
+    return single_program_finishers(load(spark, root, "workout_logs"), load(spark, root, "workouts"), programs,
+                                    program_ids=_series_programs(programs))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
@@ -316,3 +383,35 @@ j AS (
 SELECT canonical_program_id, workout_id, title, series FROM j
 QUALIFY row_number() OVER (PARTITION BY canonical_program_id, wk ORDER BY target_value DESC NULLS LAST, workout_id) = 1
 """
+
+ANY_PROGRAM_FINISHERS_SQL = f"""
+WITH wk AS (
+  SELECT DISTINCT unnest(workout_ids) AS workout_id FROM programs WHERE series = '{CHALLENGE_SERIES}'
+),
+u AS (
+  SELECT DISTINCT l.user_id
+  FROM (SELECT DISTINCT ON (log_id) * FROM workout_logs) l JOIN wk USING (workout_id) JOIN workouts w USING (workout_id)
+  WHERE w.target_value > 0 AND round(l.duration / 1000 / w.target_value, 2) >= 0.70
+)
+SELECT u.user_id, lower(trim(m.email)) AS email FROM u LEFT JOIN members m USING (user_id)
+"""
+
+NEW_COMPLETIONS_SINCE_MID_MONTH_SQL = f"""
+WITH {_COUNTED_CTE},
+mid AS (
+  SELECT user_id, program_id FROM cl WHERE {_DENVER_DAY.format(c='start')} <= DATE '2021-01-15'
+  GROUP BY 1, 2 HAVING count(DISTINCT log_id) >= max(required)
+),
+new AS (
+  SELECT cc.* FROM cc WHERE completed
+    AND NOT EXISTS (SELECT 1 FROM mid WHERE mid.user_id = cc.user_id AND mid.program_id = cc.program_id)
+)
+SELECT user_id, program_id, counted, user_id IN (SELECT user_id FROM mid) AS finished_other_by_mid FROM new
+"""
+
+SINGLE_PROGRAM_FINISHERS_SQL = f"""
+WITH {_COUNTED_CTE},
+per AS (SELECT user_id, program_id, count(DISTINCT log_id) AS workouts FROM cl GROUP BY 1, 2)
+SELECT user_id, min(program_id) AS program_id, arg_min(workouts, program_id) AS workouts
+FROM per GROUP BY 1 HAVING count(*) = 1
+"""

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.states import clean_country
+from tidemark.functions.states import clean_country, is_free
 from tidemark.functions.time import (
     HOME_ZONE, as_date, as_timestamp, day_end, lit_date, lit_ts, local_date, local_ts, monday, valid_zone_names,
 )
@@ -513,6 +513,177 @@ def run_app_first_equipment_buyers(spark: SparkSession, root: str) -> DataFrame:
                                       load(spark, root, "products"))
 
 
+def new_vs_existing_engagement(members: DataFrame, logs: DataFrame, as_of=D.AS_OF, new_days: int = 30,
+                               window_start=dt.date(2021, 3, 1), window_end=dt.date(2021, 4, 15)) -> DataFrame:
+    """Users and workouts of new members (joined in the last ``new_days``) against existing ones.
+
+    New members count every workout up to the end of ``as_of``, zero included;
+    existing members count workouts on Denver local days in ``[window_start,
+    window_end]`` and appear only with at least one.  Rows per (user_group,
+    subscription_type, trial_membership).  Logs are counted per user before the
+    join, so a busy account reaches the join as one row.
+    """
+    as_of = as_date(as_of)
+    cut = day_end(lit_date(as_of))
+    first_new = lit_date(as_of - dt.timedelta(days=new_days))
+    ul = unique_logs(logs.where(F.col("start") < cut))
+    new_counts = ul.groupBy("user_id").agg(F.count(F.lit(1)).alias("workouts"))
+    d = local_date("start")
+    old_counts = ul.where(d.between(lit_date(window_start), lit_date(window_end))).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("workouts"))
+    m = members.select("user_id", "created", "subscription_type", "trial_membership")
+    new = m.where((F.col("created") >= first_new) & (F.col("created") < cut)).join(new_counts, "user_id", "left")
+    old = m.where(F.col("created") < first_new).join(old_counts, "user_id")
+    both = (new.withColumn("user_group", F.lit("new"))
+            .unionByName(old.withColumn("user_group", F.lit("existing"))))
+    return both.groupBy("user_group", "subscription_type", "trial_membership").agg(
+        F.countDistinct("user_id").alias("users"), F.coalesce(F.sum("workouts"), F.lit(0)).alias("workouts"))
+
+
+def run_new_vs_existing_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return new_vs_existing_engagement(load(spark, root, "members"), load(spark, root, "workout_logs"))
+
+
+def live_user_profile(members: DataFrame, logs: DataFrame, consoles: DataFrame, since=dt.date(2021, 5, 11),
+                      as_of=D.AS_OF) -> DataFrame:
+    """Profile of members who took live workouts since ``since``, per console model they used.
+
+    Output: user_id, email, zone (tz without the ``America/`` prefix), age, gender,
+    equipment_name, subscription_type, payment_type, tenure_months (calendar
+    months from sign-up to ``as_of``), live_workouts.
+    """
+    live = unique_logs(logs.where((F.to_date("start") >= lit_date(since))
+                                  & (F.lower("workout_context") == "live")))
+    per = live.join(consoles.select("software_number", F.col("name").alias("equipment_name")), "software_number").groupBy(
+        "user_id", "equipment_name").agg(F.count(F.lit(1)).alias("live_workouts"))
+    a = lit_date(as_of)
+    m = members.select(
+        "user_id", F.lower(F.trim("email")).alias("email"),
+        F.regexp_replace("tz", "^America/", "").alias("zone"), age_years(as_of).alias("age"), "gender",
+        "subscription_type", "payment_type",
+        (12 * (F.year(a) - F.year("created")) + F.month(a) - F.month("created")).alias("tenure_months"))
+    return per.join(m, "user_id", "left").select(
+        "user_id", "email", "zone", "age", "gender", "equipment_name", "subscription_type", "payment_type",
+        "tenure_months", "live_workouts")
+
+
+def run_live_user_profile(spark: SparkSession, root: str) -> DataFrame:
+    return live_user_profile(load(spark, root, "members"), load(spark, root, "workout_logs"),
+                             load(spark, root, "consoles"))
+
+
+PUSH_EQUIPMENT = ("treadmill", "bike", "elliptical", "rower")
+
+
+def push_base_table(members: DataFrame, history: DataFrame, logs: DataFrame, consoles: DataFrame, as_of=D.AS_OF,
+                    days: int = 90, equipment_types: Iterable[str] = PUSH_EQUIPMENT) -> DataFrame:
+    """Base table for notification segments: recent non-free sign-ups with state, flags and machine use.
+
+    Members on a non-free plan who signed up (Denver day) at most ``days`` before
+    ``as_of``; their latest change before the end of ``as_of`` that is not free
+    (any change for a secondary account); whether they ever took a live workout;
+    whether a coach-plus account has secondary accounts; and workouts in the last
+    ``days`` per equipment type (one row per type used, one row with nulls if none).
+    """
+    from tidemark.operators.changes import distinct_changes
+
+    as_of = as_date(as_of)
+    cut = day_end(lit_date(as_of))
+    num_days = F.datediff(lit_date(as_of), local_date("created"))
+    m = members.where((F.lower(F.trim("subscription_type")) != "free") & num_days.between(0, days)).select(
+        "user_id", "created", "subscription_type", (F.col("is_secondary") == 1).alias("is_secondary"),
+        num_days.alias("num_days"))
+    ch = distinct_changes(history.where(F.col("changed_at") < cut)).join(m.select("user_id", "is_secondary"), "user_id")
+    ch = ch.where(~is_free("subscription", "payment") | F.col("is_secondary"))
+    latest = ch.groupBy("user_id").agg(F.max(F.struct("changed_at", "subscription", "payment")).alias("s")).select(
+        "user_id", F.col("s.subscription").alias("subscription"))
+    ul = unique_logs(logs.where(F.col("start") < cut))
+    live = ul.where(F.lower("workout_context") == "live").select("user_id").distinct().withColumn(
+        "completed_live", F.lit(True))
+    kids = members.where(F.col("primary_user_id").isNotNull()).select(
+        F.col("primary_user_id").alias("user_id")).distinct().withColumn("_kids", F.lit(True))
+    eq = ul.where(F.col("start") >= cut - F.expr(f"INTERVAL {days} DAYS")).join(
+        consoles.where(F.col("equipment_type").isin(*equipment_types)).select("software_number", "equipment_type"),
+        "software_number").groupBy("user_id", "equipment_type").agg(F.count(F.lit(1)).alias("workouts_90d"))
+    j = m.join(latest, "user_id").join(live, "user_id", "left").join(kids, "user_id", "left").join(eq, "user_id", "left")
+    return j.select(
+        "user_id", "created", "subscription", "is_secondary",
+        F.coalesce("completed_live", F.lit(False)).alias("completed_live"),
+        (F.coalesce("_kids", F.lit(False)) & (F.lower(F.trim("subscription_type")) == "coach-plus")).alias(
+            "has_secondary"),
+        "equipment_type", "workouts_90d", "num_days")
+
+
+def run_push_base_table(spark: SparkSession, root: str) -> DataFrame:
+    return push_base_table(load(spark, root, "members"), load(spark, root, "account_history"),
+                           load(spark, root, "workout_logs"), load(spark, root, "consoles"))
+
+
+def equipment_by_signup_week(members: DataFrame, logs: DataFrame, consoles: DataFrame, first_day=dt.date(2020, 10, 1),
+                             last_day=dt.date(2020, 12, 31)) -> DataFrame:
+    """Console models used by members who signed up in ``[first_day, last_day]``, with their sign-up week.
+
+    Distinct (user_id, week_start, equipment_name); members without a console
+    workout keep one row with a null model.  Logs are reduced to distinct
+    (user, console) pairs before the join.
+    """
+    cohort = members.where(F.to_date("created").between(lit_date(first_day), lit_date(last_day))).select(
+        "user_id", monday(F.to_date("created")).alias("week_start"))
+    used = logs.select("user_id", "software_number").where(F.col("software_number").isNotNull()).distinct().join(
+        consoles.select("software_number", F.col("name").alias("equipment_name")), "software_number")
+    return cohort.join(used, "user_id", "left").select("user_id", "week_start", "equipment_name").distinct()
+
+
+def run_equipment_by_signup_week(spark: SparkSession, root: str) -> DataFrame:
+    return equipment_by_signup_week(load(spark, root, "members"), load(spark, root, "workout_logs"),
+                                    load(spark, root, "consoles"))
+
+
+def weekly_workout_check(logs: DataFrame, workouts: DataFrame, since=dt.date(2020, 10, 12), user_ids=None) -> DataFrame:
+    """Live, map and video workouts per member and Denver week since ``since`` (manual and other left out).
+
+    ``user_ids`` narrows the check to listed members; by default every member.
+    """
+    l = logs.where(local_date("start") >= lit_date(since))
+    if user_ids is not None:
+        l = l.join(id_frame(logs.sparkSession, user_ids, "user_id"), "user_id", "left_semi")
+    t = labelled_logs(l, workouts, order="map_first").where(F.col("workout_type").isin("LIVE", "MAP", "VIDEO"))
+    return t.groupBy("user_id", monday(local_date("start")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("workouts"))
+
+
+def run_weekly_workout_check(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_workout_check(load(spark, root, "workout_logs"), load(spark, root, "workouts"))
+
+
+def respondent_machines(responses: DataFrame, logs: DataFrame, consoles: DataFrame, segments=None) -> DataFrame:
+    """Console models used by survey respondents, each labelled with a segment.
+
+    ``segments`` maps a label to console software numbers; unlisted consoles take
+    their product line, or ``other``.  Output: distinct user_id, software_number,
+    equipment_name, segment.
+    """
+    spark = logs.sparkSession
+    who = responses.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    used = logs.select("user_id", "software_number").where(F.col("software_number").isNotNull()).distinct().join(
+        who, "user_id", "left_semi")
+    c = consoles.select("software_number", F.col("name").alias("equipment_name"), "product_line")
+    if segments:
+        lab = spark.createDataFrame([(str(n), k) for k, ns in segments.items() for n in ns],
+                                    "software_number string, _label string")
+        c = c.join(lab, "software_number", "left")
+    else:
+        c = c.withColumn("_label", F.lit(None).cast("string"))
+    return used.join(c, "software_number").select(
+        "user_id", "software_number", "equipment_name",
+        F.coalesce("_label", "product_line", F.lit("other")).alias("segment"))
+
+
+def run_respondent_machines(spark: SparkSession, root: str) -> DataFrame:
+    return respondent_machines(load(spark, root, "survey_responses"), load(spark, root, "workout_logs"),
+                               load(spark, root, "consoles"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
@@ -822,3 +993,96 @@ SELECT *, CAST(CAST(equipment_order_at AS DATE) - CAST(first_workout_at AS DATE)
        WHEN CAST(equipment_order_at AS DATE) - CAST(first_workout_at AS DATE) < 60 THEN '30-59' ELSE '60+' END AS bucket
 FROM g
 """
+
+NEW_VS_EXISTING_ENGAGEMENT_SQL = f"""
+WITH ul AS (SELECT * FROM {_UL} WHERE start < DATE '{D.AS_OF}' + INTERVAL 1 DAY),
+nc AS (SELECT user_id, count(*) AS workouts FROM ul GROUP BY 1),
+oc AS (SELECT user_id, count(*) AS workouts FROM ul
+       WHERE {_DENVER_DAY.format(c='start')} BETWEEN DATE '2021-03-01' AND DATE '2021-04-15' GROUP BY 1),
+x AS (
+  SELECT 'new' AS user_group, m.user_id, m.subscription_type, m.trial_membership, nc.workouts
+  FROM members m LEFT JOIN nc USING (user_id)
+  WHERE m.created >= DATE '{D.AS_OF}' - INTERVAL 30 DAY AND m.created < DATE '{D.AS_OF}' + INTERVAL 1 DAY
+  UNION ALL
+  SELECT 'existing', m.user_id, m.subscription_type, m.trial_membership, oc.workouts
+  FROM members m JOIN oc USING (user_id) WHERE m.created < DATE '{D.AS_OF}' - INTERVAL 30 DAY
+)
+SELECT user_group, subscription_type, trial_membership, count(DISTINCT user_id) AS users,
+       coalesce(sum(workouts), 0) AS workouts
+FROM x GROUP BY 1, 2, 3
+"""
+
+LIVE_USER_PROFILE_SQL = f"""
+WITH per AS (
+  SELECT l.user_id, c.name AS equipment_name, count(*) AS live_workouts
+  FROM {_UL} l JOIN consoles c USING (software_number)
+  WHERE CAST(l.start AS DATE) >= DATE '2021-05-11' AND lower(l.workout_context) = 'live'
+  GROUP BY 1, 2
+)
+SELECT p.user_id, lower(trim(m.email)) AS email, regexp_replace(m.tz, '^America/', '') AS zone,
+       CASE WHEN m.birthday >= DATE '1910-01-01' THEN year(DATE '{D.AS_OF}') - year(m.birthday) END AS age,
+       m.gender, p.equipment_name, m.subscription_type, m.payment_type,
+       12 * (year(DATE '{D.AS_OF}') - year(m.created)) + month(DATE '{D.AS_OF}') - month(m.created) AS tenure_months,
+       p.live_workouts
+FROM per p LEFT JOIN members m USING (user_id)
+"""
+
+PUSH_BASE_TABLE_SQL = f"""
+WITH m AS (
+  SELECT user_id, created, subscription_type, is_secondary = 1 AS is_secondary,
+         datediff('day', {_DENVER_DAY.format(c='created')}, DATE '{D.AS_OF}') AS num_days
+  FROM members
+  WHERE lower(trim(subscription_type)) <> 'free'
+    AND datediff('day', {_DENVER_DAY.format(c='created')}, DATE '{D.AS_OF}') BETWEEN 0 AND 90
+),
+ch AS (
+  SELECT DISTINCT h.user_id, h.changed_at, h.subscription_set_to AS s, h.payment_set_to AS p, m.is_secondary
+  FROM account_history h JOIN m USING (user_id)
+  WHERE h.changed_at < DATE '{D.AS_OF}' + INTERVAL 1 DAY
+),
+latest AS (
+  SELECT user_id, s AS subscription FROM ch
+  WHERE NOT (coalesce(s = 'free', false) OR coalesce(p = 'none', false)) OR is_secondary
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY changed_at DESC, s DESC NULLS LAST, p DESC NULLS LAST) = 1
+),
+ul AS (SELECT * FROM {_UL} WHERE start < DATE '{D.AS_OF}' + INTERVAL 1 DAY),
+live AS (SELECT DISTINCT user_id FROM ul WHERE lower(workout_context) = 'live'),
+kids AS (SELECT DISTINCT primary_user_id AS user_id FROM members WHERE primary_user_id IS NOT NULL),
+eq AS (
+  SELECT ul.user_id, c.equipment_type, count(*) AS workouts_90d
+  FROM ul JOIN consoles c USING (software_number)
+  WHERE c.equipment_type IN ('treadmill', 'bike', 'elliptical', 'rower')
+    AND ul.start >= DATE '{D.AS_OF}' + INTERVAL 1 DAY - INTERVAL 90 DAY
+  GROUP BY 1, 2
+)
+SELECT m.user_id, m.created, latest.subscription, m.is_secondary, live.user_id IS NOT NULL AS completed_live,
+       kids.user_id IS NOT NULL AND lower(trim(m.subscription_type)) = 'coach-plus' AS has_secondary,
+       eq.equipment_type, eq.workouts_90d, m.num_days
+FROM m JOIN latest USING (user_id) LEFT JOIN live USING (user_id) LEFT JOIN kids USING (user_id)
+LEFT JOIN eq USING (user_id)
+"""
+
+EQUIPMENT_BY_SIGNUP_WEEK_SQL = """
+WITH cohort AS (
+  SELECT user_id, CAST(date_trunc('week', CAST(created AS DATE)) AS DATE) AS week_start FROM members
+  WHERE CAST(created AS DATE) BETWEEN DATE '2020-10-01' AND DATE '2020-12-31'
+),
+used AS (
+  SELECT DISTINCT l.user_id, c.name AS equipment_name
+  FROM workout_logs l JOIN consoles c USING (software_number)
+)
+SELECT DISTINCT cohort.user_id, week_start, equipment_name FROM cohort LEFT JOIN used USING (user_id)
+"""
+
+WEEKLY_WORKOUT_CHECK_SQL = f"""
+WITH t AS (SELECT l.*, {_type_sql("map_first")} AS workout_type FROM {_UL} l LEFT JOIN workouts w USING (workout_id)
+           WHERE {_DENVER_DAY.format(c='l.start')} >= DATE '2020-10-12')
+SELECT user_id, CAST(date_trunc('week', {_DENVER_DAY.format(c='start')}) AS DATE) AS week_start, count(*) AS workouts
+FROM t WHERE workout_type IN ('LIVE', 'MAP', 'VIDEO') GROUP BY 1, 2
+"""
+
+RESPONDENT_MACHINES_SQL = """
+SELECT DISTINCT l.user_id, l.software_number, c.name AS equipment_name, coalesce(c.product_line, 'other') AS segment
+FROM workout_logs l JOIN consoles c USING (software_number)
+WHERE l.user_id IN (SELECT user_id FROM survey_responses WHERE user_id IS NOT NULL)
+"""

@@ -258,6 +258,46 @@ def run_thirteen_month_report(spark: SparkSession, root: str) -> DataFrame:
     return thirteen_month_report(load(spark, root, "account_history"), load(spark, root, "members"))
 
 
+def cohort_size_by_reporting_month(history: DataFrame, members: DataFrame, first_day=dt.date(2019, 6, 1),
+                                   today=TODAY) -> DataFrame:
+    """Base cohort users counted by the month of their anniversary reporting day (cohort date + 395 days).
+
+    Only reporting days in ``[first_day, today)`` are counted: the report shows how
+    many anniversaries fall due in each month, before any retention test.
+    """
+    base, _ = cohort_base(history, members)
+    rep = base.select(F.date_add("cohort_date", ANNIVERSARY_DAYS).alias("reporting_day")).where(
+        (F.col("reporting_day") >= lit_date(first_day)) & (F.col("reporting_day") < lit_date(today)))
+    return rep.groupBy(F.trunc("reporting_day", "month").alias("reporting_month")).agg(
+        F.count(F.lit(1)).alias("cohort_users"))
+
+
+def run_cohort_size_by_reporting_month(spark: SparkSession, root: str) -> DataFrame:
+    return cohort_size_by_reporting_month(load(spark, root, "account_history"), load(spark, root, "members"))
+
+
+def repeat_extension_users(activities: DataFrame, extension_types=EXTENSION_TYPES) -> DataFrame:
+    """Members whose first membership extension was followed by another one.
+
+    The first extension is the earliest by (created, activity_id); the next is the
+    earliest after it in that order.  Both are aggregates with partial aggregation,
+    so a member with very many events costs one row per task before the shuffle.
+    Output: user_id, first_extension_at, next_extension_at, days_between.
+    """
+    ext = activities.where(F.col("type").isin(*extension_types)).select(
+        "user_id", F.struct("created", "activity_id").alias("k"))
+    first = ext.groupBy("user_id").agg(F.min("k").alias("first"))
+    nxt = ext.join(first, "user_id").where(F.col("k") > F.col("first")).groupBy("user_id", "first").agg(
+        F.min("k").alias("next"))
+    return nxt.select("user_id", F.col("first.created").alias("first_extension_at"),
+                      F.col("next.created").alias("next_extension_at"),
+                      F.datediff(F.to_date("next.created"), F.to_date("first.created")).alias("days_between"))
+
+
+def run_repeat_extension_users(spark: SparkSession, root: str) -> DataFrame:
+    return repeat_extension_users(load(spark, root, "user_activities"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
@@ -401,3 +441,22 @@ SELECT st.cohort_month, st.period_month, st.membership_type, count(*) AS users,
 FROM st LEFT JOIN wl USING (user_id, period_month)
 GROUP BY 1, 2, 3
 """
+
+COHORT_SIZE_BY_REPORTING_MONTH_SQL = f"""
+WITH {_BASE_CTE},
+rep AS (SELECT CAST(cohort_date + INTERVAL 395 DAY AS DATE) AS reporting_day FROM base)
+SELECT CAST(date_trunc('month', reporting_day) AS DATE) AS reporting_month, count(*) AS cohort_users
+FROM rep WHERE reporting_day >= DATE '2019-06-01' AND reporting_day < DATE '2021-07-01'
+GROUP BY 1
+"""
+
+REPEAT_EXTENSION_USERS_SQL = """
+WITH ext AS (
+  SELECT user_id, created, activity_id,
+         row_number() OVER (PARTITION BY user_id ORDER BY created, activity_id) AS k
+  FROM user_activities WHERE type IN ('extension', 'HundredWorkoutsExtension')
+)
+SELECT a.user_id, a.created AS first_extension_at, b.created AS next_extension_at,
+       datediff('day', CAST(a.created AS DATE), CAST(b.created AS DATE)) AS days_between
+FROM ext a JOIN ext b ON a.user_id = b.user_id AND a.k = 1 AND b.k = 2
+"""
