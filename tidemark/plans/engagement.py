@@ -217,8 +217,10 @@ def run_engagement_segments(spark: SparkSession, root: str) -> DataFrame:
 def inactive_since_signup(members: DataFrame, logs: DataFrame, as_of=D.AS_OF) -> DataFrame:
     """Members without a workout since signing up, by days since sign-up."""
     m = members.where(F.to_date("created") <= lit_date(as_of)).select("user_id", "created")
-    l = logs.where(F.col("start") < day_end(lit_date(as_of))).select("user_id", F.col("start").alias("_s"))
-    active = m.join(l, (m["user_id"] == l["user_id"]) & (l["_s"] >= m["created"]), "left_semi")
+    # A member worked out since sign-up iff their latest start is at or after it; reducing the
+    # logs to one row per member first keeps a busy account from landing in one join task.
+    last = logs.where(F.col("start") < day_end(lit_date(as_of))).groupBy("user_id").agg(F.max("start").alias("_s"))
+    active = m.join(last, "user_id").where(F.col("_s") >= F.col("created")).select("user_id")
     days = F.datediff(lit_date(as_of), F.to_date("created"))
     b = bucket(days, (("0-29", 0, 29), ("30-59", 30, 59), ("60-89", 60, 89), ("90+", 90, None)))
     return m.join(active, "user_id", "left_anti").select("user_id", days.alias("days_since_signup"), b.alias("bucket"))
@@ -232,9 +234,13 @@ def first_week_activity(members: DataFrame, logs: DataFrame) -> DataFrame:
     """Per sign-up week: sign-ups, members active in their first 7 days, and their workouts."""
     m = members.select("user_id", "created", monday(F.to_date("created")).alias("signup_week"))
     l = unique_logs(logs).select("user_id", "log_id", F.col("start").alias("_s"))
-    j = m.join(l, (m["user_id"] == l["user_id"]) & (l["_s"] >= m["created"])
-               & (l["_s"] < m["created"] + F.expr("INTERVAL 7 DAYS")), "left").select(m["user_id"], "signup_week", "log_id")
-    per_user = j.groupBy("user_id", "signup_week").agg(F.count("log_id").alias("n"))
+    # Logs are the streamed side of an inner join (a skewed member's partition can be split),
+    # counted per member, and only then attached to every sign-up.
+    j = l.join(m.select(F.col("user_id").alias("_u"), "created"),
+               (l["user_id"] == F.col("_u")) & (l["_s"] >= F.col("created"))
+               & (l["_s"] < F.col("created") + F.expr("INTERVAL 7 DAYS")))
+    counts = j.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user = m.join(counts, "user_id", "left").select("user_id", "signup_week", F.coalesce("n", F.lit(0)).alias("n"))
     g = per_user.groupBy("signup_week").agg(
         F.count(F.lit(1)).alias("signups"), F.count(F.when(F.col("n") > 0, 1)).alias("active_users"),
         F.sum("n").alias("workouts"))
@@ -259,9 +265,12 @@ def buyers_without_workouts(purchases: DataFrame, products: DataFrame, consoles:
     pairs = buys.groupBy("user_id", "equipment_type").agg(F.min("order_date").alias("purchase_at"))
     l = logs.join(console_types(consoles).select("software_number", F.col("equipment_type").alias("_t")),
                   "software_number").select("user_id", "_t", F.col("start").alias("_s"))
-    j = pairs.join(l, (pairs["user_id"] == l["user_id"]) & (pairs["equipment_type"] == l["_t"])
-                   & (l["_s"] >= pairs["purchase_at"]), "left")
-    g = j.groupBy(pairs["user_id"], "equipment_type", "purchase_at").agg(F.min("_s").alias("first_workout_at"))
+    # Logs stream through an inner join (skewed partitions can be split), the first start
+    # per pair is aggregated, and pairs without any workout are kept by a final left join.
+    p = pairs.select(F.col("user_id").alias("_u"), F.col("equipment_type").alias("_pt"), "purchase_at")
+    hits = l.join(p, (l["user_id"] == p["_u"]) & (l["_t"] == p["_pt"]) & (l["_s"] >= p["purchase_at"]))
+    first = hits.groupBy("user_id", F.col("_t").alias("equipment_type")).agg(F.min("_s").alias("first_workout_at"))
+    g = pairs.join(first, ["user_id", "equipment_type"], "left")
     return g.select("user_id", "equipment_type", "purchase_at", "first_workout_at",
                     F.datediff(F.to_date("first_workout_at"), F.to_date("purchase_at")).alias("days_to_first"),
                     F.col("first_workout_at").isNull().alias("no_workout"))
