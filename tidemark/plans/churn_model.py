@@ -41,14 +41,39 @@ def _mobility(nb: DataFrame) -> DataFrame:
                          .when(up, F.lit("UPGRADE")).when(down, F.lit("DOWNGRADE")).otherwise(F.lit("OTHER")))
 
 
+def daily_log_facts(logs: DataFrame, consoles: DataFrame) -> DataFrame:
+    """Distinct logs reduced to (user_id, day, equipment_type): workouts, positive milliseconds, live workouts.
+
+    Every engagement feature is counted in whole UTC days, so these facts answer
+    them exactly for any snapshot day, and a busy account shrinks to one row per
+    day and machine type before any per-member work.
+    """
+    wl = unique_logs(logs).join(console_types(consoles).select("software_number", "equipment_type"), "software_number",
+                                "left")
+    return wl.groupBy("user_id", F.to_date("start").alias("day"), "equipment_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.when(F.col("duration") > 0, F.col("duration"))), F.lit(0)).alias("ms"),
+        F.count(F.when(F.lower("workout_context") == "live", 1)).alias("live"))
+
+
+def change_log(history: DataFrame) -> DataFrame:
+    """Distinct changes with neighbours and mobility, the change-side input of every snapshot."""
+    return _mobility(with_neighbours(distinct_changes(history)))
+
+
 def churn_feature_table(members: DataFrame, history: DataFrame, activities: DataFrame, logs: DataFrame,
                         purchases: DataFrame, consoles: DataFrame, snapshot_day=D.AS_OF,
                         horizon_days: int = 30) -> DataFrame:
     """Features at the end of ``snapshot_day`` for members paying then, with the churn label."""
+    return snapshot_features(members, change_log(history), activities, daily_log_facts(logs, consoles), purchases,
+                             snapshot_day, horizon_days)
+
+
+def snapshot_features(members: DataFrame, nb: DataFrame, activities: DataFrame, facts: DataFrame,
+                      purchases: DataFrame, snapshot_day=D.AS_OF, horizon_days: int = 30) -> DataFrame:
+    """The feature table of one snapshot from the change log and the daily log facts."""
     s = as_date(snapshot_day)
     cut = day_end(lit_date(s))
-    ch = distinct_changes(history)
-    nb = _mobility(with_neighbours(ch))
     past = nb.where(F.col("changed_at") < cut)
     latest = latest_before(past, cut, extra=("mobility",)).where(is_paid("subscription", "payment"))
     first_paid = past.where(is_paid("subscription", "payment")).groupBy("user_id").agg(F.min("changed_at").alias("_fp"))
@@ -62,17 +87,14 @@ def churn_feature_table(members: DataFrame, history: DataFrame, activities: Data
         "user_id").distinct().withColumn(LABEL, F.lit(True))
     d90 = lit_date(s - dt.timedelta(days=90))
     d30 = lit_date(s - dt.timedelta(days=30))
-    wl = unique_logs(logs.where(F.col("start") < cut)).join(
-        console_types(consoles).select("software_number", "equipment_type"), "software_number", "left")
-    recent = F.to_date("start") > d90
-    eng = wl.groupBy("user_id").agg(
-        F.count(F.when(F.to_date("start") > d30, 1)).alias("workouts_30d"),
-        F.count(F.when(recent, 1)).alias("workouts_90d"),
-        (F.coalesce(F.sum(F.when(recent & (F.col("duration") > 0), F.col("duration"))), F.lit(0)) / 60000.0
-         ).alias("minutes_90d"),
-        F.max("start").alias("_last_workout"),
+    recent = F.col("day") > d90
+    eng = facts.where(F.col("day") <= lit_date(s)).groupBy("user_id").agg(
+        F.coalesce(F.sum(F.when(F.col("day") > d30, F.col("n"))), F.lit(0)).alias("workouts_30d"),
+        F.coalesce(F.sum(F.when(recent, F.col("n"))), F.lit(0)).alias("workouts_90d"),
+        (F.coalesce(F.sum(F.when(recent, F.col("ms"))), F.lit(0)) / 60000.0).alias("minutes_90d"),
+        F.max("day").alias("_last_workout"),
         F.countDistinct(F.when(recent, F.col("equipment_type"))).alias("equipment_types_90d"),
-        F.count(F.when(recent & (F.lower("workout_context") == "live"), 1)).alias("_live90"))
+        F.coalesce(F.sum(F.when(recent, F.col("live"))), F.lit(0)).alias("_live90"))
     acts = activities.where((F.col("created") < cut) & (F.to_date("created") > d90)).groupBy("user_id").agg(
         F.count(F.when(F.col("type") == "renewalFailed", 1)).alias("renewal_failures_90d"),
         F.count(F.when(F.col("type").isin("downgradeRequested", "cancelRequested"), 1)).alias("downgrade_requests_90d"))
@@ -120,13 +142,28 @@ def _tables(spark: SparkSession, root: str):
             load(spark, root, "workout_logs"), load(spark, root, "purchases"), load(spark, root, "consoles"))
 
 
-def training_frame(tables, as_of=D.AS_OF, snapshots: int = 6, horizon_days: int = 30) -> DataFrame:
+def shared_inputs(tables):
+    """(members, change log, activities, daily log facts, purchases), the two derived ones checkpointed.
+
+    Several snapshots read the same change log and log facts; a reliable
+    checkpoint computes each once and cuts their lineage.
+    """
+    from tidemark.session import work_dir
+
+    members, history, activities, logs, purchases, consoles = tables
+    work_dir(members.sparkSession)
+    return (members, change_log(history).checkpoint(), activities, daily_log_facts(logs, consoles).checkpoint(),
+            purchases)
+
+
+def training_frame(tables, as_of=D.AS_OF, snapshots: int = 6, horizon_days: int = 30, shared=None) -> DataFrame:
     """Feature rows of ``snapshots`` monthly snapshots whose labels are complete by ``as_of``."""
     as_of = as_date(as_of)
+    shared = shared or shared_inputs(tables)
     out = None
     for i in range(snapshots):
         day = as_of - dt.timedelta(days=horizon_days * (i + 1))
-        f = churn_feature_table(*tables, snapshot_day=day, horizon_days=horizon_days)
+        f = snapshot_features(*shared, snapshot_day=day, horizon_days=horizon_days)
         out = f if out is None else out.unionByName(f)
     return out
 
@@ -170,9 +207,9 @@ def score(model, features: DataFrame, threshold: float = 0.5) -> DataFrame:
 def churn_model(members: DataFrame, history: DataFrame, activities: DataFrame, logs: DataFrame, purchases: DataFrame,
                 consoles: DataFrame, as_of=D.AS_OF, snapshots: int = 6, horizon_days: int = 30) -> DataFrame:
     """Train on past snapshots, score members paying at ``as_of`` for churn within ``horizon_days``."""
-    tables = (members, history, activities, logs, purchases, consoles)
-    model = fit_churn_model(training_frame(tables, as_of, snapshots, horizon_days))
-    return score(model, churn_feature_table(*tables, snapshot_day=as_of, horizon_days=horizon_days))
+    shared = shared_inputs((members, history, activities, logs, purchases, consoles))
+    model = fit_churn_model(training_frame(None, as_of, snapshots, horizon_days, shared=shared))
+    return score(model, snapshot_features(*shared, snapshot_day=as_of, horizon_days=horizon_days))
 
 
 def holdout_auc(tables, as_of=D.AS_OF, snapshots: int = 6, horizon_days: int = 30) -> float:
@@ -180,8 +217,9 @@ def holdout_auc(tables, as_of=D.AS_OF, snapshots: int = 6, horizon_days: int = 3
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     as_of = as_date(as_of)
-    test = churn_feature_table(*tables, snapshot_day=as_of - dt.timedelta(days=horizon_days), horizon_days=horizon_days)
-    train = training_frame(tables, as_of - dt.timedelta(days=horizon_days), snapshots, horizon_days)
+    shared = shared_inputs(tables)
+    test = snapshot_features(*shared, snapshot_day=as_of - dt.timedelta(days=horizon_days), horizon_days=horizon_days)
+    train = training_frame(tables, as_of - dt.timedelta(days=horizon_days), snapshots, horizon_days, shared=shared)
     model = fit_churn_model(train)
     pred = model.transform(_labelled(test))
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(pred)

@@ -91,12 +91,15 @@ def run_stratified_user_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def survey_rating_stats(responses: DataFrame, duplicate_window_s: int = 60) -> DataFrame:
     """Mean rating per survey type with NPS shares; double submissions counted once."""
-    r = responses.where(F.col("rating").isNotNull())
+    r = responses.where(F.col("rating").isNotNull()).select("user_id", "survey_type", "rating", "remarks", "submitted",
+                                                             "response_id")
+    # Only a member's own repeated answer is a double submission.  Anonymous answers skip the
+    # window, so they never gather in one partition under a null key.
+    known = r.where(F.col("user_id").isNotNull())
     w = Window.partitionBy("user_id", "survey_type", "rating", "remarks").orderBy("submitted", "response_id")
     prev = F.lag("submitted").over(w)
-    dup = F.col("user_id").isNotNull() & prev.isNotNull() & (
-        F.timestamp_diff("SECOND", prev, F.col("submitted")) <= duplicate_window_s)
-    r = r.withColumn("_dup", dup).where(~F.col("_dup"))
+    dup = prev.isNotNull() & (F.timestamp_diff("SECOND", prev, F.col("submitted")) <= duplicate_window_s)
+    r = known.withColumn("_dup", dup).where(~F.col("_dup")).drop("_dup").unionByName(r.where(F.col("user_id").isNull()))
     nps_type = F.col("survey_type").isin("NPS", "Exit")
     g = r.groupBy("survey_type").agg(
         F.count(F.lit(1)).alias("responses"), F.avg("rating").alias("mean_rating"),
