@@ -148,11 +148,11 @@ def shared_inputs(tables):
     Several snapshots read the same change log and log facts; a reliable
     checkpoint computes each once and cuts their lineage.
     """
-    from tidemark.session import work_dir
+    from tidemark.session import materialize, work_dir
 
     members, history, activities, logs, purchases, consoles = tables
     work_dir(members.sparkSession)
-    return (members, change_log(history).checkpoint(), activities, daily_log_facts(logs, consoles).checkpoint(),
+    return (members, materialize(change_log(history)), activities, materialize(daily_log_facts(logs, consoles)),
             purchases)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.states import PAYMENTS, SUBSCRIPTIONS
 from tidemark.functions.time import lit_ts
+from tidemark.session import materialize
 from tidemark.sources.tables import load
 
 LATE_AFTER_DAYS = 1
@@ -69,7 +70,6 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, part_col:
     ``files_per_partition`` files each (raise it when single days grow large).
     """
     _ensure_checkpoint_dir(spark)
-    batch = batch.checkpoint()
     if _table_exists(spark, path):
         touched = batch.select(part_col).distinct()
         current = spark.read.parquet(path).join(touched, part_col, "left_semi").select(*batch.columns)
@@ -77,7 +77,8 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, part_col:
     else:
         merged = dedupe(batch)
     salt = F.pmod(F.xxhash64(*merged.columns), F.lit(files_per_partition))
-    merged = merged.checkpoint().repartition(F.col(part_col), salt)
+    # The merge reads the partitions it rewrites, so it is materialised before the write.
+    merged = materialize(merged).repartition(F.col(part_col), salt)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
 
 
@@ -188,8 +189,6 @@ def load_workout_logs(spark: SparkSession, raw: DataFrame, path: str, months_per
             continue
         part = raw.where((F.col("synced_at") >= lit_ts(start)) & (F.col("synced_at") < lit_ts(end)))
         clean, quarantine = validate_workout_logs(part)
-        _ensure_checkpoint_dir(spark)
-        clean = clean.checkpoint()
         if _table_exists(spark, clean_path):
             # Days holding an older version of a log in this batch are rewritten too.
             stored = spark.read.parquet(clean_path).select("log_id", "start_day")

@@ -23,6 +23,7 @@ from tidemark.functions.time import as_date, day_end, lit_date, local_date
 from tidemark.operators.changes import distinct_changes, latest_before, user_order, with_neighbours
 from tidemark.operators.temporal import tolerance_join
 from tidemark.plans import defaults as D
+from tidemark.session import materialize
 from tidemark.sources.sinks import write_day_partitions
 from tidemark.sources.tables import load
 
@@ -277,8 +278,8 @@ def refresh_daily_membership_snapshot(spark: SparkSession, root: str, path: str,
     replaces every day of the range.  Returns the table for the requested range.
     """
     first_day, last_day = as_date(first_day), as_date(last_day)
-    classified = classify_changes(load(spark, root, "account_history"), load(spark, root, "user_activities"),
-                                  load(spark, root, "members")).checkpoint()
+    classified = materialize(classify_changes(load(spark, root, "account_history"),
+                                              load(spark, root, "user_activities"), load(spark, root, "members")))
     marks = os.path.join(path, "_chunks")
     try:
         done = {r[0] for r in spark.read.parquet(marks).where(F.col("run_id") == run_id).select("chunk").collect()}

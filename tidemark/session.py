@@ -56,3 +56,20 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
     return os.path.join(base, "tidemark", *parts)
+
+
+def materialize(df):
+    """Reliable checkpoint of ``df`` that computes it once.
+
+    ``DataFrame.checkpoint()`` runs one job to count and a second to write the
+    checkpoint files, recomputing the plan; persisting first lets the second job
+    read the cached blocks.  The cache is released once the files are written, and
+    the returned frame reads only the checkpoint (its lineage is cut).
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
