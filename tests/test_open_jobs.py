@@ -93,3 +93,17 @@ def test_churn_model_beats_chance_on_held_out_snapshot(spark, data_dir):
     tables = churn_model._tables(spark, os.path.join(data_dir, "sf0.01"))
     auc = churn_model.holdout_auc(tables, snapshots=3)
     assert 0.5 < auc <= 1.0
+
+
+def test_recent_billing_causes_match_brute_force(spark, root):
+    ladder = churn.run_billing_failure_ladder(spark, root)
+    got = {tuple(r) for r in churn.recent_billing_causes(ladder).collect()}
+    by_user = {}
+    for r in ladder.collect():
+        by_user.setdefault(r["user_id"], []).append(r)
+    want = set()
+    for user, rows in by_user.items():
+        rows.sort(key=lambda r: (r["downgraded_at"], r["activity_id"]), reverse=True)
+        last, prev = rows[0], rows[1] if len(rows) > 1 else None
+        want.add((user, last["downgraded_at"], last["cause"], prev and prev["downgraded_at"], prev and prev["cause"]))
+    assert got == want and any(w[4] is not None for w in want)

@@ -280,6 +280,30 @@ def run_single_program_finishers(spark: SparkSession, root: str) -> DataFrame:
                                     program_ids=_series_programs(programs))
 
 
+def completion_buckets(logs: DataFrame, workouts: DataFrame, programs: DataFrame, window_start=WINDOW_START,
+                       window_end=WINDOW_END, program_ids=None) -> DataFrame:
+    """Participants per programme by how their counted workouts compare with its requirement ``r``.
+
+    Buckets: ``1-(r-1)`` below it, ``r`` exactly, ``(r+1)-(r+2)`` just above, ``>(r+2)``
+    beyond.  Output: program_id, bucket, users, workouts.
+    """
+    c = counted_logs(logs, workouts, programs, window_start, window_end, program_ids)
+    per = c.groupBy("user_id", "program_id", "required").agg(F.countDistinct("log_id").alias("n"))
+    r, n = F.col("required"), F.col("n")
+    bucket = (F.when(n < r, F.concat(F.lit("1-"), (r - 1).cast("string")))
+              .when(n == r, r.cast("string"))
+              .when(n <= r + 2, F.concat((r + 1).cast("string"), F.lit("-"), (r + 2).cast("string")))
+              .otherwise(F.concat(F.lit(">"), (r + 2).cast("string"))))
+    return per.groupBy("program_id", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("users"),
+                                                                 F.sum("n").alias("workouts"))
+
+
+def run_completion_buckets(spark: SparkSession, root: str) -> DataFrame:
+    programs = load(spark, root, "programs")
+    return completion_buckets(load(spark, root, "workout_logs"), load(spark, root, "workouts"), programs,
+                              program_ids=_series_programs(programs))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
@@ -415,3 +439,14 @@ per AS (SELECT user_id, program_id, count(DISTINCT log_id) AS workouts FROM cl G
 SELECT user_id, min(program_id) AS program_id, arg_min(workouts, program_id) AS workouts
 FROM per GROUP BY 1 HAVING count(*) = 1
 """
+
+COMPLETION_BUCKETS_SQL = f"""
+WITH {_COUNTED_CTE},
+per AS (SELECT user_id, program_id, max(required) AS r, count(DISTINCT log_id) AS n FROM cl GROUP BY 1, 2)
+SELECT program_id,
+       CASE WHEN n < r THEN '1-' || CAST(r - 1 AS VARCHAR) WHEN n = r THEN CAST(r AS VARCHAR)
+            WHEN n <= r + 2 THEN CAST(r + 1 AS VARCHAR) || '-' || CAST(r + 2 AS VARCHAR)
+            ELSE '>' || CAST(r + 2 AS VARCHAR) END AS bucket,
+       count(*) AS users, sum(n) AS workouts
+FROM per GROUP BY 1, 2
+"""

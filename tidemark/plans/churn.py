@@ -311,6 +311,28 @@ def run_billing_failure_ladder(spark: SparkSession, root: str) -> DataFrame:
                                   load(spark, root, "workout_logs"))
 
 
+def recent_billing_causes(ladder: DataFrame) -> DataFrame:
+    """Each member's latest billing downgrade cause and the one before it (null when there is none).
+
+    Latest by (downgraded_at, activity_id).  Two aggregates - the latest, then the
+    latest before it - so a member with many downgrades is reduced before any
+    shuffle.  Output: user_id, last_downgraded_at, last_cause, previous_downgraded_at,
+    previous_cause.
+    """
+    k = ladder.select("user_id", F.struct("downgraded_at", "activity_id", "cause").alias("k"))
+    last = k.groupBy("user_id").agg(F.max("k").alias("last"))
+    prev = k.join(last, "user_id").where(F.struct(F.col("k.downgraded_at"), F.col("k.activity_id"))
+                                         < F.struct(F.col("last.downgraded_at"), F.col("last.activity_id"))).groupBy(
+        "user_id").agg(F.max("k").alias("prev"))
+    return last.join(prev, "user_id", "left").select(
+        "user_id", F.col("last.downgraded_at").alias("last_downgraded_at"), F.col("last.cause").alias("last_cause"),
+        F.col("prev.downgraded_at").alias("previous_downgraded_at"), F.col("prev.cause").alias("previous_cause"))
+
+
+def run_recent_billing_causes(spark: SparkSession, root: str) -> DataFrame:
+    return recent_billing_causes(run_billing_failure_ladder(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
