@@ -304,6 +304,36 @@ def run_completion_buckets(spark: SparkSession, root: str) -> DataFrame:
                               program_ids=_series_programs(programs))
 
 
+def average_workouts_by_group(members: DataFrame, logs: DataFrame, workouts: DataFrame, programs: DataFrame,
+                              window_start=WINDOW_START, window_end=WINDOW_END, program_ids=None) -> DataFrame:
+    """Average workouts per member in a challenge window for three groups.
+
+    ``all``: members with a workout on a Denver day of the window, their workouts;
+    ``new``: those of them who signed up (Denver day) inside the window;
+    ``participants``: members with a counted challenge workout, their counted workouts.
+    Output: user_group, users, workouts, avg_workouts.
+    """
+    d = local_date("start")
+    inwin = unique_logs(logs.where(d.between(lit_date(window_start), lit_date(window_end))))
+    per = inwin.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = members.select("user_id", local_date("created").alias("_joined"))
+    new = per.join(joined.where(F.col("_joined").between(lit_date(window_start), lit_date(window_end))), "user_id",
+                   "left_semi")
+    counted = counted_logs(logs, workouts, programs, window_start, window_end, program_ids).groupBy("user_id").agg(
+        F.countDistinct("log_id").alias("n"))
+    groups = (per.withColumn("user_group", F.lit("all"))
+              .unionByName(new.withColumn("user_group", F.lit("new")))
+              .unionByName(counted.withColumn("user_group", F.lit("participants"))))
+    return groups.groupBy("user_group").agg(F.count(F.lit(1)).alias("users"), F.sum("n").alias("workouts"),
+                                            F.avg("n").alias("avg_workouts"))
+
+
+def run_average_workouts_by_group(spark: SparkSession, root: str) -> DataFrame:
+    programs = load(spark, root, "programs")
+    return average_workouts_by_group(load(spark, root, "members"), load(spark, root, "workout_logs"),
+                                     load(spark, root, "workouts"), programs, program_ids=_series_programs(programs))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
@@ -450,3 +480,20 @@ SELECT program_id,
        count(*) AS users, sum(n) AS workouts
 FROM per GROUP BY 1, 2
 """
+
+AVERAGE_WORKOUTS_BY_GROUP_SQL = f"""
+WITH {_COUNTED_CTE},
+per AS (
+  SELECT user_id, count(*) AS n FROM (SELECT DISTINCT ON (log_id) * FROM workout_logs)
+  WHERE {_DENVER_DAY.format(c='start')} BETWEEN DATE '{WINDOW_START}' AND DATE '{WINDOW_END}' GROUP BY 1
+),
+new AS (
+  SELECT * FROM per WHERE user_id IN (
+    SELECT user_id FROM members
+    WHERE {_DENVER_DAY.format(c='created')} BETWEEN DATE '{WINDOW_START}' AND DATE '{WINDOW_END}')
+),
+part AS (SELECT user_id, count(DISTINCT log_id) AS n FROM cl GROUP BY 1),
+g AS (SELECT 'all' AS user_group, n FROM per UNION ALL SELECT 'new', n FROM new
+      UNION ALL SELECT 'participants', n FROM part)
+SELECT user_group, count(*) AS users, sum(n) AS workouts, avg(n) AS avg_workouts FROM g GROUP BY 1
+"""
