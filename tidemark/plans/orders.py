@@ -200,8 +200,9 @@ def renewals_without_workouts(history: DataFrame, purchases: DataFrame, products
     exp = F.to_date("expiration_date")
     due = latest.where((exp > lit_date(as_of)) & (exp <= lit_date(as_of + dt.timedelta(days=ahead_days))))
     auto = renewal_mode(purchases, products).where(F.col("renewal_mode") == "AUTO").select("user_id")
+    # Distinct members first: partial aggregation turns a busy account into one row per task.
     active = logs.where(F.to_date("start").between(lit_date(as_of - dt.timedelta(days=back_days)), lit_date(as_of))
-                        ).select("user_id")
+                        ).select("user_id").distinct()
     return due.join(auto, "user_id", "left_semi").join(active, "user_id", "left_anti").select("user_id", "expiration_date")
 
 

@@ -145,7 +145,9 @@ def survey_target_list(members: DataFrame, history: DataFrame, logs: DataFrame,
     targets = expiring.select("user_id", F.lit("EXPIRING").alias("segment")).unionByName(
         churned.select("user_id", F.lit("CHURNED").alias("segment")))
     quiet_from = lit_date(as_of - dt.timedelta(days=quiet_days))
-    active = logs.where((F.to_date("start") > quiet_from) & (F.to_date("start") <= lit_date(as_of))).select("user_id")
+    # Distinct members first: partial aggregation turns a busy account into one row per task.
+    active = logs.where((F.to_date("start") > quiet_from) & (F.to_date("start") <= lit_date(as_of))).select(
+        "user_id").distinct()
     targets = targets.join(active, "user_id", "left_anti")
     paid_ever = ch.where(is_paid("subscription", "payment")).select("user_id").distinct().withColumn("ever_paid", F.lit(True))
     flags = activities.groupBy("user_id").agg(
