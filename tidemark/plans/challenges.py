@@ -334,6 +334,55 @@ def run_average_workouts_by_group(spark: SparkSession, root: str) -> DataFrame:
                                      load(spark, root, "workouts"), programs, program_ids=_series_programs(programs))
 
 
+FUNNEL_STAGES = ("signed_up", "active_before", "active_in_window", "first_workout_in_window",
+                 "first_series_workout_in_window")
+
+
+def signup_funnel(signups: DataFrame, logs: DataFrame, programs: DataFrame, window_start=WINDOW_START,
+                  window_end=WINDOW_END, program_ids=None) -> DataFrame:
+    """How far a sign-up list got: members per funnel stage around a challenge window (Denver days).
+
+    Stages: signed_up (the list), active_before (a workout before the window),
+    active_in_window, first_workout_in_window (their first workout ever falls in
+    it), first_series_workout_in_window (their first workout of a challenge
+    programme falls in it).  ``signups`` has a ``user_id`` column.  Logs are reduced
+    to one row per listed member, and the stages are counted in one more aggregation.
+    Output: stage, users.
+    """
+    ws, we = lit_date(window_start), lit_date(window_end)
+    listed = signups.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    series = challenge_programs(programs, program_ids).select("workout_id").distinct().withColumn("_series", F.lit(True))
+    d = local_date("start")
+    l = logs.where(F.col("start").isNotNull()).join(listed, "user_id", "left_semi").join(series, "workout_id", "left")
+    per = l.groupBy("user_id").agg(
+        F.max(d < ws).alias("before"), F.max(d.between(ws, we)).alias("inside"), F.min("start").alias("_first"),
+        F.min(F.when(F.col("_series"), F.col("start"))).alias("_first_series"))
+    def in_window(c):
+        return local_date(c).between(ws, we)
+
+    flags = listed.join(per, "user_id", "left").select(
+        "before", "inside", in_window("_first").alias("first"), in_window("_first_series").alias("first_series"))
+    both = flags.agg(F.count(F.lit(1)).alias("signed_up"),
+                     *[F.count(F.when(F.col(c), 1)).alias(c) for c in ("before", "inside", "first", "first_series")])
+    return both.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("stage"), F.col(col).alias("users"))
+        for name, col in zip(FUNNEL_STAGES, ("signed_up", "before", "inside", "first", "first_series"))
+    ])).alias("s")).select("s.stage", "s.users")
+
+
+def new_member_signups(members: DataFrame, window_start=WINDOW_START, days: int = 90) -> DataFrame:
+    """Members who joined (Denver day) in the ``days`` before ``window_start``: a sign-up list built from the tables."""
+    ws = as_date(window_start)
+    return members.where(local_date("created").between(lit_date(ws - dt.timedelta(days=days)),
+                                                       lit_date(ws - dt.timedelta(days=1)))).select("user_id")
+
+
+def run_signup_funnel(spark: SparkSession, root: str) -> DataFrame:
+    programs = load(spark, root, "programs")
+    return signup_funnel(new_member_signups(load(spark, root, "members")), load(spark, root, "workout_logs"), programs,
+                         program_ids=_series_programs(programs))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
@@ -497,3 +546,35 @@ g AS (SELECT 'all' AS user_group, n FROM per UNION ALL SELECT 'new', n FROM new
       UNION ALL SELECT 'participants', n FROM part)
 SELECT user_group, count(*) AS users, sum(n) AS workouts, avg(n) AS avg_workouts FROM g GROUP BY 1
 """
+
+SIGNUP_FUNNEL_SQL = f"""
+WITH listed AS (
+  SELECT DISTINCT user_id FROM members
+  WHERE {_DENVER_DAY.format(c='created')} BETWEEN DATE '{WINDOW_START}' - INTERVAL 90 DAY
+                                              AND DATE '{WINDOW_START}' - INTERVAL 1 DAY
+),
+series AS (SELECT DISTINCT unnest(workout_ids) AS workout_id FROM programs WHERE series = '{CHALLENGE_SERIES}'),
+l AS (
+  SELECT w.user_id, w.start, {_DENVER_DAY.format(c='w.start')} AS d, s.workout_id IS NOT NULL AS in_series
+  FROM workout_logs w LEFT JOIN series s USING (workout_id)
+  WHERE w.start IS NOT NULL AND w.user_id IN (SELECT user_id FROM listed)
+),
+per AS (
+  SELECT user_id, bool_or(d < DATE '{WINDOW_START}') AS before,
+         bool_or(d BETWEEN DATE '{WINDOW_START}' AND DATE '{WINDOW_END}') AS inside,
+         min(start) AS first_at, min(start) FILTER (WHERE in_series) AS first_series_at
+  FROM l GROUP BY 1
+),
+f AS (
+  SELECT before, inside,
+         coalesce({_DENVER_DAY.format(c='first_at')} BETWEEN DATE '{WINDOW_START}' AND DATE '{WINDOW_END}', false) AS first,
+         coalesce({_DENVER_DAY.format(c='first_series_at')} BETWEEN DATE '{WINDOW_START}' AND DATE '{WINDOW_END}', false)
+           AS first_series
+  FROM per
+)
+SELECT 'signed_up' AS stage, (SELECT count(*) FROM listed) AS users
+UNION ALL SELECT 'active_before', count(*) FILTER (WHERE before) FROM f
+UNION ALL SELECT 'active_in_window', count(*) FILTER (WHERE inside) FROM f
+UNION ALL SELECT 'first_workout_in_window', count(*) FILTER (WHERE first) FROM f
+UNION ALL SELECT 'first_series_workout_in_window', count(*) FILTER (WHERE first_series) FROM f
+"""
