@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from collections.abc import Mapping
 
@@ -220,6 +221,65 @@ def run_user_360_table(spark: SparkSession, root: str) -> DataFrame:
                           load(spark, root, "purchases"), load(spark, root, "workout_logs"))
 
 
+def recent_buyers(purchases: DataFrame, as_of=D.AS_OF, days: int = 30) -> DataFrame:
+    """Members with a completed order in the ``days`` UTC days up to ``as_of``: a campaign base built from orders."""
+    as_of = as_date(as_of)
+    d = F.to_date("order_date")
+    return purchases.where(F.col("order_complete") & F.col("user_id").isNotNull()
+                           & (d > lit_date(as_of - dt.timedelta(days=days))) & (d <= lit_date(as_of))).select(
+        "user_id").distinct()
+
+
+def marketing_segments(base: DataFrame, members: DataFrame, purchases: DataFrame, history: DataFrame,
+                       activities: DataFrame, as_of=D.AS_OF, promo_code: str = "EMBED30", trial_days: int = 30,
+                       churn_days: int = 30) -> DataFrame:
+    """Campaign segment of each member of ``base``, first matching rung wins, with churn and billing flags.
+
+    Rungs: the promo code itself when the member redeemed it (completed order,
+    code compared upper-cased and trimmed); ``Activate Trial`` when their first
+    trial activation lies in the ``trial_days`` up to ``as_of`` and no paid change
+    followed it; ``Paid`` when their plan is not free; else ``Other``.  ``churned``:
+    a paid-to-free change on a UTC day in the ``churn_days`` up to ``as_of``.
+    ``has_billing``: a usable card at the end of the month of ``as_of``.
+    Output: user_id, segment, churned, has_billing, subscription_type, payment_type.
+    """
+    from tidemark.plans.orders import valid_billing_flag
+
+    as_of = as_date(as_of)
+    cut = day_end(lit_date(as_of))
+    code = promo_code.strip().upper()
+    ids = base.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    promo = purchases.where(F.col("order_complete") & (F.upper(F.trim("promo_code")) == code)
+                            & (F.col("order_date") < cut)).select("user_id").distinct().withColumn("_promo", F.lit(True))
+    trial = activities.where((F.col("type") == "trialActivated") & (F.col("created") < cut)).groupBy("user_id").agg(
+        F.min("created").alias("_trial_at"))
+    ch = distinct_changes(history.where(F.col("changed_at") < cut))
+    converted = ch.where(is_paid("subscription", "payment")).join(trial, "user_id").where(
+        F.col("changed_at") > F.col("_trial_at")).select("user_id").distinct().withColumn("_converted", F.lit(True))
+    d = F.to_date("changed_at")
+    churned = with_neighbours(ch).where(
+        is_free("subscription", "payment") & is_paid("prev_subscription", "prev_payment")
+        & (d > lit_date(as_of - dt.timedelta(days=churn_days)))).select("user_id").distinct().withColumn(
+        "_churned", F.lit(True))
+    month_end = dt.date(as_of.year, as_of.month, calendar.monthrange(as_of.year, as_of.month)[1])
+    billing = valid_billing_flag(members, month_end)
+    m = members.select("user_id", "subscription_type", "payment_type")
+    j = (ids.join(m, "user_id", "left").join(promo, "user_id", "left").join(trial, "user_id", "left")
+         .join(converted, "user_id", "left").join(churned, "user_id", "left").join(billing, "user_id", "left"))
+    activating = (F.to_date("_trial_at") > lit_date(as_of - dt.timedelta(days=trial_days))) & F.col("_converted").isNull()
+    segment = (F.when(F.col("_promo"), F.lit(code)).when(F.coalesce(activating, F.lit(False)), F.lit("Activate Trial"))
+               .when(F.coalesce(F.lower(F.trim("subscription_type")) != "free", F.lit(False)), F.lit("Paid"))
+               .otherwise(F.lit("Other")))
+    return j.select("user_id", segment.alias("segment"), F.coalesce("_churned", F.lit(False)).alias("churned"),
+                    F.coalesce("valid_billing", F.lit(False)).alias("has_billing"), "subscription_type", "payment_type")
+
+
+def run_marketing_segments(spark: SparkSession, root: str) -> DataFrame:
+    purchases = load(spark, root, "purchases")
+    return marketing_segments(recent_buyers(purchases), load(spark, root, "members"), purchases,
+                              load(spark, root, "account_history"), load(spark, root, "user_activities"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
@@ -268,3 +328,57 @@ SELECT survey_type, count(*) AS responses, avg(rating) AS mean_rating,
        THEN 100.0 * (count(*) FILTER (WHERE rating >= 9) - count(*) FILTER (WHERE rating <= 6)) / count(*) END AS nps
 FROM k GROUP BY survey_type
 """
+
+MARKETING_SEGMENTS_SQL = f"""
+WITH base AS (
+  SELECT DISTINCT user_id FROM purchases
+  WHERE order_complete AND user_id IS NOT NULL
+    AND CAST(order_date AS DATE) > DATE '{D.AS_OF}' - INTERVAL 30 DAY AND CAST(order_date AS DATE) <= DATE '{D.AS_OF}'
+),
+promo AS (
+  SELECT DISTINCT user_id FROM purchases
+  WHERE order_complete AND upper(trim(promo_code)) = 'EMBED30' AND order_date < DATE '{D.AS_OF}' + INTERVAL 1 DAY
+),
+trial AS (
+  SELECT user_id, min(created) AS trial_at FROM user_activities
+  WHERE type = 'trialActivated' AND created < DATE '{D.AS_OF}' + INTERVAL 1 DAY GROUP BY 1
+),
+ch AS (
+  SELECT DISTINCT user_id, changed_at, subscription_set_to AS s, payment_set_to AS p FROM account_history
+  WHERE changed_at < DATE '{D.AS_OF}' + INTERVAL 1 DAY
+),
+conv AS (
+  SELECT DISTINCT ch.user_id FROM ch JOIN trial USING (user_id)
+  WHERE ch.changed_at > trial.trial_at AND coalesce(ch.s <> 'free' AND ch.p IN ('monthly', 'yearly', 'two-year'), false)
+),
+nb AS (
+  SELECT *, lag(s) OVER w AS ps, lag(p) OVER w AS pp FROM ch
+  WINDOW w AS (PARTITION BY user_id ORDER BY changed_at NULLS FIRST, s NULLS FIRST, p NULLS FIRST)
+),
+churned AS (
+  SELECT DISTINCT user_id FROM nb
+  WHERE (coalesce(s = 'free', false) OR coalesce(p = 'none', false))
+    AND coalesce(ps <> 'free' AND pp IN ('monthly', 'yearly', 'two-year'), false)
+    AND CAST(changed_at AS DATE) > DATE '{D.AS_OF}' - INTERVAL 30 DAY
+),
+bill AS (
+  SELECT user_id,
+         coalesce(card_type IS NOT NULL AND billing_year IS NOT NULL AND billing_month IS NOT NULL
+                  AND (payment_customer_ref IS NOT NULL OR app_billing_token IS NOT NULL)
+                  AND try_cast(trim(billing_year) AS INT) BETWEEN 1 AND 9999
+                  AND try_cast(trim(billing_month) AS INT) BETWEEN 1 AND 12
+                  AND last_day(make_date(try_cast(trim(billing_year) AS INT), try_cast(trim(billing_month) AS INT), 1))
+                      >= last_day(DATE '{D.AS_OF}'), false) AS ok
+  FROM members
+)
+SELECT b.user_id,
+       CASE WHEN promo.user_id IS NOT NULL THEN 'EMBED30'
+            WHEN CAST(trial.trial_at AS DATE) > DATE '{D.AS_OF}' - INTERVAL 30 DAY AND conv.user_id IS NULL
+              THEN 'Activate Trial'
+            WHEN coalesce(lower(trim(m.subscription_type)) <> 'free', false) THEN 'Paid'
+            ELSE 'Other' END AS segment,
+       churned.user_id IS NOT NULL AS churned, coalesce(bill.ok, false) AS has_billing,
+       m.subscription_type, m.payment_type
+FROM base b LEFT JOIN members m USING (user_id) LEFT JOIN promo USING (user_id) LEFT JOIN trial USING (user_id)
+LEFT JOIN conv USING (user_id) LEFT JOIN churned USING (user_id) LEFT JOIN bill USING (user_id)
+"""
