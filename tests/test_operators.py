@@ -133,3 +133,21 @@ def test_member_zone_falls_back_for_invalid_names(spark):
     got = {r.user_id: r.zone for r in member_zone(m).collect()}
     assert got == {"a": "Europe/London", "b": "America/Denver", "c": "America/Denver", "d": "America/Denver",
                    "e": "US/Mountain"}
+
+
+def test_local_day_range_equals_local_date_test_at_extreme_offsets(spark):
+    from tidemark.functions.time import local_day_range
+
+    rnd = random.Random(11)
+    base = dt.datetime(2021, 1, 1)
+    stamps = [base + dt.timedelta(minutes=rnd.randint(-3 * 1440, 12 * 1440)) for _ in range(400)]
+    stamps += [dt.datetime(2021, 1, 3, 9, 59), dt.datetime(2021, 1, 3, 10, 0), dt.datetime(2021, 1, 8, 10, 59),
+               dt.datetime(2021, 1, 9, 11, 0), None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(stamps)], "i int, ts timestamp_ntz")
+    first, last = dt.date(2021, 1, 3), dt.date(2021, 1, 8)
+    for zone in ("Pacific/Kiritimati", "Pacific/Pago_Pago", "America/Denver", "UTC"):
+        fast = {r.i for r in df.where(local_day_range("ts", first, last, zone)).collect()}
+        exact = {r.i for r in df.where(local_date("ts", zone).between(first, last)).collect()}
+        assert fast == exact and exact
+        opened = {r.i for r in df.where(local_day_range("ts", None, last, zone)).collect()}
+        assert opened == {r.i for r in df.where(local_date("ts", zone) <= last).collect()}

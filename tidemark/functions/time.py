@@ -31,6 +31,27 @@ def local_date(ts, zone=HOME_ZONE) -> Column:
     return F.to_date(local_ts(ts, zone))
 
 
+def local_day_range(ts, first=None, last=None, zone=HOME_ZONE) -> Column:
+    """``ts`` (UTC, zone-less) falls on a local day of ``zone`` in ``[first, last]``; either end may be open.
+
+    Local time is within 14 hours of UTC, so a local day starts and ends inside
+    the UTC days around it.  Besides the exact test on the converted value, the
+    predicate bounds the raw column by whole UTC days - a plain comparison with a
+    constant that reaches the parquet scan and skips row groups and day
+    partitions outside the range.
+    """
+    c = _c(ts)
+    d = local_date(c, zone)
+    cond = F.lit(True)
+    if first is not None:
+        f = as_date(first)
+        cond = cond & (c >= lit_ts(f - dt.timedelta(days=1))) & (d >= F.lit(f))
+    if last is not None:
+        la = as_date(last)
+        cond = cond & (c < lit_ts(la + dt.timedelta(days=2))) & (d <= F.lit(la))
+    return cond
+
+
 def utc_date(ts) -> Column:
     """Calendar date of a UTC timestamp."""
     return F.to_date(_c(ts))

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import as_date, lit_date, local_date, monday
+from tidemark.functions.time import as_date, lit_date, local_date, local_day_range, monday
 from tidemark.plans.engagement import console_types, id_frame, labelled_logs, unique_logs
 from tidemark.sources.tables import load
 
@@ -41,7 +41,7 @@ def counted_logs(logs: DataFrame, workouts: DataFrame, programs: DataFrame, wind
                  target_override: Mapping[str, float] | None = None) -> DataFrame:
     """(log_id, user_id, start, workout_id, program_id, required) for each log counting for a programme."""
     spark = logs.sparkSession
-    l = unique_logs(logs.where(local_date("start").between(lit_date(window_start), lit_date(window_end))))
+    l = unique_logs(logs.where(local_day_range("start", window_start, window_end)))
     l = l.select("log_id", "user_id", "start", "workout_id", "duration").join(
         challenge_programs(programs, program_ids), "workout_id")
     if min_share is not None:
@@ -153,7 +153,8 @@ def weekly_streak(logs: DataFrame, workouts: DataFrame, required_weeks: Iterable
     excused = as_date(excused_week) if excused_week is not None else None
     need = [w for w in weeks if w != excused]
     req = spark.createDataFrame([(w,) for w in weeks], "week date")
-    l = labelled_logs(logs, workouts).where(F.col("workout_type") != "MANUAL").select(
+    in_weeks = local_day_range("start", weeks[0], weeks[-1] + dt.timedelta(days=6), zone) if weeks else F.lit(False)
+    l = labelled_logs(logs.where(in_weeks), workouts).where(F.col("workout_type") != "MANUAL").select(
         "user_id", "log_id", monday(local_date("start", zone)).alias("week"))
     per_week = l.join(req, "week", "left_semi").groupBy("user_id", "week").agg(F.countDistinct("log_id").alias("n"))
     met = F.when(F.col("n") >= min_per_week, F.col("week"))
@@ -313,8 +314,7 @@ def average_workouts_by_group(members: DataFrame, logs: DataFrame, workouts: Dat
     ``participants``: members with a counted challenge workout, their counted workouts.
     Output: user_group, users, workouts, avg_workouts.
     """
-    d = local_date("start")
-    inwin = unique_logs(logs.where(d.between(lit_date(window_start), lit_date(window_end))))
+    inwin = unique_logs(logs.where(local_day_range("start", window_start, window_end)))
     per = inwin.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     joined = members.select("user_id", local_date("created").alias("_joined"))
     new = per.join(joined.where(F.col("_joined").between(lit_date(window_start), lit_date(window_end))), "user_id",
@@ -353,7 +353,8 @@ def signup_funnel(signups: DataFrame, logs: DataFrame, programs: DataFrame, wind
     listed = signups.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     series = challenge_programs(programs, program_ids).select("workout_id").distinct().withColumn("_series", F.lit(True))
     d = local_date("start")
-    l = logs.where(F.col("start").isNotNull()).join(listed, "user_id", "left_semi").join(series, "workout_id", "left")
+    l = logs.where(local_day_range("start", None, window_end)).join(listed, "user_id", "left_semi").join(
+        series, "workout_id", "left")
     per = l.groupBy("user_id").agg(
         F.max(d < ws).alias("before"), F.max(d.between(ws, we)).alias("inside"), F.min("start").alias("_first"),
         F.min(F.when(F.col("_series"), F.col("start"))).alias("_first_series"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.states import clean_country, is_free
 from tidemark.functions.time import (
-    HOME_ZONE, as_date, as_timestamp, day_end, lit_date, lit_ts, local_date, local_ts, monday, valid_zone_names,
+    HOME_ZONE, as_date, as_timestamp, day_end, lit_date, lit_ts, local_date, local_day_range, local_ts, monday,
+    valid_zone_names,
 )
 from tidemark.plans import defaults as D
 from tidemark.plans.subscription import paid_users_at
@@ -331,9 +332,8 @@ def internal_leaderboard(members: DataFrame, logs: DataFrame, workouts: DataFram
                          staff_domain: str = D.STAFF_DOMAIN, min_share: float = 0.80) -> DataFrame:
     """Staff ranked by workouts finished to ``min_share`` of target in a Denver week (dense rank)."""
     ws = as_date(week_start)
-    d = local_date("start")
-    l = logs.where(d.between(lit_date(ws), lit_date(ws + dt.timedelta(days=6)))).join(staff_members(members, staff_domain),
-                                                                                      "user_id", "left_semi")
+    l = logs.where(local_day_range("start", ws, ws + dt.timedelta(days=6))).join(staff_members(members, staff_domain),
+                                                                                "user_id", "left_semi")
     l = l.join(workouts.select("workout_id", "target_value"), "workout_id").where(
         (F.col("target_value") > 0) & (F.col("duration") / 1000 / F.col("target_value") >= min_share))
     c = l.groupBy("user_id").agg(F.countDistinct("log_id").alias("counted"))
@@ -375,7 +375,8 @@ def month_over_month_persistence(logs: DataFrame, month1=dt.date(2021, 5, 1), mi
     m1 = as_date(month1)
     d = local_date("start")
     m = F.trunc(d, "month")
-    l = logs.where((F.col("duration") > 0) & (d >= lit_date(m1)) & (d < F.add_months(lit_date(m1), 2)))
+    last = dt.date(m1.year + (m1.month + 1) // 12, (m1.month + 1) % 12 + 1, 1) - dt.timedelta(days=1)
+    l = logs.where((F.col("duration") > 0) & local_day_range("start", m1, last))
     g = l.groupBy("user_id").agg(
         F.countDistinct(F.when(m == lit_date(m1), F.col("log_id"))).alias("first_month_workouts"),
         F.countDistinct(F.when(m == F.add_months(lit_date(m1), 1), F.col("log_id"))).alias("second_month_workouts"))
@@ -537,8 +538,7 @@ def new_vs_existing_engagement(members: DataFrame, logs: DataFrame, as_of=D.AS_O
     first_new = lit_date(as_of - dt.timedelta(days=new_days))
     ul = unique_logs(logs.where(F.col("start") < cut))
     new_counts = ul.groupBy("user_id").agg(F.count(F.lit(1)).alias("workouts"))
-    d = local_date("start")
-    old_counts = ul.where(d.between(lit_date(window_start), lit_date(window_end))).groupBy("user_id").agg(
+    old_counts = ul.where(local_day_range("start", window_start, window_end)).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("workouts"))
     m = members.select("user_id", "created", "subscription_type", "trial_membership")
     new = m.where((F.col("created") >= first_new) & (F.col("created") < cut)).join(new_counts, "user_id", "left")
@@ -653,7 +653,7 @@ def weekly_workout_check(logs: DataFrame, workouts: DataFrame, since=dt.date(202
 
     ``user_ids`` narrows the check to listed members; by default every member.
     """
-    l = logs.where(local_date("start") >= lit_date(since))
+    l = logs.where(local_day_range("start", since))
     if user_ids is not None:
         l = l.join(id_frame(logs.sparkSession, user_ids, "user_id"), "user_id", "left_semi")
     t = labelled_logs(l, workouts, order="map_first").where(F.col("workout_type").isin("LIVE", "MAP", "VIDEO"))
