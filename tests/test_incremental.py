@@ -101,3 +101,29 @@ def test_stream_absorbs_late_rows_and_equals_batch(spark, tmp_path):
     weekly_counts.run_weekly_counts_stream(spark, stream, table, ckpt).awaitTermination()
     got = {(r.user_id, r.week_start): (r.workouts, r.minutes) for r in spark.read.parquet(table).collect()}
     assert got == {("u", dt.date(2021, 1, 4)): (2, 15.0), ("v", dt.date(2021, 2, 1)): (1, 1.0)}
+
+
+def test_stream_with_late_tolerance_bounds_state_and_drops_older_rows(spark, tmp_path):
+    src = tmp_path / "src"
+    jan, feb = d(2021, 1, 4, 18), d(2021, 2, 15, 18)
+    batch1 = spark.createDataFrame([(1, "u", "w", None, jan, 600000, None, None, None, jan),
+                                    (5, "u", "w", None, feb, 120000, None, None, None, feb)], LOGS)
+    batch1.write.parquet(str(src / "part1"))
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(batch1.schema).option("recursiveFileLookup", True).parquet(str(src))
+        weekly_counts.run_weekly_counts_stream(spark, stream, table, ckpt, late_tolerance="7 days").awaitTermination()
+
+    run()
+    wed = d(2021, 2, 10, 12)
+    late = spark.createDataFrame([(1, "u", "w", None, jan, 600000, None, None, None, feb),   # repeat, behind watermark
+                                  (3, "u", "w", None, jan, 300000, None, None, None, feb),   # behind watermark
+                                  (6, "v", "w", None, wed, 60000, None, None, None, feb),    # within tolerance
+                                  (6, "v", "w", None, wed, 60000, None, None, None, feb)],   # repeat within it
+                                 LOGS)
+    late.write.parquet(str(src / "part2"))
+    run()
+    got = {(r.user_id, r.week_start): (r.workouts, r.minutes) for r in spark.read.parquet(table).collect()}
+    assert got == {("u", dt.date(2021, 1, 4)): (1, 10.0), ("u", dt.date(2021, 2, 15)): (1, 2.0),
+                   ("v", dt.date(2021, 2, 8)): (1, 1.0)}
