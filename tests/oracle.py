@@ -1,4 +1,4 @@
-"""Helpers comparing a Spark result with a reference SQL statement run by DuckDB."""
+"""Helpers comparing a Spark result with a equivalent SQL statement run by DuckDB."""
 
 from __future__ import annotations
 

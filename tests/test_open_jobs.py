@@ -1,4 +1,4 @@
-"""Jobs whose output has no single reference SQL: properties, brute-force checks and held-out accuracy."""
+"""Jobs whose output has no single equivalent SQL: properties, brute-force checks and held-out accuracy."""
 
 import datetime as dt
 import math

@@ -59,7 +59,7 @@ def test_state_at_picks_latest_change_with_ties_and_open_end(spark):
     assert state_at(pts, "at", iv).count() == pts.count()
 
 
-def _blips_reference(rows, gap=5):
+def _blips_brute_force(rows, gap=5):
     """Repeatedly drop a change whose successor comes less than ``gap`` seconds later."""
     rows = sorted(rows)
     changed = True
@@ -85,7 +85,7 @@ def test_state_intervals_drop_blips_like_repeated_removal(spark):
         key = (a or "", b or "")
         if ts(s) not in per_instant or key > per_instant[ts(s)][0]:
             per_instant[ts(s)] = (key, a, b)
-    want = [(t, a, b) for t, a, b in _blips_reference([(t, v[1], v[2]) for t, v in per_instant.items()])]
+    want = [(t, a, b) for t, a, b in _blips_brute_force([(t, v[1], v[2]) for t, v in per_instant.items()])]
     assert got == want
     ends = [(r.start_at, r.end_at) for r in state_intervals(hist).orderBy("seq").collect()]
     assert all(ends[i][1] == ends[i + 1][0] for i in range(len(ends) - 1)) and ends[-1][1] is None

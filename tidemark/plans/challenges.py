@@ -385,7 +385,7 @@ def run_signup_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above with their default parameters.
+# Equivalent SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
 
 _DENVER_DAY = "CAST((({c}) AT TIME ZONE 'UTC') AT TIME ZONE 'America/Denver' AS DATE)"

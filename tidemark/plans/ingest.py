@@ -210,7 +210,7 @@ def run_load_workout_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the clean tables the loaders converge to.
+# Equivalent SQL (DuckDB): the clean tables the loaders converge to.
 # ---------------------------------------------------------------------------
 
 LOAD_ACCOUNT_HISTORY_SQL = """

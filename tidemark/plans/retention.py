@@ -299,7 +299,7 @@ def run_repeat_extension_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above with their default parameters.
+# Equivalent SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
 
 _PAID = "({s} <> 'free' AND {p} IN ('monthly', 'yearly', 'two-year'))"

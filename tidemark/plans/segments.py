@@ -281,7 +281,7 @@ def run_marketing_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above with their default parameters.
+# Equivalent SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
 
 _COUNTRY_SQL = """CASE WHEN upper(trim(coalesce(personal_country, shipping_country, billing_country))) = 'UNITED STATES'

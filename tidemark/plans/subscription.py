@@ -384,7 +384,7 @@ def run_account_hierarchy(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Equivalent SQL (DuckDB dialect, tables registered as views under their names).
 # Each statement states the same result as the job with its default parameters.
 # ---------------------------------------------------------------------------
 
