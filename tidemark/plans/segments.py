@@ -280,6 +280,28 @@ def run_marketing_segments(spark: SparkSession, root: str) -> DataFrame:
                               load(spark, root, "account_history"), load(spark, root, "user_activities"))
 
 
+def segment_equipment_counts(segments: DataFrame, logs: DataFrame, consoles: DataFrame) -> DataFrame:
+    """Members per campaign segment, plan and the equipment type they used last (``none`` without a console workout).
+
+    ``segments`` is the output of :func:`marketing_segments`.  Logs are narrowed to
+    the segment's members and reduced to one latest console per member before the
+    join.  Output: segment, subscription_type, payment_type, equipment_type, members.
+    """
+    from tidemark.plans.engagement import most_recent_equipment
+
+    who = segments.select("user_id").distinct()
+    last = most_recent_equipment(logs.join(who, "user_id", "left_semi"), consoles).select("user_id", "equipment_type")
+    j = segments.join(last, "user_id", "left")
+    return j.groupBy("segment", "subscription_type", "payment_type",
+                     F.coalesce("equipment_type", F.lit("none")).alias("equipment_type")).agg(
+        F.count(F.lit(1)).alias("members"))
+
+
+def run_segment_equipment_counts(spark: SparkSession, root: str) -> DataFrame:
+    return segment_equipment_counts(run_marketing_segments(spark, root), load(spark, root, "workout_logs"),
+                                    load(spark, root, "consoles"))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
@@ -382,3 +404,16 @@ SELECT b.user_id,
 FROM base b LEFT JOIN members m USING (user_id) LEFT JOIN promo USING (user_id) LEFT JOIN trial USING (user_id)
 LEFT JOIN conv USING (user_id) LEFT JOIN churned USING (user_id) LEFT JOIN bill USING (user_id)
 """
+
+SEGMENT_EQUIPMENT_COUNTS_SQL = f"""
+WITH seg AS ({MARKETING_SEGMENTS_SQL}),
+last AS (
+  SELECT l.user_id, c.equipment_type FROM workout_logs l JOIN consoles c USING (software_number)
+  WHERE l.user_id IN (SELECT user_id FROM seg)
+  QUALIFY row_number() OVER (PARTITION BY l.user_id
+                             ORDER BY l.start DESC NULLS LAST, l.log_id DESC NULLS LAST, l.software_number DESC) = 1
+)
+SELECT seg.segment, seg.subscription_type, seg.payment_type, coalesce(last.equipment_type, 'none') AS equipment_type,
+       count(*) AS members
+FROM seg LEFT JOIN last USING (user_id) GROUP BY 1, 2, 3, 4
+"""
