@@ -151,3 +151,23 @@ def test_local_day_range_equals_local_date_test_at_extreme_offsets(spark):
         assert fast == exact and exact
         opened = {r.i for r in df.where(local_day_range("ts", None, last, zone)).collect()}
         assert opened == {r.i for r in df.where(local_date("ts", zone) <= last).collect()}
+
+
+def test_with_event_before_matches_brute_force(spark):
+    from tidemark.operators.temporal import with_event_before
+
+    rnd = random.Random(5)
+    pts = [(i, rnd.choice(["a", "b", "c", None]), T0 + dt.timedelta(hours=rnd.randint(0, 24 * 60))) for i in range(120)]
+    pts += [(500, "a", None), (501, "a", T0 + dt.timedelta(days=40)), (502, "a", T0 + dt.timedelta(days=40))]
+    evs = [(rnd.choice(["a", "b", None]), T0 + dt.timedelta(minutes=rnd.randint(-60 * 24 * 40, 60 * 24 * 70)))
+           for _ in range(300)]
+    evs += [("a", T0 + dt.timedelta(days=10)), ("a", T0 + dt.timedelta(days=40)), ("a", None)]
+    p = spark.createDataFrame(pts, "pid int, k string, t timestamp_ntz")
+    e = spark.createDataFrame(evs, "k string, e timestamp_ntz")
+    for lookback in (30 * 86400.0, 2 * 3600.0, 0.0):
+        got = {(r.pid, r.hit) for r in with_event_before(p, e, "k", "t", "e", lookback, "hit").collect()}
+        want = {(pid, any(k is not None and t is not None and ek == k and et is not None
+                          and t - dt.timedelta(seconds=lookback) <= et <= t for ek, et in evs))
+                for pid, k, t in pts}
+        assert got == want
+        assert (501, True) in got and (502, True) in got

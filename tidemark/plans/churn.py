@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.states import TRIAL_EVENTS, is_free, is_paid
 from tidemark.functions.time import as_date, day_end, lit_date, local_date
 from tidemark.operators.changes import distinct_changes, latest_before, with_neighbours
-from tidemark.operators.temporal import tolerance_join
+from tidemark.operators.temporal import tolerance_join, with_event_before
 from tidemark.plans import defaults as D
 from tidemark.sources.sinks import read_csv_extract, write_csv
 from tidemark.sources.tables import load
@@ -283,9 +283,8 @@ def billing_failure_ladder(activities: DataFrame, history: DataFrame, logs: Data
         F.max((F.col("_type") == "renewalFailed") & ~F.coalesce(F.col("_text").contains("no billing info"),
                                                                  F.lit(False))).alias("auth_failed"),
     )
-    wl = logs.select("user_id", F.col("start").alias("_start")).where(F.col("_start").isNotNull())
-    active = tolerance_join(down.select("activity_id", "user_id", "downgraded_at"), wl, "user_id",
-                            "downgraded_at", "_start", look, 0.0, bucket_s=look).select("activity_id").distinct()
+    active = with_event_before(down.select("activity_id", "user_id", "downgraded_at"), logs, "user_id",
+                               "downgraded_at", "start", look, "_engaged").where("_engaged").select("activity_id")
     first_paid = distinct_changes(history).where(is_paid("subscription", "payment")).groupBy("user_id").agg(
         F.min("changed_at").alias("first_paid_at"))
     f = (flags.join(active.withColumn("engaged", F.lit(True)), "activity_id", "left")
