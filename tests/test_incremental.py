@@ -127,3 +127,30 @@ def test_stream_with_late_tolerance_bounds_state_and_drops_older_rows(spark, tmp
     got = {(r.user_id, r.week_start): (r.workouts, r.minutes) for r in spark.read.parquet(table).collect()}
     assert got == {("u", dt.date(2021, 1, 4)): (1, 10.0), ("u", dt.date(2021, 2, 15)): (1, 2.0),
                    ("v", dt.date(2021, 2, 8)): (1, 1.0)}
+
+
+def test_merge_writes_files_in_proportion_to_each_day(spark, tmp_path):
+    import glob
+
+    from tidemark.plans.ingest import merge_partitions
+
+    rows = [(i, "2021-01-01") for i in range(7)] + [(100, "2021-01-02")]
+    df = spark.createDataFrame(rows, "k bigint, day string")
+    path = str(tmp_path / "t")
+    # Small data would be coalesced into one write task; turn that off to see the split itself.
+    keys = ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")
+    saved = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        merge_partitions(spark, df, path, "day", lambda x: x.distinct(), rows_per_file=3)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+
+    def files(day):
+        return glob.glob(os.path.join(path, f"day={day}", "*.parquet"))
+
+    assert len(files("2021-01-01")) == 3 and len(files("2021-01-02")) == 1
+    merge_partitions(spark, df, path, "day", lambda x: x.distinct(), rows_per_file=3)
+    assert sorted(r.k for r in spark.read.parquet(path).collect()) == sorted(k for k, _ in rows)

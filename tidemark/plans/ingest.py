@@ -62,12 +62,15 @@ def _mark_done(spark: SparkSession, path: str, batch: str) -> None:
 
 
 def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, part_col: str, dedupe,
-                     files_per_partition: int = 1) -> None:
+                     rows_per_file: int = 2_000_000) -> None:
     """Merge ``batch`` into the table at ``path`` (partitioned by ``part_col``) with ``dedupe``.
 
     ``dedupe`` maps the union of existing and new rows of the touched partitions
-    to the rows to keep.  Rows are clustered by partition value before writing,
-    ``files_per_partition`` files each (raise it when single days grow large).
+    to the rows to keep.  Each partition value is written as
+    ``ceil(rows / rows_per_file)`` files: rows are counted per value on the
+    materialised merge (one small row per partition value), and a hash salt
+    spreads a large day over that many write tasks, so no task writes a whole
+    busy day while small days stay one file.
     """
     _ensure_checkpoint_dir(spark)
     if _table_exists(spark, path):
@@ -76,10 +79,15 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, part_col:
         merged = dedupe(current.unionByName(batch))
     else:
         merged = dedupe(batch)
-    salt = F.pmod(F.xxhash64(*merged.columns), F.lit(files_per_partition))
+    cols = merged.columns
     # The merge reads the partitions it rewrites, so it is materialised before the write.
-    merged = materialize(merged).repartition(F.col(part_col), salt)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
+    merged = materialize(merged)
+    sizes = merged.groupBy(F.col(part_col).alias("_p")).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long").alias("_files"))
+    sized = merged.join(sizes, merged[part_col].eqNullSafe(F.col("_p")), "left")
+    salt = F.pmod(F.xxhash64(*[merged[c] for c in cols]), F.coalesce(F.col("_files"), F.lit(1)))
+    out = sized.repartition(merged[part_col], salt).select(*[merged[c] for c in cols])
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
 
 
 def synced_batches(first, last, months: int) -> list[tuple[dt.datetime, dt.datetime]]:
