@@ -9,22 +9,45 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+# Runtime SQL settings the jobs are designed for: adaptive execution re-plans joins
+# from actual sizes, splits skewed join partitions and coalesces small ones.
+SQL_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
+    """Apply :data:`SQL_SETTINGS` (and optionally the shuffle partition count) to a running session.
+
+    On a cluster, size ``shuffle_partitions`` so that one partition of the largest
+    shuffle fits an executor task (for example input bytes / 256 MB); adaptive
+    execution then coalesces the small ones.  Results do not depend on the
+    session time zone; UTC only makes displayed timestamps read as stored.
+    """
+    for key, value in SQL_SETTINGS.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return spark
+
+
 def local_session(app: str = "tidemark", cores: int = 8, partitions: int | None = None) -> SparkSession:
     """A local-mode session configured like the cluster jobs expect (UTC, AQE on, no UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(partitions or cores))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("TIDEMARK_DRIVER_MEMORY", "8g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    spark = builder.getOrCreate()
+    for key, value in SQL_SETTINGS.items():
+        builder = builder.config(key, value)
+    spark = builder.config("spark.sql.shuffle.partitions", str(partitions or cores)).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
