@@ -46,36 +46,34 @@ def with_event_before(points: DataFrame, events: DataFrame, key: str, point_time
                       lookback_s: float, flag: str) -> DataFrame:
     """``points`` with boolean ``flag``: an event of the same ``key`` at a time in ``[t - lookback_s, t]``.
 
-    An existence test, built so that no task holds more than one day of one key's
-    events, however busy the key:
-
-    * days strictly inside the window only need *some* event that day, so events
-      are first reduced to distinct (key, day) pairs - partially aggregated before
-      the shuffle - and each point is expanded to its inner days (points are the
-      small side);
-    * the two boundary days compare exact times, joining points to raw events on
-      (key, day).
-
-    ``points`` must have a unique row per ``(key, point_time)`` combination it wants
-    flagged; duplicates are flagged alike.
+    An existence test built so that no task holds more than one day of one key's
+    events, however busy the key.  Events are reduced to one row per (key, day)
+    with the day's first and last time - partially aggregated before the shuffle -
+    and each point is expanded to the days its window touches (points are the
+    small side).  A day strictly inside the window needs any event; the first day
+    needs its last event at or after ``t - lookback_s``, the last day its first
+    event at or before ``t``.  Only a window inside a single day (look-back under
+    a day) also compares raw event times, joined on (key, day).
     """
     t = F.col(point_time)
     lower = t - F.make_interval(secs=F.lit(float(lookback_s)))
-    lo_day, hi_day = F.to_date(lower), F.to_date(t)
-    pts = points.select(F.col(key).alias("_k"), t.alias("_t"), lower.alias("_lo"), lo_day.alias("_lo_day"),
-                        hi_day.alias("_hi_day")).where(F.col("_k").isNotNull() & F.col("_t").isNotNull()).distinct()
+    pts = points.select(F.col(key).alias("_k"), t.alias("_t"), lower.alias("_lo"), F.to_date(lower).alias("_lo_day"),
+                        F.to_date(t).alias("_hi_day")).where(F.col("_k").isNotNull() & F.col("_t").isNotNull()).distinct()
     ev = events.select(F.col(key).alias("_k"), F.col(event_time).alias("_e")).where(
         F.col("_k").isNotNull() & F.col("_e").isNotNull()).withColumn("_d", F.to_date("_e"))
-    ev_days = ev.select("_k", "_d").distinct()
-    first_inner = F.date_add("_lo_day", 1)
-    last_inner = F.date_sub("_hi_day", 1)
-    inner = pts.where(first_inner <= last_inner).select(
-        "_k", "_t", F.explode(F.sequence(first_inner, last_inner)).alias("_d"))
-    hit_inner = inner.join(ev_days, ["_k", "_d"], "left_semi").select("_k", "_t")
-    edges = pts.select("_k", "_t", "_lo", F.explode(F.array_distinct(F.array("_lo_day", "_hi_day"))).alias("_d"))
-    hit_edge = edges.join(ev, ["_k", "_d"]).where((F.col("_e") >= F.col("_lo")) & (F.col("_e") <= F.col("_t"))).select(
-        "_k", "_t")
-    hits = hit_inner.unionByName(hit_edge).distinct().withColumn(flag, F.lit(True))
+    days = ev.groupBy("_k", "_d").agg(F.min("_e").alias("_first"), F.max("_e").alias("_last"))
+    span = pts.where(F.col("_lo_day") < F.col("_hi_day")).select(
+        "_k", "_t", "_lo", "_lo_day", "_hi_day", F.explode(F.sequence("_lo_day", "_hi_day")).alias("_d"))
+    d = F.col("_d")
+    ok = (((d > F.col("_lo_day")) & (d < F.col("_hi_day")))
+          | ((d == F.col("_lo_day")) & (F.col("_last") >= F.col("_lo")))
+          | ((d == F.col("_hi_day")) & (F.col("_first") <= F.col("_t"))))
+    hits = span.join(days, ["_k", "_d"]).where(ok).select("_k", "_t")
+    if lookback_s < 86400:
+        same_day = pts.where(F.col("_lo_day") == F.col("_hi_day")).select("_k", "_t", "_lo", F.col("_hi_day").alias("_d"))
+        hits = hits.unionByName(same_day.join(ev, ["_k", "_d"]).where(
+            (F.col("_e") >= F.col("_lo")) & (F.col("_e") <= F.col("_t"))).select("_k", "_t"))
+    hits = hits.distinct().withColumn(flag, F.lit(True))
     cond = (points[key] == hits["_k"]) & (points[point_time] == hits["_t"])
     out = points.join(hits, cond, "left")
     return out.select(*[points[c] for c in points.columns], F.coalesce(F.col(flag), F.lit(False)).alias(flag))
