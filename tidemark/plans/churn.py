@@ -332,6 +332,28 @@ def run_recent_billing_causes(spark: SparkSession, root: str) -> DataFrame:
     return recent_billing_causes(run_billing_failure_ladder(spark, root))
 
 
+def recent_churn_transitions(history: DataFrame, as_of=D.AS_OF, days: int = 30) -> DataFrame:
+    """Members whose latest change up to ``as_of`` moved them to the free plan from another plan, in the last ``days``.
+
+    The latest change is taken in change order (ties settled by state) among changes
+    before the end of ``as_of``; its Denver day must fall after ``as_of - days``.
+    Output: user_id, churned_at, old_subscription, old_payment, new_payment.
+    """
+    as_of = as_date(as_of)
+    nb = with_neighbours(distinct_changes(history.where(F.col("changed_at") < day_end(lit_date(as_of)))))
+    latest = nb.where(F.col("next_changed_at").isNull())
+    keep = ((F.col("subscription") == "free") & F.col("prev_subscription").isNotNull()
+            & (F.col("prev_subscription") != "free")
+            & (local_date("changed_at") > lit_date(as_of - dt.timedelta(days=days))))
+    return latest.where(keep).select("user_id", F.col("changed_at").alias("churned_at"),
+                                     F.col("prev_subscription").alias("old_subscription"),
+                                     F.col("prev_payment").alias("old_payment"), F.col("payment").alias("new_payment"))
+
+
+def run_recent_churn_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return recent_churn_transitions(load(spark, root, "account_history"))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------
@@ -509,3 +531,18 @@ SELECT user_id, changed_at AS trial_at, next_at AS ended_at FROM trial
 WHERE user_id NOT IN (SELECT user_id FROM buyers)
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY changed_at, s NULLS FIRST, p NULLS FIRST) = 1
 """
+
+RECENT_CHURN_TRANSITIONS_SQL = f"""
+WITH ch AS (
+  SELECT DISTINCT user_id, changed_at, subscription_set_to AS s, payment_set_to AS p FROM account_history
+  WHERE changed_at < DATE '{D.AS_OF}' + INTERVAL 1 DAY
+),
+nb AS (
+  SELECT *, lag(s) OVER w AS ps, lag(p) OVER w AS pp, lead(changed_at) OVER w AS next_at
+  FROM ch WINDOW w AS (PARTITION BY user_id ORDER BY changed_at ASC NULLS FIRST, s ASC NULLS FIRST, p ASC NULLS FIRST)
+)
+SELECT user_id, changed_at AS churned_at, ps AS old_subscription, pp AS old_payment, p AS new_payment
+FROM nb
+WHERE next_at IS NULL AND s = 'free' AND ps IS NOT NULL AND ps <> 'free'
+  AND {_DENVER_DAY.format(c='changed_at')} > DATE '{D.AS_OF}' - INTERVAL 30 DAY
+"""
