@@ -106,13 +106,14 @@ def run_extension_adjusted_anniversary(spark: SparkSession, root: str) -> DataFr
 
 
 def retention_waterfall(history: DataFrame, activities: DataFrame, members: DataFrame, logs: DataFrame,
-                        today=TODAY) -> DataFrame:
+                        today=TODAY, segments: DataFrame | None = None) -> DataFrame:
     """Long-form waterfall per (cohort month, period month, starting membership type).
 
     Each cohort member is expanded to the month starts from their cohort month
     up to ``today`` (the cohort x calendar expansion, linear in members); the
     state at each period start is a point lookup and workouts are pre-aggregated
-    per (user, month) before they are joined.
+    per (user, month) before they are joined.  ``segments`` (user_id, segment)
+    adds a leading ``segment`` key; members without one count as ``none``.
     """
     from tidemark.plans.subscription import classify_changes
 
@@ -122,6 +123,11 @@ def retention_waterfall(history: DataFrame, activities: DataFrame, members: Data
     coh = first.select("user_id", F.col("f.changed_at").alias("cohort_at"),
                        F.trunc(F.to_date("f.changed_at"), "month").alias("cohort_month"),
                        F.col("f.membership_type").alias("membership_type"))
+    keys = ["cohort_month", "period_month", "membership_type"]
+    if segments is not None:
+        coh = coh.join(segments.select("user_id", "segment"), "user_id", "left").withColumn(
+            "segment", F.coalesce("segment", F.lit("none")))
+        keys = ["segment", *keys]
     last_period = F.trunc(F.date_sub(lit_date(today), 1), "month")
     per = coh.where(F.col("cohort_month") < lit_date(today)).withColumn(
         "period_month", F.explode(F.sequence("cohort_month", last_period, F.expr("INTERVAL 1 MONTH"))))
@@ -131,7 +137,7 @@ def retention_waterfall(history: DataFrame, activities: DataFrame, members: Data
     wl = logs.select("user_id", "log_id", F.trunc(F.to_date("start"), "month").alias("period_month")).groupBy(
         "user_id", "period_month").agg(F.countDistinct("log_id").alias("_w"))
     j = st.join(wl, ["user_id", "period_month"], "left")
-    return j.groupBy("cohort_month", "period_month", "membership_type").agg(
+    return j.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("users"), F.count(F.when(F.col("_ret"), 1)).alias("retained"),
         F.coalesce(F.sum("_w"), F.lit(0)).alias("workouts"))
 
@@ -141,6 +147,30 @@ def run_retention_waterfall(spark: SparkSession, root: str) -> DataFrame:
                                load(spark, root, "members"), load(spark, root, "workout_logs"))
 
 
+def equipment_groups(logs: DataFrame, consoles: DataFrame) -> DataFrame:
+    """user_id, segment: ``multiple`` for members who worked out on two or more equipment types, else ``single``.
+
+    Logs are reduced to distinct (member, equipment type) pairs before counting.
+    """
+    used = logs.select("user_id", "software_number").join(
+        consoles.select("software_number", "equipment_type"), "software_number").select(
+        "user_id", "equipment_type").distinct()
+    return used.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).select(
+        "user_id", F.when(F.col("_n") >= 2, F.lit("multiple")).otherwise(F.lit("single")).alias("segment"))
+
+
+def multi_equipment_retention(history: DataFrame, activities: DataFrame, members: DataFrame, logs: DataFrame,
+                              consoles: DataFrame, today=TODAY) -> DataFrame:
+    """The retention waterfall split by equipment group: multiple types, a single type, or none used."""
+    return retention_waterfall(history, activities, members, logs, today, segments=equipment_groups(logs, consoles))
+
+
+def run_multi_equipment_retention(spark: SparkSession, root: str) -> DataFrame:
+    return multi_equipment_retention(load(spark, root, "account_history"), load(spark, root, "user_activities"),
+                                     load(spark, root, "members"), load(spark, root, "workout_logs"),
+                                     load(spark, root, "consoles"))
+
+
 MONTH_OFFSETS = tuple(round(30.385 * k) for k in range(1, 14))
 
 
@@ -409,8 +439,19 @@ WHERE {_PAID.format(s='nb.s', p='nb.p')} AND {_FREE.format(s='nb.ps', p='nb.pp')
 GROUP BY ALL
 """
 
-RETENTION_WATERFALL_SQL = f"""
-WITH ch AS (SELECT DISTINCT user_id, changed_at, subscription_set_to AS s, payment_set_to AS p FROM account_history),
+def _waterfall_sql(by_equipment: bool = False) -> str:
+    seg_cte = """seg AS (
+  SELECT user_id, CASE WHEN count(DISTINCT c.equipment_type) >= 2 THEN 'multiple' ELSE 'single' END AS segment
+  FROM workout_logs l JOIN consoles c USING (software_number) GROUP BY 1
+),
+""" if by_equipment else ""
+    seg_col = ", coalesce(seg.segment, 'none') AS segment" if by_equipment else ""
+    seg_join = " LEFT JOIN seg USING (user_id)" if by_equipment else ""
+    seg_key = ", pt.segment" if by_equipment else ""
+    seg_out = "st.segment, " if by_equipment else ""
+    groups = "1, 2, 3, 4" if by_equipment else "1, 2, 3"
+    return f"""
+WITH {seg_cte}ch AS (SELECT DISTINCT user_id, changed_at, subscription_set_to AS s, payment_set_to AS p FROM account_history),
 ev AS (
   SELECT c.user_id, c.changed_at, c.s, c.p FROM ch c
   WHERE {_PAID.format(s='c.s', p='c.p')}
@@ -424,24 +465,29 @@ coh AS (
               CASE WHEN e.p = 'monthly' THEN ' MONTHLY' ELSE ' YEARLY' END END AS mt0, e.s
   FROM ev e LEFT JOIN members m USING (user_id)
 ),
-coh2 AS (SELECT user_id, cohort_at, cohort_month, coalesce(mt0, 'OTHER') AS membership_type FROM coh
-         WHERE cohort_month < DATE '{TODAY}'),
+coh2 AS (SELECT user_id, cohort_at, cohort_month, coalesce(mt0, 'OTHER') AS membership_type{seg_col}
+         FROM coh{seg_join} WHERE cohort_month < DATE '{TODAY}'),
 per AS (
   SELECT c.*, CAST(unnest(generate_series(c.cohort_month, CAST(date_trunc('month', DATE '{TODAY}' - INTERVAL 1 DAY) AS DATE),
                                           INTERVAL 1 MONTH)) AS DATE) AS period_month
   FROM coh2 c
 ),
 st AS {_state_sql('per', "greatest(pt.cohort_at, CAST(pt.period_month AS TIMESTAMP))",
-                  'pt.user_id, pt.cohort_month, pt.period_month, pt.membership_type', inclusive=True)},
+                  'pt.user_id, pt.cohort_month, pt.period_month, pt.membership_type' + seg_key, inclusive=True)},
 wl AS (SELECT user_id, CAST(date_trunc('month', CAST(start AS DATE)) AS DATE) AS period_month,
               count(DISTINCT log_id) AS w FROM workout_logs GROUP BY 1, 2)
-SELECT st.cohort_month, st.period_month, st.membership_type, count(*) AS users,
+SELECT {seg_out}st.cohort_month, st.period_month, st.membership_type, count(*) AS users,
        count(*) FILTER (WHERE st_at IS NOT NULL AND NOT {_FREE.format(s='st_s', p='st_p')}) AS retained,
        coalesce(sum(wl.w), 0) AS workouts
 FROM st LEFT JOIN wl USING (user_id, period_month)
-GROUP BY 1, 2, 3
+GROUP BY {groups}
 """
 
+
+RETENTION_WATERFALL_SQL = _waterfall_sql()
+
+MULTI_EQUIPMENT_RETENTION_SQL = _waterfall_sql(by_equipment=True)
+
 COHORT_SIZE_BY_REPORTING_MONTH_SQL = f"""
 WITH {_BASE_CTE},
 rep AS (SELECT CAST(cohort_date + INTERVAL 395 DAY AS DATE) AS reporting_day FROM base)
