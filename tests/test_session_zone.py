@@ -31,3 +31,18 @@ def test_same_rows_under_another_session_zone(spark, data_dir, zone, name, runne
         spark.conf.set("spark.sql.session.timeZone", before)
     want = oracle.rows_of_sql(oracle.duck(root), sql)
     assert got == want, oracle.diff(got, want)
+
+
+def test_configure_applies_adaptive_settings(spark):
+    from tidemark.session import SQL_SETTINGS, configure
+
+    keys = [*SQL_SETTINGS, "spark.sql.shuffle.partitions"]
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+        configure(spark, shuffle_partitions=16)
+        assert all(spark.conf.get(k) == v for k, v in SQL_SETTINGS.items())
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "16"
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
