@@ -32,7 +32,7 @@ from tidemark.scratch import Scratch
 from tidemark.sources import load
 
 CELL_BITS = 24
-FLUSH = 4_000_000
+FLUSH = 1_500_000
 
 
 def set_id(hashes: np.ndarray) -> int | None:
@@ -138,10 +138,13 @@ def _sharing(table: pa.Table) -> pa.Table:
 def _ordered_sets(classes) -> Callable:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [h for _, h in shingle_sets(batch["text"])]
-            keep = [i for i, (h, want) in enumerate(zip(sets, batch["set_id"].to_pylist())) if set_id(h) == want]
+            wanted, keep, data = batch["set_id"].to_pylist(), [], []
+            for i, hashes in shingle_sets(batch["text"]):
+                if set_id(hashes) == wanted[i]:
+                    keep.append(i)
+                    data.append(ordered(hashes, classes.value).tobytes())
             rest = batch.select(["family", "set_id", "size"]).take(pa.array(keep, pa.int64()))
-            data = pa.array([ordered(sets[i], classes.value).tobytes() for i in keep], pa.binary())
+            data = pa.array(data, pa.binary())
             yield pa.record_batch([*rest.columns, data], [*rest.schema.names, "shingles"])
     return build
 
