@@ -42,12 +42,12 @@ def _doubled(repeated: DataFrame, levels: int) -> DataFrame:
 
 
 def repeated_lines(texts: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
-    """``doc_key`` and ``row`` of the lines to remove from ``texts`` (``doc_id``, ``doc_key``, ``text``, distinct)."""
+    """``doc_key`` and ``row`` of the lines to remove from ``texts`` (``doc_id``, ``doc_key``, ``text``)."""
     lines = _lines(texts)
     often = lines.groupBy("name0").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     in_text = Window.partitionBy("doc_key").orderBy("seq")
     repeated = scratch.save(
-        lines.join(often, "name0").withColumn("run", F.col("seq") - F.row_number().over(in_text)), "repeated")
+        lines.join(often, "name0").dropDuplicates(["doc_key", "seq"]).withColumn("run", F.col("seq") - F.row_number().over(in_text)), "repeated")
     longest = repeated.groupBy("doc_key", "run").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 1
     levels = longest.bit_length()
     names = scratch.save(_doubled(repeated, levels), "names")
@@ -83,9 +83,7 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 10, id_col: str
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     texts = documents.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), key.alias("doc_key"), F.col(text_col).alias("text"))
-    copies = texts.groupBy("doc_key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    once = texts.join(copies, "doc_key", "left_anti").unionByName(texts.join(copies, "doc_key", "left_semi").dropDuplicates(["doc_key"]))
-    gone = repeated_lines(once, min_words, scratch).groupBy("doc_key").agg(F.collect_list("row").alias("gone"))
+    gone = repeated_lines(texts, min_words, scratch).groupBy("doc_key").agg(F.collect_list("row").alias("gone"))
 
     names = [c for c in documents.columns if c != "removed_lines"]
     lines = F.split(F.col(f"d.{text_col}"), "\n")
