@@ -93,14 +93,19 @@ def quality_rules(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text_co
     repeated five-word windows; ``kept`` also asks for all ``rules``.  A null or empty text has no words and
     fails.  The share of stop words is judged from ``SHORT`` words on.  Rows are judged one by one, and repeated rows and other columns stay as they are, but for a column named ``quality``.
     """
-    measured = documents.withColumn("quality", _measure(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
-    q = {name: F.col(f"quality.{name}") for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stop_words")}
-    words = F.nullif(q["n_words"], F.lit(0))
-    shares = {"chars_per_word": q["word_chars"] / words, "symbols_per_word": q["n_symbols"] / words,
-              "stop_word_share": F.when(words >= SHORT, q["n_stop_words"] / words), "duplicate_line_share": q["n_dup_lines"] / F.nullif(q["n_lines"], F.lit(0))}
-    failed = (q["n_words"] < 10) | (100 * q["n_repeat_words"] > 20 * q["n_words"])
-    return measured.withColumn("quality", F.col("quality").withField("base_failed", failed)
-                               .withField("kept", ~failed & _passes(rules, shares)))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stop_words")
+
+    def judged(measures: Column) -> Column:
+        q = {name: measures[name] for name in names}
+        words = F.nullif(q["n_words"], F.lit(0))
+        shares = {"chars_per_word": q["word_chars"] / words, "symbols_per_word": q["n_symbols"] / words,
+                  "stop_word_share": F.when(words >= SHORT, q["n_stop_words"] / words),
+                  "duplicate_line_share": q["n_dup_lines"] / F.nullif(q["n_lines"], F.lit(0))}
+        failed = (q["n_words"] < 10) | (100 * q["n_repeat_words"] > 20 * q["n_words"])
+        return F.struct(*(q[name].alias(name) for name in names), failed.alias("base_failed"), (~failed & _passes(rules, shares)).alias("kept"))
+
+    # One expression, so that a filter on the verdict does not compute the measures once for each rule.
+    return documents.withColumn("quality", let(_measure(F.coalesce(F.col(text_col).cast("string"), F.lit(""))), judged))
 
 
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
