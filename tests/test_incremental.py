@@ -69,6 +69,35 @@ def test_workout_logs_dedupe_quarantine_and_upsert(spark, tmp_path):
     assert rows(again) == out
 
 
+def test_rows_that_arrive_in_a_loaded_slice_are_merged(spark, tmp_path):
+    log = lambda i, month: (i, "u", "w", None, d(2021, month, 4), 600000, 10.0, None, None, d(2021, month, 5))
+    path = str(tmp_path / "logs")
+    assert ingest.load_workout_logs(spark, spark.createDataFrame([], LOGS), path).select("minutes", "start_day").collect() == []
+    ingest.load_workout_logs(spark, spark.createDataFrame([log(1, 1), log(2, 3)], LOGS), path)
+    more = spark.createDataFrame([log(1, 1), log(2, 3), log(3, 5)], LOGS)
+    assert sorted(r.log_id for r in ingest.load_workout_logs(spark, more, path).collect()) == [1, 2, 3]
+    raw = raw_history(spark)
+    path = str(tmp_path / "history")
+    assert ingest.load_account_history(spark, raw.limit(0), path).collect() == []
+    ingest.load_account_history(spark, raw.where("user_id = 'a'"), path)
+    assert {r.user_id for r in ingest.load_account_history(spark, raw, path).collect()} == {"a", "b"}
+
+
+def test_daily_snapshot_sees_changed_data_on_a_rerun(spark, tmp_path):
+    day = dt.date(2021, 5, 1)
+    members = spark.createDataFrame([(u, 0, None, d(2020, 1, 1)) for u in "ab"],
+                                    "user_id string, is_secondary int, primary_user_id string, created timestamp_ntz")
+    acts = spark.createDataFrame([], "activity_id long, user_id string, created timestamp_ntz, type string, readable string")
+    counts = []
+    for users in ("a", "ab"):
+        history = spark.createDataFrame([(u, d(2021, 1, 1), "premium", "monthly", None, d(2021, 1, 1)) for u in users], HIST)
+        for name, table in (("members", members), ("user_activities", acts), ("account_history", history)):
+            table.write.mode("overwrite").parquet(str(tmp_path / "in" / name))
+        got = subscription.refresh_daily_membership_snapshot(spark, str(tmp_path / "in"), str(tmp_path / "out"), day, day, run_id="r")
+        counts.append(sum(r.users for r in got.collect()))
+    assert counts == [1, 2]
+
+
 def test_daily_snapshot_restart_equals_one_run(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     first, last = dt.date(2021, 5, 1), dt.date(2021, 6, 30)

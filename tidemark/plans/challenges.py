@@ -174,15 +174,19 @@ def run_weekly_streak(spark: SparkSession, root: str) -> DataFrame:
 
 def missed_finishers(logs: DataFrame, workouts: DataFrame, programs: DataFrame, required_equipment: int = 3,
                      window_start=WINDOW_START, window_end=WINDOW_END, program_ids=None,
-                     min_share: float | None = 0.70) -> DataFrame:
-    """Users full by workouts on one equipment type but with no completed programme."""
-    c = counted_logs(logs, workouts, programs, window_start, window_end, None, min_share).where(
+                     min_share: float | None = 0.70, required: Mapping[str, int] | None = None,
+                     target_override: Mapping[str, float] | None = None) -> DataFrame:
+    """Users full by workouts on one equipment type but with no completed programme.
+
+    ``required`` and ``target_override`` are those of :func:`challenge_completion`.
+    """
+    c = counted_logs(logs, workouts, programs, window_start, window_end, None, min_share, target_override).where(
         F.col("user_id").isNotNull())
     by_eq = c.join(workouts.select("workout_id", "equipment_type"), "workout_id").groupBy(
         "user_id", "equipment_type").agg(F.countDistinct("log_id").alias("counted")).where(
         F.col("counted") >= required_equipment)
-    done = challenge_completion(logs, workouts, programs, window_start, window_end, program_ids, None, min_share).where(
-        F.col("completed")).select("user_id").distinct()
+    done = challenge_completion(logs, workouts, programs, window_start, window_end, program_ids, required, min_share,
+                                target_override).where(F.col("completed")).select("user_id").distinct()
     return by_eq.join(done, "user_id", "left_anti")
 
 

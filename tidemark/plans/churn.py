@@ -212,7 +212,7 @@ def onboarding_week(members: DataFrame, history: DataFrame, as_of=D.AS_OF) -> Da
     ever_paid = ch.where(is_paid("subscription", "payment")).groupBy("user_id").agg(
         F.min("changed_at").alias("_first_paid"))
     j = m.join(latest, "user_id", "left").join(ever_paid, "user_id", "left")
-    churned = F.coalesce(F.col("_free") & (F.col("_first_paid") < F.col("_at")), F.lit(False))
+    churned = F.coalesce(F.col("_free") & (F.col("_first_paid") <= F.col("_at")), F.lit(False))
     return j.select("user_id", (F.floor(F.col("days") / 7) + 1).cast("int").alias("onboarding_week"),
                     churned.alias("churned"))
 
@@ -289,7 +289,7 @@ def billing_failure_ladder(activities: DataFrame, history: DataFrame, logs: Data
         F.min("changed_at").alias("first_paid_at"))
     f = (flags.join(active.withColumn("engaged", F.lit(True)), "activity_id", "left")
          .join(first_paid, "user_id", "left"))
-    early = F.coalesce(F.datediff("downgraded_at", "first_paid_at") <= early_days, F.lit(False))
+    early = F.coalesce(F.datediff("downgraded_at", "first_paid_at").between(0, early_days), F.lit(False))
     fraud = F.coalesce(F.col("fraud_event"), F.lit(False)) | F.coalesce(F.col("text").contains("fraud"), F.lit(False))
     tx = F.coalesce(F.col("text"), F.lit(""))
     cause = (
@@ -503,7 +503,7 @@ latest AS (
 fp AS (SELECT user_id, min(changed_at) AS first_paid FROM ch WHERE {_PAID.format(s='s', p='p')} GROUP BY 1),
 m AS (SELECT user_id, DATE '{D.AS_OF}' - CAST(created AS DATE) AS days FROM members)
 SELECT m.user_id, CAST(days // 7 + 1 AS INTEGER) AS onboarding_week,
-       coalesce({_FREE.format(s='l.s', p='l.p')} AND fp.first_paid < l.changed_at, false) AS churned
+       coalesce({_FREE.format(s='l.s', p='l.p')} AND fp.first_paid <= l.changed_at, false) AS churned
 FROM m LEFT JOIN latest l USING (user_id) LEFT JOIN fp USING (user_id)
 WHERE days >= 0 AND days < 56
 """

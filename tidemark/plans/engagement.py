@@ -143,12 +143,13 @@ def series_workouts(programs: DataFrame) -> DataFrame:
 
 def top_series(logs: DataFrame, programs: DataFrame, year: int = 2020, k: int = 20) -> DataFrame:
     """Top ``k`` programme series of a year by minutes, with users and hours per user."""
-    l = unique_logs(logs.where((F.year("start") == year) & (F.col("duration") > 0)))
+    l = unique_logs(logs.where((F.col("start") >= lit_ts(dt.datetime(year, 1, 1))) & (F.col("start") < lit_ts(dt.datetime(year + 1, 1, 1)))
+                            & (F.col("duration") > 0)))
     j = l.select("log_id", "user_id", "workout_id", "duration").join(series_workouts(programs), "workout_id")
-    g = j.groupBy("series").agg((F.sum("duration") / MS_PER_MINUTE).alias("_m"), F.countDistinct("user_id").alias("users"))
+    g = j.groupBy("series").agg(F.round(F.sum("duration") / MS_PER_MINUTE, 2).alias("_m"), F.countDistinct("user_id").alias("users"))
     top = g.orderBy(F.col("_m").desc(), F.col("series").asc()).limit(k)
     w = Window.orderBy(F.col("_m").desc(), F.col("series").asc())
-    return top.select(F.row_number().over(w).alias("rank"), "series", F.round("_m", 2).alias("minutes"), "users",
+    return top.select(F.row_number().over(w).alias("rank"), "series", F.col("_m").alias("minutes"), "users",
                       F.round(F.col("_m") / 60 / F.col("users"), 2).alias("hours_per_user"))
 
 
@@ -410,14 +411,11 @@ def household_activity(members: DataFrame, logs: DataFrame) -> DataFrame:
     """Monthly workouts, minutes and active members per household, with its tenure category."""
     hh = members.select("user_id", F.when((F.col("is_secondary") == 1) & F.col("primary_user_id").isNotNull(),
                                           F.col("primary_user_id")).otherwise(F.col("user_id")).alias("household_id"))
-    l = unique_logs(logs).join(hh, "user_id", "left").withColumn(
+    l = unique_logs(logs.where("duration > 0")).join(hh, "user_id", "left").withColumn(
         "household_id", F.coalesce("household_id", "user_id")).withColumn("month", F.trunc(F.to_date("start"), "month"))
-    pos = F.col("duration") > 0
     g = l.groupBy("household_id", "month").agg(
-        F.count(F.when(pos, 1)).alias("workouts"),
-        F.coalesce(F.sum(F.when(pos, F.col("duration"))), F.lit(0)) / MS_PER_MINUTE,
+        F.count("*").alias("workouts"), (F.sum("duration") / MS_PER_MINUTE).alias("minutes"),
         F.countDistinct("user_id").alias("active_members"))
-    g = g.toDF("household_id", "month", "workouts", "minutes", "active_members")
     prim = members.select(F.col("user_id").alias("household_id"), F.col("created").alias("_created"))
     j = g.join(prim, "household_id", "left")
     years = F.floor(F.months_between(F.col("month"), F.to_date("_created")) / 12)
@@ -761,10 +759,10 @@ GROUP BY 1
 TOP_SERIES_SQL = f"""
 WITH sw AS (SELECT DISTINCT series, unnest(workout_ids) AS workout_id FROM programs WHERE series IS NOT NULL),
 g AS (
-  SELECT series, sum(duration) / 60000.0 AS m, count(DISTINCT user_id) AS users
+  SELECT series, round(sum(duration) / 60000.0, 2) AS m, count(DISTINCT user_id) AS users
   FROM {_UL} l JOIN sw USING (workout_id) WHERE year(start) = 2020 AND duration > 0 GROUP BY 1
 )
-SELECT CAST(row_number() OVER (ORDER BY m DESC, series) AS INTEGER) AS rank, series, round(m, 2) AS minutes, users,
+SELECT CAST(row_number() OVER (ORDER BY m DESC, series) AS INTEGER) AS rank, series, m AS minutes, users,
        round(m / 60 / users, 2) AS hours_per_user
 FROM g ORDER BY m DESC, series LIMIT 20
 """
@@ -934,10 +932,9 @@ WITH l AS (
   FROM {_UL} l LEFT JOIN members m USING (user_id)
 ),
 g AS (
-  SELECT household_id, CAST(month AS DATE) AS month, count(*) FILTER (WHERE duration > 0) AS workouts,
-         coalesce(sum(duration) FILTER (WHERE duration > 0), 0) / 60000.0 AS minutes,
+  SELECT household_id, CAST(month AS DATE) AS month, count(*) AS workouts, sum(duration) / 60000.0 AS minutes,
          count(DISTINCT user_id) AS active_members
-  FROM l GROUP BY 1, 2
+  FROM l WHERE duration > 0 GROUP BY 1, 2
 )
 SELECT g.*, CASE WHEN p.created IS NULL THEN NULL
   WHEN floor(datediff('month', CAST(p.created AS DATE), g.month)

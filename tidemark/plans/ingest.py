@@ -102,6 +102,23 @@ def synced_batches(first, last, months: int) -> list[tuple[dt.datetime, dt.datet
     return out
 
 
+def named_batches(raw: DataFrame, months: int) -> list[tuple[str, dt.datetime, dt.datetime]]:
+    """``synced_at`` slices with rows in ``raw``, each named by its range and content.
+
+    A slice that has gained rows since it was loaded has another name, so it is merged again.
+    """
+    lo, hi = raw.agg(F.min("synced_at"), F.max("synced_at")).first()
+    if lo is None:
+        return []
+    slices = synced_batches(lo, hi, months)
+    number = F.lit(-1)
+    for i, (start, _) in enumerate(slices):
+        number = F.when(F.col("synced_at") >= lit_ts(start), i).otherwise(number)
+    content = F.sum(F.xxhash64(*raw.columns).cast("decimal(20,0)"))
+    found = {r[0]: r[1:] for r in raw.where("synced_at is not null").groupBy(number).agg(F.count("*"), content).collect()}
+    return [(f"{start:%Y-%m}_{end:%Y-%m}_{found[i][0]}_{found[i][1]}", start, end) for i, (start, end) in enumerate(slices) if i in found]
+
+
 # -- account history ---------------------------------------------------------
 
 def validate_account_history(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -128,12 +145,8 @@ def load_account_history(spark: SparkSession, raw: DataFrame, path: str, months_
                          resume: bool = True) -> DataFrame:
     """Load the raw change log into ``path/clean`` and ``path/quarantine`` batch by batch; return the clean table."""
     clean_path, q_path = os.path.join(path, "clean"), os.path.join(path, "quarantine")
-    lo, hi = raw.agg(F.min("synced_at"), F.max("synced_at")).first()
-    if lo is None:
-        return spark.createDataFrame([], raw.schema)
     done = _done_batches(spark, path) if resume else set()
-    for start, end in synced_batches(lo, hi, months_per_batch):
-        name = f"{start:%Y-%m}_{end:%Y-%m}"
+    for name, start, end in named_batches(raw, months_per_batch):
         if name in done:
             continue
         part = raw.where((F.col("synced_at") >= lit_ts(start)) & (F.col("synced_at") < lit_ts(end)))
@@ -141,7 +154,8 @@ def load_account_history(spark: SparkSession, raw: DataFrame, path: str, months_
         merge_partitions(spark, clean, clean_path, "change_month", lambda d: d.distinct())
         merge_partitions(spark, quarantine, q_path, "sync_month", lambda d: d.distinct())
         _mark_done(spark, path, name)
-    return spark.read.parquet(clean_path).drop("change_month")
+    stored = spark.read.parquet(clean_path) if _table_exists(spark, clean_path) else validate_account_history(raw.limit(0))[0]
+    return stored.drop("change_month")
 
 
 def run_load_account_history(spark: SparkSession, root: str) -> DataFrame:
@@ -187,12 +201,8 @@ def load_workout_logs(spark: SparkSession, raw: DataFrame, path: str, months_per
     row) is removed from that day as well, so each log_id lives in one partition.
     """
     clean_path, q_path = os.path.join(path, "clean"), os.path.join(path, "quarantine")
-    lo, hi = raw.agg(F.min("synced_at"), F.max("synced_at")).first()
-    if lo is None:
-        return spark.createDataFrame([], raw.schema)
     done = _done_batches(spark, path) if resume else set()
-    for start, end in synced_batches(lo, hi, months_per_batch):
-        name = f"{start:%Y-%m}_{end:%Y-%m}"
+    for name, start, end in named_batches(raw, months_per_batch):
         if name in done:
             continue
         part = raw.where((F.col("synced_at") >= lit_ts(start)) & (F.col("synced_at") < lit_ts(end)))
@@ -206,7 +216,7 @@ def load_workout_logs(spark: SparkSession, raw: DataFrame, path: str, months_per
         merge_partitions(spark, clean, clean_path, "start_day", _latest_per_log)
         merge_partitions(spark, quarantine, q_path, "sync_month", lambda d: d.distinct())
         _mark_done(spark, path, name)
-    return spark.read.parquet(clean_path)
+    return spark.read.parquet(clean_path) if _table_exists(spark, clean_path) else validate_workout_logs(raw.limit(0))[0]
 
 
 def run_load_workout_logs(spark: SparkSession, root: str) -> DataFrame:

@@ -133,7 +133,8 @@ def retention_waterfall(history: DataFrame, activities: DataFrame, members: Data
         "period_month", F.explode(F.sequence("cohort_month", last_period, F.expr("INTERVAL 1 MONTH"))))
     per = per.withColumn("_at", F.greatest(F.col("cohort_at"), F.to_timestamp_ntz(F.col("period_month").cast("string"))))
     st = state_at(per, "_at", intervals(distinct_changes(history)), inclusive=True)
-    st = st.withColumn("_ret", F.col("state_changed_at").isNotNull() & ~is_free("state_subscription", "state_payment"))
+    st = st.withColumn("_ret", F.col("state_subscription").isNotNull() & F.col("state_payment").isNotNull()
+                       & ~is_free("state_subscription", "state_payment"))
     wl = logs.select("user_id", "log_id", F.trunc(F.to_date("start"), "month").alias("period_month")).groupBy(
         "user_id", "period_month").agg(F.countDistinct("log_id").alias("_w"))
     j = st.join(wl, ["user_id", "period_month"], "left")
@@ -477,7 +478,7 @@ st AS {_state_sql('per', "greatest(pt.cohort_at, CAST(pt.period_month AS TIMESTA
 wl AS (SELECT user_id, CAST(date_trunc('month', CAST(start AS DATE)) AS DATE) AS period_month,
               count(DISTINCT log_id) AS w FROM workout_logs GROUP BY 1, 2)
 SELECT {seg_out}st.cohort_month, st.period_month, st.membership_type, count(*) AS users,
-       count(*) FILTER (WHERE st_at IS NOT NULL AND NOT {_FREE.format(s='st_s', p='st_p')}) AS retained,
+       count(*) FILTER (WHERE st_s IS NOT NULL AND st_p IS NOT NULL AND NOT {_FREE.format(s='st_s', p='st_p')}) AS retained,
        coalesce(sum(wl.w), 0) AS workouts
 FROM st LEFT JOIN wl USING (user_id, period_month)
 GROUP BY {groups}

@@ -274,17 +274,21 @@ def refresh_daily_membership_snapshot(spark: SparkSession, root: str, path: str,
     (dynamic partition overwrite), so writing a day again never doubles it.  A
     finished chunk leaves a marker under ``run_id``: a run stopped midway and
     started again with the same ``run_id`` skips the finished chunks and ends with
-    the same table as one uninterrupted run; a new ``run_id`` recomputes and
-    replaces every day of the range.  Returns the table for the requested range.
+    the same table as one uninterrupted run.  Once a run has finished, the next one
+    recomputes and replaces every day of the range.  Returns the table for the requested range.
     """
     first_day, last_day = as_date(first_day), as_date(last_day)
     classified = materialize(classify_changes(load(spark, root, "account_history"),
                                               load(spark, root, "user_activities"), load(spark, root, "members")))
     marks = os.path.join(path, "_chunks")
     try:
-        done = {r[0] for r in spark.read.parquet(marks).where(F.col("run_id") == run_id).select("chunk").collect()}
+        marked = [r[0] for r in spark.read.parquet(marks).where(F.col("run_id") == run_id).select("chunk").collect()]
     except AnalysisException:
-        done = set()
+        marked = []
+    # Markers count until their run has finished; the next run under the same name computes every day again.
+    finished = marked.count("finished")
+    done = {chunk.removeprefix(f"{finished}:") for chunk in marked if chunk.startswith(f"{finished}:")}
+    mark = lambda chunk: spark.createDataFrame([(run_id, chunk)], "run_id string, chunk string").write.mode("append").parquet(marks)
     start = first_day
     while start <= last_day:
         end = min(start + dt.timedelta(days=chunk_days - 1), last_day)
@@ -292,8 +296,9 @@ def refresh_daily_membership_snapshot(spark: SparkSession, root: str, path: str,
         if chunk not in done:
             write_day_partitions(daily_snapshot_counts(classified, start, end), os.path.join(path, "table"),
                                  "snapshot_date")
-            spark.createDataFrame([(run_id, chunk)], "run_id string, chunk string").write.mode("append").parquet(marks)
+            mark(f"{finished}:{chunk}")
         start = end + dt.timedelta(days=1)
+    mark("finished")
     out = spark.read.parquet(os.path.join(path, "table"))
     return out.where(F.col("snapshot_date").between(lit_date(first_day), lit_date(last_day))).select(
         "snapshot_date", "user_type", "membership_type", "users")
