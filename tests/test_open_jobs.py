@@ -43,7 +43,7 @@ def test_promo_tracker_covers_every_redeemer(spark, root):
     out = orders.run_promo_redemption_tracker(spark, root)
     p = load(spark, root, "purchases").where("order_complete AND user_id IS NOT NULL AND promo_code IS NOT NULL")
     assert out.agg(F.sum("redemptions")).first()[0] == p.select("order_id").distinct().count()
-    assert {r[0] for r in out.select("status_after").distinct().collect()} <= {"PAID", "FREE", "UNKNOWN"}
+    assert {r[0] for r in out.select("status_after").distinct().collect()} <= {"PAID", "FREE", "UNKNOWN", "NOT EXPIRED"}
 
 
 def test_effective_cohort_date_one_row_per_equipment_buyer(spark, root):

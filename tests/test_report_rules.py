@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from tidemark.plans import churn, engagement, retention
+from tidemark.operators.temporal import first_event_from
+from tidemark.plans import churn, churn_model, engagement, orders, retention, segments, subscription, text_mining
 
 HIST = ("user_id string, changed_at timestamp_ntz, subscription_set_to string, payment_set_to string, "
         "expiration_date_set_to timestamp_ntz, synced_at timestamp_ntz")
@@ -52,3 +53,69 @@ def test_series_rank_by_rounded_minutes(spark):
     logs = spark.createDataFrame([log(1, "a", "w1", d(2020, 1, 2), 60100), log(2, "a", "w2", d(2020, 12, 31, 23), 60000),
                                   log(3, "a", "w2", d(2021, 1, 1), 900000)], LOGS)
     assert [(r.series, r.minutes) for r in engagement.top_series(logs, programs, 2020).collect()] == [("Alpha", 1.0), ("Zulu", 1.0)]
+
+
+def test_first_event_from_compares_times_on_the_own_day_only(spark):
+    points = spark.createDataFrame([("a", d(2021, 1, 5, 12)), ("b", d(2021, 1, 5, 12)), ("c", d(2021, 1, 5, 12))], "k string, t timestamp_ntz")
+    events = spark.createDataFrame([("a", d(2021, 1, 5, 11)), ("a", d(2021, 1, 5, 12)), ("a", d(2021, 1, 6)), ("b", d(2021, 1, 5, 11)),
+                                    ("b", d(2021, 1, 9, 3)), ("b", d(2021, 1, 9, 2)), ("c", d(2021, 1, 4)), (None, d(2021, 1, 9))], "k string, e timestamp_ntz")
+    got = {r.k: r.first for r in first_event_from(points, events, ["k"], "t", "e", "first").collect()}
+    assert got == {"a": d(2021, 1, 5, 12), "b": d(2021, 1, 9, 2)}
+
+
+def test_promo_that_runs_beyond_the_as_of_day_is_not_expired(spark):
+    purchases = spark.createDataFrame([(1, "a", d(2021, 1, 5), True, "x"), (2, "a", d(2021, 6, 20), True, "x")],
+                                      "order_id long, user_id string, order_date timestamp_ntz, order_complete boolean, promo_code string")
+    history = spark.createDataFrame([("a", d(2021, 1, 1), "premium", "yearly", None, d(2021, 1, 1))], HIST)
+    got = {(str(r.fiscal_month), r.status_after) for r in orders.promo_redemption_tracker(purchases, history, as_of="2021-06-30").collect()}
+    assert got == {("2021-01-01", "PAID"), ("2021-06-01", "NOT EXPIRED")}
+
+
+def test_churn_features_describe_churned_members_by_their_last_paid_plan(spark):
+    members = spark.createDataFrame([(u, 0, None, "web") for u in "abc"], "user_id string, is_secondary int, primary_user_id string, account_source string")
+    history = spark.createDataFrame([("a", d(2021, 1, 1), "premium", "yearly", None, d(2021, 1, 1)),
+                                     ("b", d(2021, 1, 1), "coach-plus", "monthly", None, d(2021, 1, 1)), ("b", d(2021, 3, 1), "free", "none", None, d(2021, 3, 1)),
+                                     ("c", d(2021, 1, 1), "free", "none", None, d(2021, 1, 1))], HIST)
+    buys = spark.createDataFrame([], "user_id string, order_complete boolean, order_date timestamp_ntz, usd_total double")
+    consoles = spark.createDataFrame([], "software_number string, equipment_type string, product_line string")
+    got = churn_model.churn_feature_table(members, history, spark.createDataFrame([], ACTS), spark.createDataFrame([], LOGS), buys, consoles,
+                                          snapshot_day="2021-05-01").collect()
+    assert {(r.user_id, r.state, r.subscription, r.payment, r.churns_before, r.churned_next) for r in got} == {
+        ("a", "ACTIVE", "premium", "yearly", 0, False), ("b", "CHURNED", "coach-plus", "monthly", 1, None)}
+
+
+def test_survey_topics_keep_every_term(spark):
+    # Made-up words, each in one remark only.
+    letters = "bcdfghjklmnpqrtvwxz"
+    words = [a + "o" + b + "u" + c + "a" + e for a in letters for b in letters for c in letters for e in "kmp"][:6000]
+    rows = [(i, " ".join(words[i * 100:i * 100 + 100])) for i in range(60)]
+    out = text_mining.survey_topics(spark.createDataFrame(rows, "response_id long, remarks string"), k=2, max_iter=2, top_words=6000)
+    assert len({w for r in out.select("topic_words").distinct().collect() for w in r[0]}) > 5000
+
+
+def test_sales_list_holds_members_of_the_churn_window_with_context(spark):
+    members = spark.createDataFrame([(u, 0, f"{u}@mail.test", "F", "L", "America/Denver") for u in "ab"],
+                                    "user_id string, is_secondary int, email string, first_name string, last_name string, tz string")
+    history = spark.createDataFrame([(u, day, *plan, None, day) for u, churned in (("a", d(2021, 6, 16, 18)), ("b", d(2021, 6, 15, 18)))
+                                     for day, plan in ((d(2021, 1, 1), ("premium", "yearly")), (churned, ("free", "none")))], HIST)
+    logs = spark.createDataFrame([log(1, "a", "w", d(2021, 1, 2), 5)] * 2 + [log(2, "a", "w", d(2021, 1, 3), 5)], LOGS)
+    buys = spark.createDataFrame([("a", True, d(2021, 1, 1), ["bike", "plan"]), ("a", False, d(2021, 2, 1), ["row"])],
+                                 "user_id string, order_complete boolean, order_date timestamp_ntz, skus array<string>")
+    products = spark.createDataFrame([("bike", "equipment"), ("row", "equipment"), ("plan", "membership")], "sku_id string, category string")
+    got = churn.churned_sales_list(history, members, logs, buys, products, "2021-06-30", 14, 1).collect()
+    assert [(r.user_id, r.prev_subscription, r.workouts, r.equipment_sku, r.tz) for r in got] == [("a", "premium", 2, "bike", "America/Denver")]
+
+
+def test_workouts_by_member_type_counts_idle_members_too(spark):
+    members = spark.createDataFrame([("a", 0, d(2021, 2, 1)), ("b", 0, d(2020, 1, 1)), ("c", 0, d(2020, 1, 1))],
+                                    "user_id string, is_secondary int, created timestamp_ntz")
+    history = spark.createDataFrame([(u, d(2021, 2, 2), "premium", "yearly", None, d(2021, 2, 2)) for u in "abc"], HIST)
+    logs = spark.createDataFrame([log(1, "b", "w", d(2021, 3, 2), 5)] * 2 + [log(2, "b", "w", d(2021, 3, 3), 5), log(3, "a", "w", d(2021, 7, 3), 5)], LOGS)
+    got = subscription.workouts_by_member_type(history, spark.createDataFrame([], ACTS), members, logs, "2021-06-30", "2021-01-01").collect()
+    assert {(r.membership_type, r.joined, r.users, r.workouts) for r in got} == {("INDIVIDUAL YEARLY", "NEW", 1, 0), ("INDIVIDUAL YEARLY", "OLD", 2, 2)}
+
+
+def test_low_scores_are_tagged(spark):
+    rows = [(1, "a", "NPS", 6, ""), (2, "a", "Exit", 7, ""), (3, "a", "NPS", 9, ""), (4, "a", "Other", 1, ""), (5, "a", "NPS", None, "")]
+    got = segments.low_score_responses(spark.createDataFrame(rows, "response_id long, user_id string, survey_type string, rating int, remarks string"))
+    assert {(r.response_id, r.tag) for r in got.collect()} == {(1, "DETRACTOR"), (2, "PASSIVE")}

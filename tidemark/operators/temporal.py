@@ -77,3 +77,19 @@ def with_event_before(points: DataFrame, events: DataFrame, key: str, point_time
     cond = (points[key] == hits["_k"]) & (points[point_time] == hits["_t"])
     out = points.join(hits, cond, "left")
     return out.select(*[points[c] for c in points.columns], F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+
+
+def first_event_from(points: DataFrame, events: DataFrame, keys: list[str], point_time: str, event_time: str,
+                     name: str) -> DataFrame:
+    """``keys`` and ``name``: the first event of the same keys at or after the point's time.
+
+    ``points`` has one row per ``keys``; those without such an event are left out.
+    A busy key meets its point with one row per day, the day's first event.  Only
+    events of the point's own day are compared one by one, joined on keys and day.
+    """
+    pts = points.select(*keys, F.col(point_time).alias("_t"), F.to_date(point_time).alias("_d"))
+    ev = events.select(*keys, F.col(event_time).alias("_e"), F.to_date(event_time).alias("_d"))
+    daily = ev.groupBy(*keys, F.col("_d").alias("_day")).agg(F.min("_e").alias("_e"))
+    later = daily.join(pts, keys).where(F.col("_day") > F.col("_d")).select(*keys, "_e")
+    same_day = ev.join(pts, [*keys, "_d"]).where(F.col("_e") >= F.col("_t")).select(*keys, "_e")
+    return later.unionByName(same_day).groupBy(*keys).agg(F.min("_e").alias(name))

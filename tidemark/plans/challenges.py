@@ -350,15 +350,14 @@ def signup_funnel(signups: DataFrame, logs: DataFrame, programs: DataFrame, wind
     active_in_window, first_workout_in_window (their first workout ever falls in
     it), first_series_workout_in_window (their first workout of a challenge
     programme falls in it).  ``signups`` has a ``user_id`` column.  Logs are reduced
-    to one row per listed member, and the stages are counted in one more aggregation.
+    to one row per member before they meet the list, and the stages are counted in one more aggregation.
     Output: stage, users.
     """
     ws, we = lit_date(window_start), lit_date(window_end)
     listed = signups.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     series = challenge_programs(programs, program_ids).select("workout_id").distinct().withColumn("_series", F.lit(True))
     d = local_date("start")
-    l = logs.where(local_day_range("start", None, window_end)).join(listed, "user_id", "left_semi").join(
-        series, "workout_id", "left")
+    l = logs.where(local_day_range("start", None, window_end)).join(series, "workout_id", "left")
     per = l.groupBy("user_id").agg(
         F.max(d < ws).alias("before"), F.max(d.between(ws, we)).alias("inside"), F.min("start").alias("_first"),
         F.min(F.when(F.col("_series"), F.col("start"))).alias("_first_series"))

@@ -143,10 +143,38 @@ def run_current_churned_contacts(spark: SparkSession, root: str) -> DataFrame:
 
     out = current_churned_contacts(load(spark, root, "account_history"), load(spark, root, "members"))
     path = work_dir(spark, "current_churned_contacts", input_key(root, D.RANGE_START, D.RANGE_END))
-    write_csv(out, path, single_file=True)
+    write_csv(out, path)
     return read_csv_extract(spark, path, out.schema)
 
 
+def churned_sales_list(history: DataFrame, members: DataFrame, logs: DataFrame, purchases: DataFrame, products: DataFrame,
+                       as_of=D.AS_OF, lag_days: int = 14, span_days: int = 14,
+                       staff_domain: str = D.STAFF_DOMAIN) -> DataFrame:
+    """Churned members for a sales call, with what the caller should know about them.
+
+    Lists the contacts of :func:`current_churned_contacts` whose churn lies ``lag_days`` before ``as_of`` or up to
+    ``span_days`` - 1 days earlier; a span of 1 is one exact day.  Adds the time zone, the distinct workouts so
+    far, and the latest completed equipment order (nulls if there is none).
+    """
+    last = as_date(as_of) - dt.timedelta(days=lag_days)
+    who = current_churned_contacts(history, members, last - dt.timedelta(days=span_days - 1), last, staff_domain)
+    workouts = logs.select("log_id", "user_id").dropDuplicates(["log_id"]).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("workouts"))
+    equipment = products.where(F.col("category") == "equipment").select(F.col("sku_id").alias("sku"))
+    bought = purchases.where(F.col("order_complete")).select("user_id", "order_date", F.explode("skus").alias("sku")).join(
+        equipment, "sku", "left_semi").groupBy("user_id").agg(F.max(F.struct("order_date", "sku")).alias("b"))
+    zones = members.select("user_id", "tz").dropDuplicates(["user_id"])
+    return who.join(zones, "user_id", "left").join(workouts, "user_id", "left").join(bought, "user_id", "left").select(
+        "user_id", "email", "first_name", "last_name", "churned_at", "prev_subscription", "prev_payment", "tz",
+        F.coalesce("workouts", F.lit(0)).alias("workouts"), F.col("b.sku").alias("equipment_sku"),
+        F.col("b.order_date").alias("equipment_ordered_at"))
+
+
+def run_churned_sales_list(spark: SparkSession, root: str) -> DataFrame:
+    return churned_sales_list(*(load(spark, root, t) for t in (
+        "account_history", "members", "workout_logs", "purchases", "products")))
+
+
 def renewal_failure_attempts(activities: DataFrame) -> DataFrame:
     """Failed renewals with the attempt number and cause read from the event text."""
     rf = activities.where(F.col("type") == "renewalFailed")
@@ -237,7 +265,7 @@ def never_paid_trials(history: DataFrame, activities: DataFrame, purchases: Data
     buyers = (
         purchases.where(F.col("order_complete") & F.col("user_id").isNotNull())
         .select("user_id", F.explode("skus").alias("sku"))
-        .join(F.broadcast(paid_sku), "sku", "left_semi").select("user_id").distinct()
+        .join(paid_sku, "sku", "left_semi").select("user_id").distinct()
     )
     first = ended.join(buyers, "user_id", "left_anti").groupBy("user_id").agg(
         F.min(F.struct("changed_at", "subscription", "payment", "next_changed_at")).alias("s"))

@@ -1,6 +1,6 @@
 """Churn modelling: a per-member feature table at a snapshot day and a classifier.
 
-The feature table describes every member paying at the end of a snapshot day
+The feature table describes every member who pays at the end of a snapshot day, or has churned by then,
 by state, mobility, past churn reasons, engagement, equipment, origin, household
 and orders - all computed from data up to that day - plus the label: whether the
 member churned (paid to free) within the following ``horizon_days``.
@@ -64,18 +64,29 @@ def change_log(history: DataFrame) -> DataFrame:
 def churn_feature_table(members: DataFrame, history: DataFrame, activities: DataFrame, logs: DataFrame,
                         purchases: DataFrame, consoles: DataFrame, snapshot_day=D.AS_OF,
                         horizon_days: int = 30) -> DataFrame:
-    """Features at the end of ``snapshot_day`` for members paying then, with the churn label."""
+    """Features at the end of ``snapshot_day`` for members paying then (``ACTIVE``) and for those who churned (``CHURNED``).
+
+    A churned member is on the free plan after a paid one and is described by the last paid plan.  The label
+    says whether an active member churns within ``horizon_days``; churned members have none.
+    """
     return snapshot_features(members, change_log(history), activities, daily_log_facts(logs, consoles), purchases,
-                             snapshot_day, horizon_days)
+                             snapshot_day, horizon_days, with_churned=True)
 
 
 def snapshot_features(members: DataFrame, nb: DataFrame, activities: DataFrame, facts: DataFrame,
-                      purchases: DataFrame, snapshot_day=D.AS_OF, horizon_days: int = 30) -> DataFrame:
-    """The feature table of one snapshot from the change log and the daily log facts."""
+                      purchases: DataFrame, snapshot_day=D.AS_OF, horizon_days: int = 30,
+                      with_churned: bool = False) -> DataFrame:
+    """The feature table of one snapshot from the change log and the daily log facts; paying members only by default."""
     s = as_date(snapshot_day)
     cut = day_end(lit_date(s))
     past = nb.where(F.col("changed_at") < cut)
-    latest = latest_before(past, cut, extra=("mobility",)).where(is_paid("subscription", "payment"))
+    newest = latest_before(past, cut, extra=("mobility",))
+    latest = newest.where(is_paid("subscription", "payment")).withColumn("state", F.lit("ACTIVE"))
+    if with_churned:
+        last_paid = latest_before(past.where(is_paid("subscription", "payment")), cut).select(
+            "user_id", "subscription", "payment", "expiration_date")
+        latest = latest.unionByName(newest.where(is_free("subscription", "payment")).select("user_id", "changed_at", "mobility").join(
+            last_paid, "user_id").withColumn("state", F.lit("CHURNED")))
     first_paid = past.where(is_paid("subscription", "payment")).groupBy("user_id").agg(F.min("changed_at").alias("_fp"))
     churn_rows = past.where(is_free("subscription", "payment") & is_paid("prev_subscription", "prev_payment")).select(
         "user_id", F.col("changed_at").alias("churned_at"))
@@ -108,7 +119,7 @@ def snapshot_features(members: DataFrame, nb: DataFrame, activities: DataFrame,
          .join(orders, "user_id", "left").join(kids, "user_id", "left"))
     sd = lit_date(s)
     return j.select(
-        "user_id", sd.alias("snapshot_day"), "subscription", "payment",
+        "user_id", sd.alias("snapshot_day"), "state", "subscription", "payment",
         membership_type("subscription", "payment", F.col("is_secondary") == 1).alias("membership_type"),
         F.col("mobility").alias("last_mobility"),
         F.coalesce(F.col("_lr.reason"), F.lit("NONE")).alias("last_churn_reason"),
@@ -129,7 +140,7 @@ def snapshot_features(members: DataFrame, nb: DataFrame, activities: DataFrame,
         F.coalesce("renewal_failures_90d", F.lit(0)).alias("renewal_failures_90d"),
         F.coalesce("downgrade_requests_90d", F.lit(0)).alias("downgrade_requests_90d"),
         F.coalesce((F.col("is_secondary") == 1).cast("int"), F.lit(0)).alias("is_secondary_num"),
-        F.coalesce(F.col(LABEL), F.lit(False)).alias(LABEL),
+        F.when(F.col("state") == "ACTIVE", F.coalesce(F.col(LABEL), F.lit(False))).alias(LABEL),
     )
 
 

@@ -21,6 +21,7 @@ from tidemark.functions.time import (
     HOME_ZONE, as_date, as_timestamp, day_end, lit_date, lit_ts, local_date, local_day_range, local_ts, monday,
     valid_zone_names,
 )
+from tidemark.operators.temporal import first_event_from
 from tidemark.plans import defaults as D
 from tidemark.plans.subscription import paid_users_at
 from tidemark.sources.tables import load
@@ -122,7 +123,10 @@ def working_hours_minutes(logs: DataFrame, members: DataFrame, user_ids, start_d
                           end_day=D.RANGE_END, first_hour: int = 8, last_hour: int = 17) -> DataFrame:
     """Minutes and workouts of listed users inside working hours of their own zone."""
     listed = id_frame(logs.sparkSession, user_ids, "user_id")
-    l = unique_logs(logs.join(listed, "user_id", "left_semi").where(F.col("duration") > 0))
+    # Local days lie within the UTC days around them, and these bounds reach the scan.
+    day = dt.timedelta(days=1)
+    near = F.to_date("start").between(lit_date(as_date(start_day) - day), lit_date(as_date(end_day) + day))
+    l = unique_logs(logs.where((F.col("duration") > 0) & near).join(listed, "user_id", "left_semi"))
     l = l.join(member_zone(members), "user_id", "left").withColumn(
         "_local", local_ts("start", F.coalesce(F.col("zone"), F.lit(HOME_ZONE))))
     l = l.where(F.to_date("_local").between(lit_date(start_day), lit_date(end_day))
@@ -160,7 +164,8 @@ def run_top_series(spark: SparkSession, root: str) -> DataFrame:
 def weekly_trending_workouts(logs: DataFrame, workouts: DataFrame, first_week=dt.date(2021, 5, 3),
                              last_week=dt.date(2021, 6, 28), n: int = 2) -> DataFrame:
     """The ``n`` most-started workouts per week and equipment type."""
-    l = unique_logs(logs.where(F.col("workout_id").isNotNull())).withColumn("week_start", monday(F.to_date("start")))
+    in_span = F.to_date("start").between(lit_date(first_week), lit_date(as_date(last_week) + dt.timedelta(days=6)))
+    l = unique_logs(logs.where(F.col("workout_id").isNotNull() & in_span)).withColumn("week_start", monday(F.to_date("start")))
     l = l.where(F.col("week_start").between(lit_date(first_week), lit_date(last_week)))
     w = workouts.select("workout_id", "equipment_type", "title")
     c = l.join(w, "workout_id").groupBy("week_start", "equipment_type", "workout_id", "title").agg(
@@ -235,12 +240,12 @@ def run_inactive_since_signup(spark: SparkSession, root: str) -> DataFrame:
 def first_week_activity(members: DataFrame, logs: DataFrame) -> DataFrame:
     """Per sign-up week: sign-ups, members active in their first 7 days, and their workouts."""
     m = members.select("user_id", "created", monday(F.to_date("created")).alias("signup_week"))
-    l = unique_logs(logs).select("user_id", "log_id", F.col("start").alias("_s"))
-    # Logs are the streamed side of an inner join (a skewed member's partition can be split),
-    # counted per member, and only then attached to every sign-up.
-    j = l.join(m.select(F.col("user_id").alias("_u"), "created"),
-               (l["user_id"] == F.col("_u")) & (l["_s"] >= F.col("created"))
-               & (l["_s"] < F.col("created") + F.expr("INTERVAL 7 DAYS")))
+    l = unique_logs(logs).select("user_id", F.col("start").alias("_s"), F.to_date("start").alias("_d"))
+    # Joined on member and day, so that a busy account's logs spread over the tasks by day.
+    joined = F.to_date("created")
+    days = m.select("user_id", "created", F.explode(F.sequence(joined, F.date_add(joined, 7))).alias("_d"))
+    j = l.join(days, ["user_id", "_d"]).where(
+        (F.col("_s") >= F.col("created")) & (F.col("_s") < F.col("created") + F.expr("INTERVAL 7 DAYS")))
     counts = j.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     per_user = m.join(counts, "user_id", "left").select("user_id", "signup_week", F.coalesce("n", F.lit(0)).alias("n"))
     g = per_user.groupBy("signup_week").agg(
@@ -266,12 +271,8 @@ def buyers_without_workouts(purchases: DataFrame, products: DataFrame, consoles:
         "user_id", "order_date", F.explode(F.array_distinct("skus")).alias("sku")).join(eq, "sku")
     pairs = buys.groupBy("user_id", "equipment_type").agg(F.min("order_date").alias("purchase_at"))
     l = logs.join(console_types(consoles).select("software_number", F.col("equipment_type").alias("_t")),
-                  "software_number").select("user_id", "_t", F.col("start").alias("_s"))
-    # Logs stream through an inner join (skewed partitions can be split), the first start
-    # per pair is aggregated, and pairs without any workout are kept by a final left join.
-    p = pairs.select(F.col("user_id").alias("_u"), F.col("equipment_type").alias("_pt"), "purchase_at")
-    hits = l.join(p, (l["user_id"] == p["_u"]) & (l["_t"] == p["_pt"]) & (l["_s"] >= p["purchase_at"]))
-    first = hits.groupBy("user_id", F.col("_t").alias("equipment_type")).agg(F.min("_s").alias("first_workout_at"))
+                  "software_number").select("user_id", F.col("_t").alias("equipment_type"), "start")
+    first = first_event_from(pairs, l, ["user_id", "equipment_type"], "purchase_at", "start", "first_workout_at")
     g = pairs.join(first, ["user_id", "equipment_type"], "left")
     return g.select("user_id", "equipment_type", "purchase_at", "first_workout_at",
                     F.datediff(F.to_date("first_workout_at"), F.to_date("purchase_at")).alias("days_to_first"),
@@ -333,11 +334,12 @@ def internal_leaderboard(members: DataFrame, logs: DataFrame, workouts: DataFram
                          staff_domain: str = D.STAFF_DOMAIN, min_share: float = 0.80) -> DataFrame:
     """Staff ranked by workouts finished to ``min_share`` of target in a Denver week (dense rank)."""
     ws = as_date(week_start)
-    l = logs.where(local_day_range("start", ws, ws + dt.timedelta(days=6))).join(staff_members(members, staff_domain),
-                                                                                "user_id", "left_semi")
+    l = logs.where(local_day_range("start", ws, ws + dt.timedelta(days=6)))
     l = l.join(workouts.select("workout_id", "target_value"), "workout_id").where(
         (F.col("target_value") > 0) & (F.col("duration") / 1000 / F.col("target_value") >= min_share))
-    c = l.groupBy("user_id").agg(F.countDistinct("log_id").alias("counted"))
+    # Counted per member before staff are singled out: a busy account reaches that join as one row.
+    c = l.where(F.col("log_id").isNotNull()).select("log_id", "user_id").dropDuplicates(["log_id"]).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("counted")).join(staff_members(members, staff_domain), "user_id", "left_semi")
     # Dense rank over the distinct counts only (a handful of values), joined back.
     ranks = c.select("counted").distinct().select(
         "counted", F.dense_rank().over(Window.orderBy(F.col("counted").desc())).alias("rank"))

@@ -153,9 +153,10 @@ def run_membership_before_order(spark: SparkSession, root: str) -> DataFrame:
 
 def status_at_order(purchases: DataFrame, products: DataFrame, history: DataFrame, window_s: int = 120) -> DataFrame:
     """Trial / Paid / Unknown status of each order from the account change nearest to it."""
-    rec = order_records(purchases, products).where(F.col("order_complete") & F.col("user_id").isNotNull())
+    rec = purchases.where(F.col("order_complete") & F.col("user_id").isNotNull())
     trial_lines = _membership_lines(purchases, products).where(F.col("trial_membership") == 1).select(
         "order_id").distinct().withColumn("_has_trial", F.lit(True))
+    # Repeated order rows need no step of their own: one row per order is picked at the end.
     o = rec.select("order_id", "user_id", "order_date").join(trial_lines, "order_id", "left")
     ch = distinct_changes(history).select("user_id", F.col("changed_at").alias("_at"),
                                           F.col("subscription").alias("_s"), F.col("payment").alias("_p"))
@@ -249,14 +250,14 @@ def run_valid_billing_flag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def promo_redemption_tracker(purchases: DataFrame, history: DataFrame, fiscal_year_start_month: int = 1,
-                             default_promo_days: int = 30) -> DataFrame:
+                             default_promo_days: int = 30, as_of=D.AS_OF) -> DataFrame:
     """Promo redeemers by fiscal month of redemption and their state after the promo expires.
 
     A redemption is a completed order with a promo code (upper-cased, trimmed).
     The promo expires at the expiration written by the account change in effect
     at the order, or ``default_promo_days`` after the order when none is written.
     The status after expiry is the state one day after it: PAID, FREE or UNKNOWN
-    (no state).  Fiscal months start on the first of a calendar month; the fiscal
+    (no state), or NOT EXPIRED when that moment lies after the day ``as_of``.  Fiscal months start on the first of a calendar month; the fiscal
     year starts in ``fiscal_year_start_month``.
     Output per (fiscal_year, fiscal_month, promo_code, status_after): redeemers
     (distinct users) and redemptions (orders).
@@ -272,7 +273,8 @@ def promo_redemption_tracker(purchases: DataFrame, history: DataFrame, fiscal_ye
     at = at.select("order_id", "user_id", "order_date", "promo_code", expires.alias("promo_expires_at"))
     after = state_at(at.withColumn("_check", F.col("promo_expires_at") + F.expr("INTERVAL 1 DAYS")), "_check", iv,
                      inclusive=True)
-    status = (F.when(F.col("state_changed_at").isNull(), F.lit("UNKNOWN"))
+    status = (F.when(F.col("_check") >= day_end(lit_date(as_of)), F.lit("NOT EXPIRED"))
+              .when(F.col("state_changed_at").isNull(), F.lit("UNKNOWN"))
               .when(is_paid("state_subscription", "state_payment"), F.lit("PAID")).otherwise(F.lit("FREE")))
     day = local_date("order_date")
     shift = 12 - (fiscal_year_start_month - 1)

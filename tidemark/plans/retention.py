@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.states import is_free, is_paid
 from tidemark.functions.time import as_date, day_end, lit_date
 from tidemark.operators.changes import distinct_changes, intervals, state_at, with_neighbours
+from tidemark.operators.temporal import first_event_from
 from tidemark.plans import defaults as D
 from tidemark.sources.tables import load
 
@@ -230,8 +231,7 @@ def effective_cohort_date(history: DataFrame, purchases: DataFrame, products: Da
     fp = first_paid(ch)
     after = ch.join(buyer, "user_id").where(F.col("changed_at") > F.col("purchase_at")).groupBy("user_id").agg(
         F.min(F.struct("changed_at", "subscription", "payment")).alias("n"))
-    act = logs.join(buyer, "user_id").where(F.col("start") >= F.col("purchase_at")).groupBy("user_id").agg(
-        F.min("start").alias("first_activity_at"))
+    act = first_event_from(buyer, logs, ["user_id"], "purchase_at", "start", "first_activity_at")
     j = buyer.join(fp, "user_id", "left").join(after, "user_id", "left").join(act, "user_id", "left")
     near = F.abs(F.datediff(F.to_date("first_paid_at"), F.to_date("purchase_at"))) <= near_days
     next_paid = is_paid("n.subscription", "n.payment")

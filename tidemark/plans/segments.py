@@ -124,6 +124,10 @@ def low_score_responses(responses: DataFrame) -> DataFrame:
     return r.select("response_id", "user_id", "survey_type", "rating", tag.alias("tag"), "remarks")
 
 
+def run_low_score_responses(spark: SparkSession, root: str) -> DataFrame:
+    return low_score_responses(load(spark, root, "survey_responses"))
+
+
 def survey_target_list(members: DataFrame, history: DataFrame, logs: DataFrame, activities: DataFrame,
                        as_of=D.AS_OF, expiring_days: int = 30, churned_days: int = 90, quiet_days: int = 30,
                        staff_domain: str = D.STAFF_DOMAIN) -> DataFrame:
@@ -283,14 +287,12 @@ def run_marketing_segments(spark: SparkSession, root: str) -> DataFrame:
 def segment_equipment_counts(segments: DataFrame, logs: DataFrame, consoles: DataFrame) -> DataFrame:
     """Members per campaign segment, plan and the equipment type they used last (``none`` without a console workout).
 
-    ``segments`` is the output of :func:`marketing_segments`.  Logs are narrowed to
-    the segment's members and reduced to one latest console per member before the
-    join.  Output: segment, subscription_type, payment_type, equipment_type, members.
+    ``segments`` is the output of :func:`marketing_segments`.  Logs are reduced to one
+    latest console per member before the join.  Output: segment, subscription_type, payment_type, equipment_type, members.
     """
     from tidemark.plans.engagement import most_recent_equipment
 
-    who = segments.select("user_id").distinct()
-    last = most_recent_equipment(logs.join(who, "user_id", "left_semi"), consoles).select("user_id", "equipment_type")
+    last = most_recent_equipment(logs, consoles).select("user_id", "equipment_type")
     j = segments.join(last, "user_id", "left")
     return j.groupBy("segment", "subscription_type", "payment_type",
                      F.coalesce("equipment_type", F.lit("none")).alias("equipment_type")).agg(

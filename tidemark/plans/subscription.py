@@ -100,6 +100,28 @@ def subscriber_snapshot(history: DataFrame, activities: DataFrame, members: Data
     )
 
 
+def workouts_by_member_type(history: DataFrame, activities: DataFrame, members: DataFrame, logs: DataFrame,
+                            as_of=D.AS_OF, new_since=D.RANGE_START) -> DataFrame:
+    """Members and their workouts by user type, membership type and whether they joined since ``new_since``.
+
+    Types are those at the end of ``as_of``, and workouts are distinct logs up to it (Denver days).  Members
+    without a workout count as users with 0; a member without a creation time is ``OLD``.
+    Output: user_type, membership_type, joined (NEW or OLD), users, workouts.
+    """
+    latest = latest_classified(classify_changes(history, activities, members), as_of)
+    done = logs.where(local_date("start") <= lit_date(as_of)).select("log_id", "user_id").dropDuplicates(["log_id"]).groupBy(
+        "user_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = F.when(local_date("created") >= lit_date(new_since), F.lit("NEW")).otherwise(F.lit("OLD"))
+    who = members.groupBy("user_id").agg(F.min("created").alias("created")).select("user_id", joined.alias("joined"))
+    return latest.join(who, "user_id").join(done, "user_id", "left").groupBy("user_type", "membership_type", "joined").agg(
+        F.count(F.lit(1)).alias("users"), F.coalesce(F.sum("n"), F.lit(0)).alias("workouts"))
+
+
+def run_workouts_by_member_type(spark: SparkSession, root: str) -> DataFrame:
+    return workouts_by_member_type(*(load(spark, root, t) for t in (
+        "account_history", "user_activities", "members", "workout_logs")))
+
+
 def run_subscriber_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return subscriber_snapshot(load(spark, root, "account_history"), load(spark, root, "user_activities"),
                                load(spark, root, "members"))

@@ -8,14 +8,9 @@ from pyspark.sql import DataFrame
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a CSV extract with a header; overwrites the target folder.
-
-    ``single_file`` coalesces to one part file; use it only for deliverables of
-    bounded size (contact lists), never for fact tables.
-    """
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a CSV extract, one file with a header per partition; overwrites the target folder."""
+    (df.write.mode("overwrite").option("header", True)
      .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
      .csv(path))
 
