@@ -150,7 +150,8 @@ def train(documents: DataFrame) -> ByteNetwork | None:
     data = F.encode("text", "UTF-8")
     cut = F.transform(F.sequence(F.lit(0), F.lit(STRETCHES_PER_DOCUMENT - 1)), lambda i: F.substring(
         F.col("data"), (1 + i * F.greatest(F.octet_length("data") - STRETCH, F.lit(0)) / STRETCHES_PER_DOCUMENT).cast("int"), F.lit(STRETCH)))
-    rows = (known.join(shares, "lang").where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < F.col("share"))
+    # One row per language, so the texts need no shuffle to find their share.
+    rows = (known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < F.col("share"))
             .select("lang", data.alias("data")).select("lang", cut.alias("cut")).collect())
     network = ByteNetwork(sorted(counts))
     examples = sorted((bytes(piece).ljust(STRETCH, b" "), network.languages.index(r["lang"])) for r in rows for piece in r["cut"])
