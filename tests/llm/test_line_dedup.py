@@ -38,5 +38,17 @@ def test_matches_a_search_over_all_runs(spark, min_words):
     assert show((r.doc_id, r.text) for r in got.collect()) == show((r[0], want.get(r)) for r in rows)
 
 
+def test_second_copy_goes_in_its_whole_length(spark):
+    rows = []
+    for i, words in enumerate([[4] * 3, [30, 3, 3], [2] * 5, [2] * 6, [1] * 11, [40, *[1] * 6], [3, 3, 3], [1] * 23]):
+        run = "\n".join(" ".join([f"r{i}l{k}"] * n) for k, n in enumerate(words))
+        rows += [(i, f"before {i}\n{run}\nafter {i}"), (100 + i, f"{run}\nother {i}")]
+        rows += [(200 + i, "\n".join(run.split("\n")[1:]))] * (i % 2)
+    want = brute(rows, 10)
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert want[rows[1]] == "other 0"
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == sorted((d, want[d, t]) for d, t in rows)
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []

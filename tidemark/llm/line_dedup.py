@@ -5,7 +5,8 @@ Lines that occur once end a run, so only repeated lines take part:
 
 1. Doubling names every run of 1, 2, 4, ... lines: the name of a run is made of the names of its halves.
 2. From the longest power down, each line extends its run as long as an equal run starts earlier.  Runs with one
-   name are an interval of suffixes with that common prefix, and its first member is the copy to keep.
+   name are an interval of suffixes with that common prefix, and its first member is the copy to keep.  That member
+   stays in the interval as a witness, so that later copies can go on extending against it.
 3. Lines covered by a run with enough words go.
 
 Only built-in functions are used.  A document's own lines are ordered by windows within that document.
@@ -52,7 +53,9 @@ def repeated_lines(texts: DataFrame, min_words: int, scratch: Scratch) -> DataFr
     levels = longest.bit_length()
     names = scratch.save(_doubled(repeated, levels), "names")
 
-    found = names.select("doc_id", "doc_key", "seq", F.lit(0).alias("length"), F.lit(0).alias("words"), F.lit(0).cast("long").alias("name"))
+    # A witness row keeps the first copy of a run comparable at the run's length, while its own search goes on at a shorter one.
+    found = names.select("doc_id", "doc_key", "seq", F.lit(0).alias("length"), F.lit(0).alias("words"), F.lit(0).cast("long").alias("name"),
+                         F.lit(False).alias("witness"))
     for level in reversed(range(levels)):
         ahead = names.where(f"name{level} is not null").select(
             "doc_key", (F.col("seq")).alias("at"), F.col(f"name{level}").alias("next"), F.col(f"words{level}").alias("more"))
@@ -60,12 +63,17 @@ def repeated_lines(texts: DataFrame, min_words: int, scratch: Scratch) -> DataFr
                   .withColumn("next", F.xxhash64("name", "next")))
         place = F.struct("doc_id", "doc_key", "seq")
         first = longer.groupBy("next").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-        extended = longer.join(first, "next").where(place > F.col("first")).select("doc_key", "seq", "next", "more")
-        found = found.join(extended, ["doc_key", "seq"], "left").select(
-            "doc_id", "doc_key", "seq", F.when(F.col("next").isNull(), F.col("length")).otherwise(F.col("length") + (1 << level)).alias("length"),
-            (F.col("words") + F.coalesce("more", F.lit(0))).alias("words"), F.coalesce("next", "name").alias("name"))
+        extended = longer.join(first, "next").select("doc_key", "seq", "length", "next", "more", (place == F.col("first")).alias("leads"))
+        if level == 0:
+            extended = extended.where("not leads")
+        same = F.struct("length", "words", "name", "witness")
+        grown = F.struct((F.col("length") + (1 << level)).alias("length"), (F.col("words") + F.col("more")).alias("words"),
+                         F.col("next").alias("name"), F.col("leads").alias("witness"))
+        found = found.join(extended, ["doc_key", "seq", "length"], "left").select("doc_id", "doc_key", "seq", F.inline(
+            F.when(F.col("next").isNull(), F.array(same)).when(F.col("leads"), F.array(same, grown)).otherwise(F.array(grown))))
         found = scratch.save(found, f"found{level}")
         scratch.drop(f"found{level + 1}")
+    found = found.where("not witness")
     reach = F.max(F.when(F.col("words") >= min_words, F.col("seq") + F.col("length"))).over(in_text)
     return (found.withColumn("reach", reach).where("seq < reach").select("doc_key", "seq")
             .join(names.select("doc_key", "seq", "row"), ["doc_key", "seq"]).select("doc_key", "row"))
