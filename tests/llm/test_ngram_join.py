@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from tidemark.llm import ngram_join
 from tidemark.llm.ngram_join import link_sets, ngram_jaccard_components
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -53,6 +54,26 @@ def test_components_match_brute_force(spark, rows, block_sets):
     assert sorted(map(tuple, got.collect())) == brute(rows)
 
 
+def test_no_task_holds_a_whole_family_of_unlinked_pages(spark, monkeypatch):
+    template = " ".join(f"t{i}" for i in range(89))
+    rows = [(i, f"{template} " + " ".join(f"p{i}w{k}" for k in range(15))) for i in range(150)]
+    rows += [(1000 + i, rows[i][1] + " end") for i in range(0, 150, 10)]
+    whole = ngram_join._join_block
+
+    def bounded(percent):
+        join = whole(percent)
+
+        def checked(table):
+            if len(table) > 60:
+                raise ValueError(f"{len(table)} sets in one task")
+            return join(table)
+        return checked
+
+    monkeypatch.setattr(ngram_join, "_join_block", bounded)
+    got = ngram_jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"), block_sets=20, pivots=1)
+    assert sorted(map(tuple, got.collect())) == brute(rows)
+
+
 def test_empty_table_and_null_ids(spark):
     assert ngram_jaccard_components(spark.createDataFrame([], SCHEMA)).collect() == []
     text = "one two three four five six"

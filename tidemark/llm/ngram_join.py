@@ -14,7 +14,10 @@ shingles reaches a threshold.  The join is exact and has these steps:
    connected with it.
 
 A family too large for one task is dealt over blocks which share some pivot sets.
-Sets that do not end up in the family's main component then visit every block.
+That finds its main component.  All other links are then found by shared shingles:
+the smaller of two similar sets has one of them within an even shorter prefix, which
+leaves out what a template gives to all its pages.  Where many sets still share one
+shingle, each task compares two blocks of them.
 """
 
 from __future__ import annotations
@@ -234,6 +237,42 @@ def link_sets(sets: list[np.ndarray], labels: np.ndarray, probes: np.ndarray, pe
     return result
 
 
+def _prefix_keys(percent: int) -> Callable:
+    """Each shingle of a set's prefix; ``lead`` marks those that it must share with a similar set of its size or larger."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, owner, lead = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+            for i, packed in enumerate(batch["shingles"]):
+                own = np.frombuffer(packed.as_buffer(), np.uint64)
+                n = len(own)
+                keys.append(own[:n + percent * -n // 100 + 1])
+                owner.append(np.full(len(keys[-1]), i))
+                lead.append(np.arange(len(keys[-1])) <= n + 2 * percent * -n // (100 + percent))
+            rest = batch.select(["set_id", "label", "outside"]).take(pa.array(np.concatenate(owner)))
+            yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), *rest.columns, pa.array(np.concatenate(lead))],
+                                  ["key", *rest.schema.names, "lead"])
+    return spread
+
+
+def _tiles(keyed: DataFrame, block_sets: int) -> DataFrame:
+    """The sets of each task (``key``, ``row``, ``column``), at most about two blocks, for all that share a shingle.
+
+    A new link has a set outside the main component and a leading one.  The fewer of these make the rows, and all sets the columns.
+    """
+    groups = keyed.groupBy("key").agg(
+        F.count("*").alias("n"), F.count_if("outside").alias("n_outside"), F.count_if("lead").alias("n_lead"),
+        F.min("label").alias("low"), F.max("label").alias("high")).where("low < high and n_outside > 0 and n_lead > 0")
+    rows = F.ceil(F.least("n_outside", "n_lead") / block_sets).cast("int")
+    columns = F.ceil(F.col("n") / block_sets).cast("int")
+    place = lambda blocks: F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+    tile = lambda row, column: F.struct(row.alias("row"), column.alias("column"))
+    as_column = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: tile(row, place(columns)))
+    as_row = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: tile(place(rows), column))
+    in_row = F.when(F.col("n_outside") < F.col("n_lead"), F.col("outside")).otherwise(F.col("lead"))
+    return keyed.join(groups, "key").select(
+        "key", "set_id", "label", F.col("lead").alias("probe"), F.inline(F.when(in_row, F.array_union(as_column, as_row)).otherwise(as_column)))
+
+
 def _join_block(percent: int) -> Callable:
     def join(table: pa.Table) -> pa.Table:
         ids, rows = np.unique(table["set_id"].to_numpy(), return_index=True)
@@ -297,9 +336,11 @@ def ngram_jaccard_components(documents: DataFrame, percent: int = 80, block_sets
             "label", F.coalesce("root", "set_id")).drop("root")
         counts = labelled.groupBy("family", "label").agg(F.count("*").alias("n"))
         main = counts.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
-        more = (labelled.join(main, "family").withColumn("probe", F.col("label") != F.col("main")).drop("main")
-                .withColumn("block", F.explode(F.when(F.col("probe"), every_block).otherwise(own_block)))
-                .groupBy("family", "block").applyInArrow(_join_block(percent), joined))
+        keyed = scratch.save(
+            labelled.join(main, "family").select("set_id", "shingles", "label", (F.col("label") != F.col("main")).alias("outside"))
+            .mapInArrow(_prefix_keys(percent), "key long, set_id long, label long, outside boolean, lead boolean"), "keys")
+        more = (_tiles(keyed, block_sets).join(large.select("set_id", "shingles"), "set_id")
+                .groupBy("key", "row", "column").applyInArrow(_join_block(percent), joined))
         components = connected_components(links.unionByName(more), scratch, "all-components")
 
     rooted = nodes.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
