@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tidemark.llm import repeated_bytes
 from tidemark.llm.repeated_bytes import remove_repeated_bytes
 
 SCHEMA = "doc_id long, text string, text_key string"
@@ -37,12 +38,35 @@ def rows():
     return [(i, t, "clash") for i, t in enumerate(texts)] + [(None, shared[4], None)]
 
 
-def test_matches_brute_force(spark, rows):
-    got = remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA))
+@pytest.mark.parametrize("group_places", [20_000, 2])
+def test_matches_brute_force(spark, rows, group_places):
+    got = remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA), group_places=group_places)
     assert got.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
     assert sorted(map(tuple, got.collect()), key=str) == brute(rows, 200)
 
 
+def test_places_of_a_common_footer_are_dealt_over_groups(spark, monkeypatch):
+    rng = random.Random(2)
+    noise = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    footer = noise(400)
+    rows = [(i, noise(250) + footer, "") for i in range(300)]
+    whole = repeated_bytes._repeated_windows
+
+    def bounded(length):
+        compare = whole(length)
+
+        def checked(table, elsewhere):
+            places = sum(len(x.as_py()) // 8 for x in table["sizes"])
+            if places > 150:
+                raise ValueError(f"{places} places in one task")
+            return compare(table, elsewhere)
+        return checked
+
+    monkeypatch.setattr(repeated_bytes, "_repeated_windows", bounded)
+    got = remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA), group_places=10)
+    assert sorted(map(tuple, got.collect()), key=str) == brute(rows, 200)
+
+
 def test_texts_longer_than_a_block(spark):
     rng = random.Random(1)
     long = "".join(rng.choices("abcdefgh", k=2_500_000))

@@ -10,7 +10,8 @@ the input, so windows meet through anchors:
 2. Anchors are counted over the corpus.  A window whose anchor occurs once is
    unique.
 3. For the other anchors, the text around them is sent to one place per anchor
-   value, where the windows themselves are compared.
+   value, where the windows themselves are compared.  The places of a frequent anchor
+   are dealt over several groups, which tell each other the hashes of their windows.
 
 Equal texts are compared once.  A text with a copy loses all its windows.
 """
@@ -32,7 +33,7 @@ from tidemark.sources import load
 GRAM = 64
 FLUSH = 1_000_000
 ANCHOR = np.dtype([("gram", "<u8"), ("text", "<i8"), ("start", "<i8"), ("windows", "<i4")])
-PLACE = np.dtype([("gram", "<u8"), ("start", "<i8"), ("windows", "<i4")])
+PLACE = np.dtype([("gram", "<u8"), ("start", "<i8"), ("windows", "<i4"), ("groups", "<i4")])
 
 
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -112,22 +113,27 @@ def _find_anchors(parts: int, length: int) -> Callable:
     return find
 
 
-def _repeated_anchors(table: pa.Table) -> pa.Table:
-    """Places of the anchors that occur at two places or more, packed by text."""
-    found = np.concatenate([np.frombuffer(x.as_buffer(), ANCHOR) for x in table["anchors"]])
-    found = found[np.lexsort((found["start"], found["text"], found["gram"]))]
-    same = found["gram"][1:] == found["gram"][:-1]
-    new = np.concatenate([[True], ~same | (found["text"][1:] != found["text"][:-1]) | (found["start"][1:] != found["start"][:-1])])
-    found = found[new]
-    same = np.concatenate([[False], found["gram"][1:] == found["gram"][:-1], [False]])
-    found = found[same[1:] | same[:-1]]
-    found = found[np.argsort(found["text"], kind="stable")]
-    cuts = np.flatnonzero(np.concatenate([[True], found["text"][1:] != found["text"][:-1]])) if len(found) else np.zeros(0, int)
-    places = np.empty(len(found), PLACE)
-    for name in PLACE.names:
-        places[name] = found[name]
-    return pa.table([pa.array(found["text"][cuts]), pa.array([places[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(found)])], pa.binary())],
-                    ["text_key", "places"])
+def _repeated_anchors(group_places: int) -> Callable:
+    """Places of the anchors that occur at two places or more, packed by text, with the number of groups that share an anchor."""
+    def select(table: pa.Table) -> pa.Table:
+        found = np.concatenate([np.frombuffer(x.as_buffer(), ANCHOR) for x in table["anchors"]])
+        found = found[np.lexsort((found["start"], found["text"], found["gram"]))]
+        same = found["gram"][1:] == found["gram"][:-1]
+        new = np.concatenate([[True], ~same | (found["text"][1:] != found["text"][:-1]) | (found["start"][1:] != found["start"][:-1])])
+        found = found[new]
+        same = np.concatenate([[False], found["gram"][1:] == found["gram"][:-1], [False]])
+        found = found[same[1:] | same[:-1]]
+        _, own, count = np.unique(found["gram"], return_inverse=True, return_counts=True)
+        order = np.argsort(found["text"], kind="stable")
+        found, groups = found[order], -(-count[own] // group_places)[order]
+        cuts = np.flatnonzero(np.concatenate([[True], found["text"][1:] != found["text"][:-1]])) if len(found) else np.zeros(0, int)
+        places = np.empty(len(found), PLACE)
+        for name in ("gram", "start", "windows"):
+            places[name] = found[name]
+        places["groups"] = groups
+        return pa.table([pa.array(found["text"][cuts]), pa.array([places[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(found)])], pa.binary())],
+                        ["text_key", "places"])
+    return select
 
 
 def _surroundings(parts: int, length: int) -> Callable:
@@ -140,43 +146,59 @@ def _surroundings(parts: int, length: int) -> Callable:
                 raw = data.tobytes()
                 for i, base in enumerate(offsets[:-1].tolist(), row):
                     for places in batch["places"][i].as_py():
-                        for gram, start, windows in np.frombuffer(places, PLACE).tolist():
+                        for gram, start, windows, groups in np.frombuffer(places, PLACE).tolist():
                             text = raw[base + start:base + start + windows + length - 1]
-                            held.setdefault(gram % parts, []).append((keys[i], start, text))
-            for part, rows in held.items():
+                            held.setdefault((gram % parts, hash((keys[i], start)) % groups, groups > 1), []).append((keys[i], start, text))
+            for (part, salt, shared), rows in held.items():
                 at = np.array([r[:2] for r in rows], np.int64)
                 yield pa.record_batch(
-                    [pa.array([part], pa.int32()), pa.array([at.tobytes()], pa.binary()),
+                    [pa.array([part], pa.int32()), pa.array([salt], pa.int32()), pa.array([shared]), pa.array([at.tobytes()], pa.binary()),
                      pa.array([np.array([len(r[2]) for r in rows], np.int64).tobytes()], pa.binary()),
-                     pa.array([b"".join(r[2] for r in rows)], pa.binary())], ["part", "places", "sizes", "bytes"])
+                     pa.array([b"".join(r[2] for r in rows)], pa.binary())], ["part", "salt", "shared", "places", "sizes", "bytes"])
     return cut
 
 
+def _all_windows(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of a group, the hashes of all their windows, and the number of windows at each place."""
+    places, hashes, counts = [], [], []
+    for place, sizes, text in zip(table["places"], table["sizes"], table["bytes"]):
+        places.append(np.frombuffer(place.as_buffer(), np.int64).reshape(-1, 2))
+        sizes = np.frombuffer(sizes.as_buffer(), np.int64)
+        counts.append(sizes - length + 1)
+        column = np.frombuffer(text.as_buffer(), np.uint8)
+        ends = np.cumsum(sizes)
+        a = 0
+        while a < len(sizes):
+            base = ends[a] - sizes[a]
+            b = max(a + 1, int(np.searchsorted(ends, base + BLOCK_BYTES, "right")))
+            found = window_hashes(column[base:ends[b - 1]], length)
+            start = np.repeat(ends[a:b] - sizes[a:b] - base, sizes[a:b] - length + 1)
+            run = np.cumsum(counts[-1][a:b]) - counts[-1][a:b]
+            hashes.append(found[start + np.arange(len(start)) - np.repeat(run, counts[-1][a:b])])
+            a = b
+    return np.concatenate(places), np.concatenate(hashes), np.concatenate(counts)
+
+
+def _distinct_windows(length: int) -> Callable:
+    """The hashes that a group holds of windows whose anchor other groups have too."""
+    def collect(table: pa.Table) -> pa.Table:
+        hashes = np.unique(_all_windows(table, length)[1]).view(np.int64)
+        same = pa.array(np.zeros(len(hashes), np.int64))
+        return pa.table([table["part"].take(same), table["salt"].take(same), pa.array(hashes)], ["part", "salt", "hash"])
+    return collect
+
+
 def _repeated_windows(length: int) -> Callable:
-    """Stretches of each text that repeated windows cover."""
-    def compare(table: pa.Table) -> pa.Table:
-        places, hashes, counts = [], [], []
-        for place, sizes, text in zip(table["places"], table["sizes"], table["bytes"]):
-            places.append(np.frombuffer(place.as_buffer(), np.int64).reshape(-1, 2))
-            sizes = np.frombuffer(sizes.as_buffer(), np.int64)
-            counts.append(sizes - length + 1)
-            column = np.frombuffer(text.as_buffer(), np.uint8)
-            ends = np.cumsum(sizes)
-            a = 0
-            while a < len(sizes):
-                base = ends[a] - sizes[a]
-                b = max(a + 1, int(np.searchsorted(ends, base + BLOCK_BYTES, "right")))
-                found = window_hashes(column[base:ends[b - 1]], length)
-                start = np.repeat(ends[a:b] - sizes[a:b] - base, sizes[a:b] - length + 1)
-                run = np.cumsum(counts[-1][a:b]) - counts[-1][a:b]
-                hashes.append(found[start + np.arange(len(start)) - np.repeat(run, counts[-1][a:b])])
-                a = b
-        places, hashes, counts = np.concatenate(places), np.concatenate(hashes), np.concatenate(counts)
+    """Stretches of each text that repeated windows cover; ``elsewhere`` has the hashes that other groups hold too."""
+    def compare(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        places, hashes, counts = _all_windows(table, length)
         order = np.argsort(hashes)
         ranked = hashes[order]
         same = np.concatenate([[False], ranked[1:] == ranked[:-1], [False]])
         repeated = np.empty(len(hashes), bool)
         repeated[order] = same[1:] | same[:-1]
+        if len(elsewhere):
+            repeated |= np.isin(hashes, elsewhere["hash"].to_numpy().view(np.uint64))
         base = np.cumsum(counts) - counts
         before = np.concatenate([[False], repeated[:-1]])
         before[base] = False
@@ -218,13 +240,14 @@ def _remove(length: int) -> Callable:
     return remove
 
 
-def remove_repeated_bytes(documents: DataFrame, length: int = 200, with_text: bool = False,
+def remove_repeated_bytes(documents: DataFrame, length: int = 200, with_text: bool = False, group_places: int = 20_000,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
 
     ``with_text`` adds ``kept``, the remaining bytes; a cut may fall inside a
     character, so they are binary.  Strings are judged on the input, so all copies of a repeated string go.
-    ``length`` is at least 128.  A null text is an empty one, texts shorter than
+    ``length`` is at least 128.  About ``group_places`` places of one anchor are compared in a task; it does not change
+    the result.  A null text is an empty one, texts shorter than
     ``length`` stay whole, repeated rows count as copies of each other, and an empty
     table gives an empty result.  Other columns are not read.
     """
@@ -238,14 +261,19 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, with_text: bo
 
     places = scratch.save(
         texts.select("text_key", "text").mapInArrow(_find_anchors(parts, length), "part int, anchors binary")
-        .groupBy("part").applyInArrow(_repeated_anchors, "text_key long, places binary"), "places")
+        .groupBy("part").applyInArrow(_repeated_anchors(group_places), "text_key long, places binary"), "places")
     distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     by_text = places.groupBy("text_key").agg(F.collect_list("places").alias("places"))
-    spans = scratch.save(
+    around = scratch.save(
         distinct.join(by_text, "text_key").select("text_key", "text", "places")
-        .mapInArrow(_surroundings(parts, length), "part int, places binary, sizes binary, bytes binary")
-        .groupBy("part").applyInArrow(_repeated_windows(length), "text_key long, start long, end long"), "spans")
-    scratch.drop("places")
+        .mapInArrow(_surroundings(parts, length), "part int, salt int, shared boolean, places binary, sizes binary, bytes binary"), "around")
+    windows = scratch.save(around.where("shared").groupBy("part", "salt").applyInArrow(
+        _distinct_windows(length), "part int, salt int, hash long"), "windows")
+    elsewhere = windows.join(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "hash").select("part", "salt", "hash")
+    spans = scratch.save(
+        around.groupBy("part", "salt").cogroup(elsewhere.groupBy("part", "salt"))
+        .applyInArrow(_repeated_windows(length), "text_key long, start long, end long"), "spans")
+    scratch.drop("places", "around", "windows")
     spans = spans.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cleaned = distinct.join(spans, "text_key", "left").mapInArrow(
         _remove(length), "text_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
