@@ -9,8 +9,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from tidemark.llm.secret_scan import ChainField, chains, find_secrets
+from tidemark.llm.secret_scan import CHAINS_PER_DOCUMENT, ChainField, _examples, chains, find_secrets
 
 SCHEMA = "doc_id long, text string, spans string"
 
@@ -70,3 +71,9 @@ def test_decoding_finds_the_best_labelling():
 
 def test_chains():
     assert [[text[a:b] for a, b in c] for text in ["ab12.c3:9 x 7"] for c in chains(text)] == [["ab12", "c3", "9"], ["7"]]
+
+
+def test_examples_come_from_the_whole_text():
+    text = " ".join([f"room {i}" for i in range(300)] + [f"password=made{i}up" for i in range(300)])
+    labels = next(_examples(iter([pa.record_batch([pa.array([text])], ["text"])])))["labels"].to_pylist()
+    assert len(labels) == CHAINS_PER_DOCUMENT and {any(x) for x in labels} == {True, False}

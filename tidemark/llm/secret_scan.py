@@ -8,7 +8,9 @@ so they end a chain and need no decoding.  The weights are learned from the span
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import groupby
@@ -90,11 +92,12 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for value in batch["text"]:
             text = value.as_py()
             spans, about = pattern_spans(text), _about(text)
-            for _, chain in zip(range(CHAINS_PER_DOCUMENT), chains(text)):
+            short = (chain for chain in chains(text) if len(chain) <= LONGEST_TRAINING_CHAIN)
+            by_hash = lambda chain: zlib.crc32(text[max(0, chain[0][0] - 20):chain[-1][1]].encode())
+            for chain in heapq.nsmallest(CHAINS_PER_DOCUMENT, short, key=by_hash):
                 inside = [next((s for s in spans if s[0] < end and start < s[2]), None) for start, end in chain]
-                if len(chain) <= LONGEST_TRAINING_CHAIN:
-                    rows.append([features(text, start, end, about) for start, end in chain])
-                    labels.append([0 if s is None else 1 + (i > 0 and inside[i - 1] == s) for i, s in enumerate(inside)])
+                rows.append([features(text, start, end, about) for start, end in chain])
+                labels.append([0 if s is None else 1 + (i > 0 and inside[i - 1] == s) for i, s in enumerate(inside)])
         yield pa.record_batch([pa.array(rows, pa.list_(pa.list_(pa.string()))), pa.array(labels, pa.list_(pa.int32()))], ["tokens", "labels"])
 
 
@@ -173,7 +176,11 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 
 
 def train(texts: DataFrame) -> ChainField | None:
-    """A field learned from about ``TRAINING_DOCUMENTS`` of ``texts``; None if the patterns find nothing there."""
+    """A field learned from about ``TRAINING_DOCUMENTS`` of ``texts``; None if the patterns find nothing there.
+
+    Each document gives at most ``CHAINS_PER_DOCUMENT`` chains, chosen by hash over its whole text.  Chains of more than
+    ``LONGEST_TRAINING_CHAIN`` tokens are no examples.  Both bound the training only; the search reads whole texts.
+    """
     share = min(1.0, TRAINING_DOCUMENTS / max(1, texts.count()))
     sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)).where(F.col("text").rlike("[0-9]"))
     rows = sorted((r.tokens, r.labels) for r in sample.select("text").mapInArrow(
