@@ -32,7 +32,11 @@ COPY = 1 << FILTERS.index("E")
 UPPER = bytes(range(65, 91))
 SYMBOLS = b"#$%&*|"
 TEXTS_PER_GROUP = 2000
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, not in memory, and without space reserved in advance for each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 CHANGES = "part string, failed int, good boolean, toxic boolean, n long"
 
 
@@ -149,19 +153,24 @@ def audit_filters(spark: SparkSession, path: str, labels: DataFrame, batches: in
     table gives an empty report.  The stream's progress and state lie in the shared folder.
     """
     table = spark.read.parquet(path)
-    files = max(1, math.ceil(len(table.inputFiles()) / batches))
+    files = table.inputFiles()
     groups = max(1, math.ceil(table.count() / TEXTS_PER_GROUP))
     scratch = Scratch(spark)
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
     try:
-        stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(path)
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
+        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, math.ceil(len(files) / batches)))
+        folder, name = os.path.split(path)
+        if len(files) == 1 and os.path.basename(files[0]) == name:  # the table is a single file, and a stream reads folders
+            reader, path = reader.option("pathGlobFilter", name), folder
+        stream = reader.parquet(path)
         query = (failure_changes(stream, labels, groups).writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
                  .option("checkpointLocation", scratch.path("progress")).start(scratch.path("changes")))
         query.awaitTermination()
     finally:
-        spark.conf.set(provider, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     changes = spark.read.schema(CHANGES).parquet(scratch.path("changes"))
     return interaction_report(changes.groupBy("part", "failed", "good", "toxic").agg(F.sum("n").alias("n")).where("n != 0"))
 
