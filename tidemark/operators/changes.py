@@ -71,6 +71,19 @@ def latest_before(changes: DataFrame, cutoff: Column, inclusive: bool = False, e
     )
 
 
+def period_end_states(changes: DataFrame, period: str) -> DataFrame:
+    """The state that each user's changes leave at the end of a period, beside the state at the end of the one before.
+
+    ``changes`` carries an ordered column ``period`` (a month, say).  A user has a row only for periods with a change,
+    since the state stays as it is in all others; so counts per period are running sums of these rows, and no row
+    per user and period is needed.  Output: user_id, period, subscription, payment, prev_subscription, prev_payment.
+    """
+    last = changes.groupBy("user_id", period).agg(F.max(state_key()).alias("s")).select(
+        "user_id", period, F.col("s.subscription").alias("subscription"), F.col("s.payment").alias("payment"))
+    w = Window.partitionBy("user_id").orderBy(period)
+    return last.withColumns({f"prev_{c}": F.lag(c).over(w) for c in ("subscription", "payment")})
+
+
 def intervals(changes: DataFrame) -> DataFrame:
     """Validity interval of each change: ``[changed_at, next_changed_at)``, open at the end.
 

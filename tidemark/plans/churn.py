@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.states import TRIAL_EVENTS, is_free, is_paid
-from tidemark.functions.time import as_date, day_end, lit_date, local_date
+from tidemark.functions.time import as_date, day_end, lit_date, local_date, local_day_range
 from tidemark.operators.changes import distinct_changes, latest_before, with_neighbours
 from tidemark.operators.temporal import tolerance_join, with_event_before
 from tidemark.plans import defaults as D
+from tidemark.plans.engagement import resolved_country
 from tidemark.sources.sinks import read_csv_extract, write_csv
 from tidemark.sources.tables import load
 
@@ -175,13 +176,85 @@ def run_churned_sales_list(spark: SparkSession, root: str) -> DataFrame:
         "account_history", "members", "workout_logs", "purchases", "products")))
 
 
+def churned_sales_leads(history: DataFrame, members: DataFrame, logs: DataFrame, purchases: DataFrame, products: DataFrame,
+                        first_day=D.RANGE_START, last_day=D.RANGE_END, lag_days: int = 14, membership: tuple[str, str] = ("coach-plus", "yearly"),
+                        country: str = "US", workouts_since=dt.date(2020, 3, 1)) -> DataFrame:
+    """The call list of every run day: members who left ``membership`` exactly ``lag_days`` earlier and stayed away.
+
+    Nothing after a run day alters its list, so a past day can be run again.  Days are Denver days.  Workouts are
+    counted per day before they meet the list, so a busy account costs one row a day.
+    Output: run_day, user_id, churned_day, email, first_name, last_name, tz, workouts, equipment_day, equipment_sku.
+    """
+    run_day = F.date_add(local_date("changed_at"), lag_days)
+    stayed = F.col("next_changed_at").isNull() | (local_date("next_changed_at") > run_day)
+    left = with_neighbours(distinct_changes(history)).where(
+        is_free("subscription", "payment") & (F.col("prev_subscription") == membership[0]) & (F.col("prev_payment") == membership[1])
+        & is_paid("prev_subscription", "prev_payment") & run_day.between(lit_date(first_day), lit_date(last_day)) & stayed)
+    email = F.lower(F.trim("email"))
+    who = members.where((F.col("is_secondary") != 1) & (resolved_country() == country) & (email != "")).select(
+        "user_id", email.alias("email"), "first_name", "last_name", "tz")
+    leads = left.select("user_id", run_day.alias("run_day"), local_date("changed_at").alias("churned_day")).join(who, "user_id")
+    keys = leads.select("user_id", "run_day")
+
+    done = logs.where(local_day_range("start", workouts_since, last_day)).join(keys, "user_id", "left_semi").dropDuplicates(["log_id"]).groupBy(
+        "user_id", local_date("start").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    workouts = keys.join(done, "user_id").where("day <= run_day").groupBy("user_id", "run_day").agg(F.sum("n").alias("workouts"))
+    equipment = products.where(F.col("category") == "equipment").select(F.col("sku_id").alias("sku"))
+    bought = purchases.where("order_complete").select("user_id", "order_id", "order_date", F.explode("skus").alias("sku")).join(
+        equipment, "sku", "left_semi").groupBy("user_id", "order_id", "order_date").agg(F.min("sku").alias("sku"))
+    latest = keys.join(bought, "user_id").where(local_date("order_date") <= F.col("run_day")).groupBy("user_id", "run_day").agg(
+        F.max(F.struct("order_date", "order_id", "sku")).alias("o"))
+    return leads.join(workouts, ["user_id", "run_day"], "left").join(latest, ["user_id", "run_day"], "left").select(
+        "run_day", "user_id", "churned_day", "email", "first_name", "last_name", "tz", F.coalesce("workouts", F.lit(0)).alias("workouts"),
+        local_date("o.order_date").alias("equipment_day"), F.col("o.sku").alias("equipment_sku"))
+
+
+def run_churned_sales_leads(spark: SparkSession, root: str) -> DataFrame:
+    return churned_sales_leads(*(load(spark, root, t) for t in ("account_history", "members", "workout_logs", "purchases", "products")))
+
+
+CANCEL_EVENT_TYPES = ("downgradeRequested", "cancelRequested")
+
+
+def churn_and_cancellation_totals(history: DataFrame, activities: DataFrame, members: DataFrame, as_of=D.AS_OF,
+                                  near_s: float = 300.0) -> DataFrame:
+    """Members who lapsed in the last 360 days by recency and market: cancelled on request, or churned otherwise.
+
+    One aggregation gives the markets and their total (``ALL``), so the parts always add up.  A member cancelled if
+    a request lies within ``near_s`` seconds of the churn, before or after; several requests count once.  Changes
+    after ``as_of`` (Denver) are ignored.  Output: recency, market, cancelled, churned, total.
+    """
+    past = history.where(local_day_range("changed_at", last=as_of))
+    days = F.datediff(lit_date(as_of), local_date("churned_at"))
+    lapsed = churns(past, members).where(F.col("still_churned") & (days <= 360)).select("user_id", "churned_at")
+    request = F.col("type").isin(*CANCEL_EVENT_TYPES) | ((F.col("type") == "autoDowngrade") & F.lower("readable").contains("request"))
+    requests = activities.where(request).select("user_id", F.col("created").alias("requested_at"))
+    each = tolerance_join(lapsed, requests, "user_id", "churned_at", "requested_at", near_s, near_s, how="left").groupBy(
+        "user_id", "churned_at").agg(F.max(F.col("requested_at").isNotNull()).alias("cancelled"))
+    home = members.select("user_id", (~resolved_country().isin("US", "USA")).alias("abroad"))
+    rows = each.join(home, "user_id", "left").select(
+        recency_bucket(days).alias("recency"), F.when(F.col("abroad"), "FOREIGN").otherwise("DOMESTIC").alias("market"), "cancelled")
+    return rows.groupingSets([["recency", "market"], ["recency"]], "recency", "market").agg(
+        F.count(F.when(F.col("cancelled"), 1)).alias("cancelled"), F.count(F.when(~F.col("cancelled"), 1)).alias("churned"),
+        F.count(F.lit(1)).alias("total")).withColumn("market", F.coalesce("market", F.lit("ALL")))
+
+
+def run_churn_and_cancellation_totals(spark: SparkSession, root: str) -> DataFrame:
+    return churn_and_cancellation_totals(*(load(spark, root, t) for t in ("account_history", "user_activities", "members")))
+
+
+def failure_details(readable: str = "readable") -> tuple[Column, Column]:
+    """Attempt number and cause in the text of a failed renewal; null where the text states none."""
+    text = F.col(readable)
+    has = text.rlike(r"Renewal attempt \d+") & text.contains(": ")
+    attempt = F.when(has, F.regexp_extract(text, r"Renewal attempt (\d+)", 1).cast("int"))
+    return attempt, F.when(has, F.trim(text.substr(F.instr(text, ": ") + 2, F.length(text))))
+
+
 def renewal_failure_attempts(activities: DataFrame) -> DataFrame:
     """Failed renewals with the attempt number and cause read from the event text."""
     rf = activities.where(F.col("type") == "renewalFailed")
-    text = F.col("readable")
-    has = text.rlike(r"Renewal attempt \d+") & text.contains(": ")
-    attempt = F.when(has, F.regexp_extract(text, r"Renewal attempt (\d+)", 1).cast("int"))
-    cause = F.when(has, F.trim(text.substr(F.instr(text, ": ") + 2, F.length(text))))
+    attempt, cause = failure_details()
     per_user = rf.groupBy("user_id").agg(F.count(F.lit(1)).alias("failures_total"),
                                          F.max("created").alias("last_failed_at"))
     return rf.select("activity_id", "user_id", "created", attempt.alias("attempt"), cause.alias("cause")).join(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.states import billing_channel, clean_country, is_paid
@@ -23,6 +23,11 @@ from tidemark.sources.tables import load
 MEMBERSHIP_FIELDS = ("account_type", "account_payment_type", "trial_membership", "auto_renewal")
 
 
+def order_usd() -> Column:
+    """US dollars of an order: as converted by the shop, else its total if that is in dollars."""
+    return F.coalesce(F.col("usd_total"), F.when(F.upper(F.trim("currency_code")) == "USD", F.col("item_total")))
+
+
 def order_records(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """One normalised row per order: Denver order day, sorted sku list, membership sku facts, USD.
 
@@ -37,13 +42,12 @@ def order_records(purchases: DataFrame, products: DataFrame) -> DataFrame:
     g = ex.groupBy(*cols).agg(F.min(memb).alias("m"))
     skus = F.array_sort(F.array_distinct("skus"))
     currency = F.upper(F.trim("currency_code"))
-    usd = F.coalesce(F.col("usd_total"), F.when(currency == "USD", F.col("item_total")))
     return g.select(
         "order_id", "user_id", local_date("order_date").alias("order_day"), skus.alias("skus"),
         F.array_join(skus, ",").alias("sku_list"), F.col("m.sku").alias("membership_sku"),
         F.col("m.account_type").alias("account_type"), F.col("m.account_payment_type").alias("account_payment_type"),
         F.when(F.col("m.sku").isNotNull(), F.col("m.trial_membership") == 1).alias("is_trial"),
-        currency.alias("currency"), usd.alias("usd"),
+        currency.alias("currency"), order_usd().alias("usd"),
         # carried for downstream jobs, dropped by the order_records job
         "order_date", "order_complete", "promo_code", F.col("m.auto_renewal").alias("auto_renewal"),
     )
