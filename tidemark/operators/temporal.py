@@ -93,3 +93,17 @@ def first_event_from(points: DataFrame, events: DataFrame, keys: list[str], poin
     later = daily.join(pts, keys).where(F.col("_day") > F.col("_d")).select(*keys, "_e")
     same_day = ev.join(pts, [*keys, "_d"]).where(F.col("_e") >= F.col("_t")).select(*keys, "_e")
     return later.unionByName(same_day).groupBy(*keys).agg(F.min("_e").alias(name))
+
+
+def last_event_until(points: DataFrame, events: DataFrame, point_id: str, key: str, point_time: str, event_time: str, value: str) -> DataFrame:
+    """``point_id`` and ``value`` of the last event of the point's ``key`` at or before its time; the greatest value of a tie.
+
+    Points without such an event are left out.  A busy key meets its points with one row per day, the day's last event;
+    only events of a point's own day are compared one by one, joined on key and day.
+    """
+    pts = points.select(F.col(point_id).alias("_id"), F.col(key).alias("_k"), F.col(point_time).alias("_t"), F.to_date(point_time).alias("_d"))
+    ev = events.select(F.col(key).alias("_k"), F.to_date(event_time).alias("_d"), F.struct(F.col(event_time).alias("at"), F.col(value).alias("value")).alias("_e"))
+    daily = ev.groupBy("_k", F.col("_d").alias("_day")).agg(F.max("_e").alias("_e"))
+    earlier = pts.join(daily, "_k").where(F.col("_day") < F.col("_d")).select("_id", "_e")
+    same_day = pts.join(ev, ["_k", "_d"]).where(F.col("_e.at") <= F.col("_t")).select("_id", "_e")
+    return earlier.unionByName(same_day).groupBy(F.col("_id").alias(point_id)).agg(F.max("_e").alias("_e")).select(point_id, F.col("_e.value").alias(value))

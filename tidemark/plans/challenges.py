@@ -17,7 +17,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import as_date, lit_date, local_date, local_day_range, monday
+from tidemark.functions.time import (
+    HOME_ZONE, as_date, lit_date, local_date, local_day_range, monday, month_start, valid_zone_names,
+)
 from tidemark.plans.engagement import console_types, id_frame, labelled_logs, unique_logs
 from tidemark.sources.tables import load
 
@@ -387,6 +389,31 @@ def run_signup_funnel(spark: SparkSession, root: str) -> DataFrame:
                          program_ids=_series_programs(programs))
 
 
+def challenge_season_report(logs: DataFrame, programs: DataFrame, members: DataFrame) -> DataFrame:
+    """Every programme as a challenge of every calendar month: participants, finishers and those who had finished before.
+
+    A log counts for each programme that holds its workout, in the month of its start in the member's own zone.  A
+    finisher has as many counted logs as the programme has workouts, less two.  Logs are counted per member, workout and
+    month before they meet the programmes, so a busy account is small by then.
+    Output: month, program_id, required, participants, finishers, repeat_finishers, workouts.
+    """
+    listed = programs.select("program_id", F.array_distinct("workout_ids").alias("ids")).select(
+        "program_id", F.greatest(F.size("ids") - 2, F.lit(1)).alias("required"), F.explode("ids").alias("workout_id"))
+    zones = members.join(F.broadcast(valid_zone_names(members.sparkSession)), F.col("tz") == F.col("zone")).select("user_id", "zone")
+    own = unique_logs(logs.where(F.col("workout_id").isNotNull())).select("user_id", "workout_id", "start")
+    month = month_start(local_date("start", F.coalesce("zone", F.lit(HOME_ZONE))))
+    counts = own.join(zones, "user_id", "left").groupBy("user_id", "workout_id", month.alias("month")).agg(F.count(F.lit(1)).alias("n")).join(
+        listed, "workout_id").groupBy("month", "program_id", "required", "user_id").agg(F.sum("n").alias("n")).withColumn("finished", F.col("n") >= F.col("required"))
+    first = counts.where("finished").groupBy("user_id").agg(F.min("month").alias("first_finished"))
+    return counts.join(first, "user_id", "left").groupBy("month", "program_id", "required").agg(
+        F.count(F.lit(1)).alias("participants"), F.count(F.when(F.col("finished"), 1)).alias("finishers"),
+        F.count(F.when(F.col("finished") & (F.col("first_finished") < F.col("month")), 1)).alias("repeat_finishers"), F.sum("n").alias("workouts"))
+
+
+def run_challenge_season_report(spark: SparkSession, root: str) -> DataFrame:
+    return challenge_season_report(*(load(spark, root, t) for t in ("workout_logs", "programs", "members")))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB) for the jobs above with their default parameters.
 # ---------------------------------------------------------------------------

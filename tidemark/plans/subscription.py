@@ -157,8 +157,8 @@ def run_mobility_labels(spark: SparkSession, root: str) -> DataFrame:
                            load(spark, root, "members"))
 
 
-def state_intervals(history: DataFrame, min_duration_s: float = 5.0) -> DataFrame:
-    """Consecutive state intervals per user, dropping changes replaced within ``min_duration_s``.
+def state_intervals(history: DataFrame, min_duration_s: float = 5.0, by: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Consecutive state intervals per user (or other keys), dropping changes replaced within ``min_duration_s``.
 
     At one instant only the greatest (subscription, payment) survives.  A change
     whose successor comes less than ``min_duration_s`` later is a blip; removing
@@ -168,19 +168,19 @@ def state_intervals(history: DataFrame, min_duration_s: float = 5.0) -> DataFram
     successor of a kept change later, so one pass reaches the fixed point.
     """
     inst = (
-        history.groupBy("user_id", "changed_at")
+        history.groupBy(*by, "changed_at")
         .agg(F.max(F.struct("subscription_set_to", "payment_set_to")).alias("s"))
-        .select("user_id", "changed_at", F.col("s.subscription_set_to").alias("subscription"),
+        .select(*by, "changed_at", F.col("s.subscription_set_to").alias("subscription"),
                 F.col("s.payment_set_to").alias("payment"))
     )
-    w = Window.partitionBy("user_id").orderBy("changed_at")
+    w = Window.partitionBy(*by).orderBy("changed_at")
     nxt = F.lead("changed_at").over(w)
     kept = inst.withColumn("_next", nxt).where(
         F.col("_next").isNull()
         | (F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("_next")) >= F.lit(int(min_duration_s * 1e6)))
     )
     return kept.select(
-        "user_id",
+        *by,
         F.row_number().over(w).alias("seq"),
         F.col("changed_at").alias("start_at"),
         F.lead("changed_at").over(w).alias("end_at"),
