@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tidemark.plans import ingest, subscription
 from tidemark.streaming import weekly_counts
 
@@ -132,6 +135,18 @@ def test_stream_absorbs_late_rows_and_equals_batch(spark, tmp_path):
     assert got == {("u", dt.date(2021, 1, 4)): (2, 15.0), ("v", dt.date(2021, 2, 1)): (1, 1.0)}
 
 
+def test_an_error_in_the_merge_stops_the_stream_and_keeps_the_stored_weeks(spark, tmp_path):
+    source, table = str(tmp_path / "logs"), str(tmp_path / "table")
+    t = d(2021, 1, 4, 18)
+    spark.createDataFrame([(1, "u", "w", None, t, 600000, 10.0, None, None, t)], LOGS).write.parquet(source)
+    spark.createDataFrame([("u", 3)], "user_id string, workouts long").write.parquet(table)  # a table that the merge cannot read
+    stream = spark.readStream.schema(LOGS).parquet(source)
+    query = weekly_counts.run_weekly_counts_stream(spark, stream, table, str(tmp_path / "progress"))
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    assert rows(spark.read.parquet(table)) == [("u", 3)]
+
+
 def test_stream_with_late_tolerance_bounds_state_and_drops_older_rows(spark, tmp_path):
     src = tmp_path / "src"
     jan, feb = d(2021, 1, 4, 18), d(2021, 2, 15, 18)

@@ -67,8 +67,10 @@ def test_promo_that_runs_beyond_the_as_of_day_is_not_expired(spark):
     purchases = spark.createDataFrame([(1, "a", d(2021, 1, 5), True, "x"), (2, "a", d(2021, 6, 20), True, "x")],
                                       "order_id long, user_id string, order_date timestamp_ntz, order_complete boolean, promo_code string")
     history = spark.createDataFrame([("a", d(2021, 1, 1), "premium", "yearly", None, d(2021, 1, 1))], HIST)
-    got = {(str(r.fiscal_month), r.status_after) for r in orders.promo_redemption_tracker(purchases, history, as_of="2021-06-30").collect()}
-    assert got == {("2021-01-01", "PAID"), ("2021-06-01", "NOT EXPIRED")}
+    calendar = spark.createDataFrame([(dt.date(2020, 12, 27), 21, 8), (dt.date(2021, 1, 31), 21, 9), (dt.date(2021, 6, 20), 22, 1)],
+                                     "month_start date, fiscal_year int, fiscal_month int")
+    got = {(r.fiscal_year, str(r.fiscal_month), r.status_after) for r in orders.promo_redemption_tracker(purchases, history, calendar, as_of="2021-06-30").collect()}
+    assert got == {(21, "2020-12-27", "PAID"), (21, "2021-01-31", "NOT EXPIRED")}  # midnight UTC is still the 19th in Denver
 
 
 def test_churn_features_describe_churned_members_by_their_last_paid_plan(spark):
@@ -115,7 +117,24 @@ def test_workouts_by_member_type_counts_idle_members_too(spark):
     assert {(r.membership_type, r.joined, r.users, r.workouts) for r in got} == {("INDIVIDUAL YEARLY", "NEW", 1, 0), ("INDIVIDUAL YEARLY", "OLD", 2, 2)}
 
 
-def test_low_scores_are_tagged(spark):
-    rows = [(1, "a", "NPS", 6, ""), (2, "a", "Exit", 7, ""), (3, "a", "NPS", 9, ""), (4, "a", "Other", 1, ""), (5, "a", "NPS", None, "")]
-    got = segments.low_score_responses(spark.createDataFrame(rows, "response_id long, user_id string, survey_type string, rating int, remarks string"))
-    assert {(r.response_id, r.tag) for r in got.collect()} == {(1, "DETRACTOR"), (2, "PASSIVE")}
+def test_low_scores_are_tagged_and_double_submissions_count_once(spark):
+    at = d(2021, 5, 1)
+    rows = [(1, "a", "NPS", 6, "", at), (2, "a", "Exit", 7, "", at), (3, "a", "NPS", 9, "", at), (4, "a", "Other", 1, "", at), (5, "a", "NPS", None, "", at),
+            (6, "a", "NPS", 6, "", at + dt.timedelta(seconds=60)), (7, None, "NPS", 6, "", at), (8, None, "NPS", 6, "", at)]
+    got = segments.low_score_responses(spark.createDataFrame(
+        rows, "response_id long, user_id string, survey_type string, rating int, remarks string, submitted timestamp_ntz"))
+    assert {(r.response_id, r.tag) for r in got.collect()} == {(1, "DETRACTOR"), (2, "PASSIVE"), (7, "DETRACTOR"), (8, "DETRACTOR")}
+
+
+def test_sales_list_of_a_past_day_stays_the_same(spark):
+    members = spark.createDataFrame([("a", 0, "a@mail.test", "F", "L", "UTC")],
+                                    "user_id string, is_secondary int, email string, first_name string, last_name string, tz string")
+    past = [("a", d(2021, 1, 1), "premium", "yearly", None, d(2021, 1, 1)), ("a", d(2021, 6, 16, 18), "free", "none", None, d(2021, 6, 16))]
+    later = [("a", d(2021, 7, 3), "premium", "yearly", None, d(2021, 7, 3))]
+    done, buys = [log(1, "a", "w", d(2021, 1, 2), 5)], [("a", True, d(2021, 1, 1), ["bike"])]
+    products = spark.createDataFrame([("bike", "equipment")], "sku_id string, category string")
+    lists = [churn.churned_sales_list(
+        spark.createDataFrame(history, HIST), members, spark.createDataFrame(logs, LOGS),
+        spark.createDataFrame(orders_, "user_id string, order_complete boolean, order_date timestamp_ntz, skus array<string>"), products, "2021-06-30", 14, 1).collect()
+        for history, logs, orders_ in ((past, done, buys), (past + later, done + [log(2, "a", "w", d(2021, 7, 2), 5)], buys + [("a", True, d(2021, 7, 2), ["bike"])]))]
+    assert lists[0] == lists[1] and len(lists[0]) == 1

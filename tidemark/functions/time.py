@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import zoneinfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HOME_ZONE = "America/Denver"
@@ -128,6 +128,16 @@ def day_range(spark: SparkSession, first, last, name: str = "day") -> DataFrame:
     )
 
 
+def fiscal_days(calendar: DataFrame, as_of) -> DataFrame:
+    """``day, month_start, fiscal_year, fiscal_month`` for every day of the fiscal months up to ``as_of``.
+
+    Months may have any length: each lasts until the next one begins, the last until ``as_of``.
+    """
+    end = F.coalesce(F.date_sub(F.lead("month_start").over(Window.orderBy("month_start")), 1), lit_date(as_of))
+    months = calendar.where(F.col("month_start") <= lit_date(as_of)).select("month_start", "fiscal_year", "fiscal_month", end.alias("end"))
+    return months.select(F.explode(F.sequence("month_start", "end")).alias("day"), "month_start", "fiscal_year", "fiscal_month")
+
+
 def month_range(spark: SparkSession, first, last, name: str = "month") -> DataFrame:
     """One row per month start from the month of ``first`` to the month of ``last``."""
     return spark.range(1).select(

@@ -155,8 +155,11 @@ def churned_sales_list(history: DataFrame, members: DataFrame, logs: DataFrame,
 
     Lists the contacts of :func:`current_churned_contacts` whose churn lies ``lag_days`` before ``as_of`` or up to
     ``span_days`` - 1 days earlier; a span of 1 is one exact day.  Adds the time zone, the distinct workouts so
-    far, and the latest completed equipment order (nulls if there is none).
+    far, and the latest completed equipment order (nulls if there is none).  Rows dated after ``as_of`` (Denver)
+    are ignored, so a rerun for a past day gives the same list.
     """
+    history, logs, purchases = (df.where(local_day_range(at, last=as_of)) for df, at in (
+        (history, "changed_at"), (logs, "start"), (purchases, "order_date")))
     last = as_date(as_of) - dt.timedelta(days=lag_days)
     who = current_churned_contacts(history, members, last - dt.timedelta(days=span_days - 1), last, staff_domain)
     workouts = logs.select("log_id", "user_id").dropDuplicates(["log_id"]).groupBy("user_id").agg(

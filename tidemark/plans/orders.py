@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.states import billing_channel, clean_country, is_paid
-from tidemark.functions.time import as_date, day_end, lit_date, lit_ts, local_date
+from tidemark.functions.time import as_date, day_end, fiscal_days, lit_date, lit_ts, local_date, local_day_range
 from tidemark.operators.changes import distinct_changes, intervals, latest_before, state_at
 from tidemark.operators.temporal import tolerance_join
 from tidemark.plans import defaults as D
@@ -253,7 +253,7 @@ def run_valid_billing_flag(spark: SparkSession, root: str) -> DataFrame:
     return valid_billing_flag(load(spark, root, "members"))
 
 
-def promo_redemption_tracker(purchases: DataFrame, history: DataFrame, fiscal_year_start_month: int = 1,
+def promo_redemption_tracker(purchases: DataFrame, history: DataFrame, calendar: DataFrame,
                              default_promo_days: int = 30, as_of=D.AS_OF) -> DataFrame:
     """Promo redeemers by fiscal month of redemption and their state after the promo expires.
 
@@ -261,8 +261,9 @@ def promo_redemption_tracker(purchases: DataFrame, history: DataFrame, fiscal_ye
     The promo expires at the expiration written by the account change in effect
     at the order, or ``default_promo_days`` after the order when none is written.
     The status after expiry is the state one day after it: PAID, FREE or UNKNOWN
-    (no state), or NOT EXPIRED when that moment lies after the day ``as_of``.  Fiscal months start on the first of a calendar month; the fiscal
-    year starts in ``fiscal_year_start_month``.
+    (no state), or NOT EXPIRED when that moment lies after the day ``as_of``.  The fiscal month is the one of ``calendar``
+    that holds the order's Denver day; ``fiscal_month`` is its first day.  Later orders are left out, and orders from
+    before the calendar have no month.
     Output per (fiscal_year, fiscal_month, promo_code, status_after): redeemers
     (distinct users) and redemptions (orders).
     """
@@ -280,16 +281,14 @@ def promo_redemption_tracker(purchases: DataFrame, history: DataFrame, fiscal_ye
     status = (F.when(F.col("_check") >= day_end(lit_date(as_of)), F.lit("NOT EXPIRED"))
               .when(F.col("state_changed_at").isNull(), F.lit("UNKNOWN"))
               .when(is_paid("state_subscription", "state_payment"), F.lit("PAID")).otherwise(F.lit("FREE")))
-    day = local_date("order_date")
-    shift = 12 - (fiscal_year_start_month - 1)
-    fiscal_year = F.year(F.add_months(day, shift % 12)) if fiscal_year_start_month != 1 else F.year(day)
-    return after.groupBy(fiscal_year.alias("fiscal_year"), F.trunc(day, "month").alias("fiscal_month"), "promo_code",
-                         status.alias("status_after")).agg(
+    months = fiscal_days(calendar, as_of).select("day", "fiscal_year", F.col("month_start").alias("fiscal_month"))
+    return after.where(local_day_range("order_date", last=as_of)).withColumn("day", local_date("order_date")).join(months, "day", "left").groupBy(
+        "fiscal_year", "fiscal_month", "promo_code", status.alias("status_after")).agg(
         F.countDistinct("user_id").alias("redeemers"), F.countDistinct("order_id").alias("redemptions"))
 
 
 def run_promo_redemption_tracker(spark: SparkSession, root: str) -> DataFrame:
-    return promo_redemption_tracker(load(spark, root, "purchases"), load(spark, root, "account_history"))
+    return promo_redemption_tracker(*(load(spark, root, t) for t in ("purchases", "account_history", "fiscal_calendar")))
 
 
 # ---------------------------------------------------------------------------

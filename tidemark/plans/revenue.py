@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.states import is_paid
-from tidemark.functions.time import day_end, lit_date, local_date, local_day_range, month_boundaries, month_start
+from tidemark.functions.time import day_end, fiscal_days, lit_date, local_date, local_day_range, month_boundaries, month_start
 from tidemark.operators.changes import distinct_changes, period_end_states
 from tidemark.plans import defaults as D
 from tidemark.plans.orders import first_paid_date, new_vs_renewal_orders, order_usd
@@ -37,9 +37,8 @@ def fiscal_month_report(calendar: DataFrame, history: DataFrame, activities: Dat
     Months may have any length; each lasts until the next one begins, the last until ``as_of``.  Every fact finds its
     month by its Denver day in a table of days, and who pays at the months' ends follows from one pass over the changes.
     """
-    following = F.coalesce(F.date_sub(F.lead("month_start").over(Window.orderBy("month_start")), 1), lit_date(as_of))
-    months = calendar.where(F.col("month_start") <= lit_date(as_of)).select("month_start", "fiscal_year", "fiscal_month", following.alias("month_end"))
-    days = months.select("month_start", F.explode(F.sequence("month_start", "month_end")).alias("day"))
+    months = calendar.where(F.col("month_start") <= lit_date(as_of)).select("month_start", "fiscal_year", "fiscal_month")
+    days = fiscal_days(calendar, as_of).select("day", "month_start")
 
     # Changes from before the first month count towards its opening, under a month of their own.
     earlier = lit_date("1900-01-01")

@@ -14,6 +14,7 @@ from tidemark.functions.time import as_date, day_end, lit_date
 from tidemark.operators.changes import distinct_changes, latest_before, with_neighbours
 from tidemark.plans import defaults as D
 from tidemark.plans.engagement import resolved_country, unique_logs
+from tidemark.plans.surveys import without_double_submissions
 from tidemark.sources.tables import load
 
 AGE_BUCKETS = (("<25", None, 24), ("25-34", 25, 34), ("35-44", 35, 44), ("45-54", 45, 54), ("55-64", 55, 64),
@@ -92,15 +93,7 @@ def run_stratified_user_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def survey_rating_stats(responses: DataFrame, duplicate_window_s: int = 60) -> DataFrame:
     """Mean rating per survey type with NPS shares; double submissions counted once."""
-    r = responses.where(F.col("rating").isNotNull()).select("user_id", "survey_type", "rating", "remarks", "submitted",
-                                                             "response_id")
-    # Only a member's own repeated answer is a double submission.  Anonymous answers skip the
-    # window, so they never gather in one partition under a null key.
-    known = r.where(F.col("user_id").isNotNull())
-    w = Window.partitionBy("user_id", "survey_type", "rating", "remarks").orderBy("submitted", "response_id")
-    prev = F.lag("submitted").over(w)
-    dup = prev.isNotNull() & (F.timestamp_diff("SECOND", prev, F.col("submitted")) <= duplicate_window_s)
-    r = known.withColumn("_dup", dup).where(~F.col("_dup")).drop("_dup").unionByName(r.where(F.col("user_id").isNull()))
+    r = without_double_submissions(responses.where(F.col("rating").isNotNull()), duplicate_window_s)
     nps_type = F.col("survey_type").isin("NPS", "Exit")
     g = r.groupBy("survey_type").agg(
         F.count(F.lit(1)).alias("responses"), F.avg("rating").alias("mean_rating"),
@@ -118,8 +111,8 @@ def run_survey_rating_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def low_score_responses(responses: DataFrame) -> DataFrame:
-    """The low-score subset of NPS/Exit responses tagged DETRACTOR (0-6) or PASSIVE (7-8)."""
-    r = responses.where(F.col("survey_type").isin("NPS", "Exit") & (F.col("rating") <= 8))
+    """The low-score subset of NPS/Exit responses tagged DETRACTOR (0-6) or PASSIVE (7-8); double submissions once."""
+    r = without_double_submissions(responses.where(F.col("survey_type").isin("NPS", "Exit") & (F.col("rating") <= 8)))
     tag = F.when(F.col("rating") <= 6, F.lit("DETRACTOR")).otherwise(F.lit("PASSIVE"))
     return r.select("response_id", "user_id", "survey_type", "rating", tag.alias("tag"), "remarks")
 
@@ -343,7 +336,7 @@ WITH r AS (
                                  ORDER BY submitted, response_id) AS prev
   FROM survey_responses WHERE rating IS NOT NULL
 ),
-k AS (SELECT * FROM r WHERE NOT (user_id IS NOT NULL AND prev IS NOT NULL AND date_diff('second', prev, submitted) <= 60))
+k AS (SELECT * FROM r WHERE NOT (user_id IS NOT NULL AND prev IS NOT NULL AND submitted - prev <= INTERVAL 60 SECOND))
 SELECT survey_type, count(*) AS responses, avg(rating) AS mean_rating,
   CASE WHEN survey_type IN ('NPS', 'Exit') THEN count(*) FILTER (WHERE rating >= 9) END AS promoters,
   CASE WHEN survey_type IN ('NPS', 'Exit') THEN count(*) FILTER (WHERE rating BETWEEN 7 AND 8) END AS passives,
