@@ -11,7 +11,8 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from tidemark.llm.secret_scan import CHAINS_PER_DOCUMENT, ChainField, _examples, chains, find_secrets
+from tidemark.llm import secret_scan
+from tidemark.llm.secret_scan import CHAINS_PER_DOCUMENT, PLAIN_CHAINS_PER_DOCUMENT, ChainField, Scanner, _examples, chains, context_features, find_secrets, token_features
 
 SCHEMA = "doc_id long, text string, spans string"
 
@@ -40,7 +41,9 @@ def rows():
 
 
 def test_pattern_spans_match_and_the_model_adds(spark):
-    data = rows() + [(9000, "é some words: the password is b7db7aa4a5fcc78305 and the rest of it", "")]
+    data = rows() + [(9000, "é some words: the password is b7db7aa4a5fcc78305 and the rest of it", ""),
+                     (9001, "é some words: the password is QwErTzUiXpAsDfGhKlBv and the rest of it", ""),
+                     (9002, "é some words: the password is somewhere in the rest of it", "")]
     got = find_secrets(spark.createDataFrame(data, SCHEMA)).collect()
     assert len(got) == len(data)
     for r, (doc, text, _) in zip(sorted(got, key=lambda r: str(r.doc_id)), sorted(data, key=lambda r: str(r[0]))):
@@ -49,7 +52,8 @@ def test_pattern_spans_match_and_the_model_adds(spark):
         assert r.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s.startswith(k) for s in base) for k in ("assign", "access", "hex"))
     added = {r.doc_id: r.spans for r in got if r.n_model}
-    assert added.get(9000) == "model:30:48" and not any(data[i][1] and re.search("in [0-9]{4}|10[.]0|555", data[i][1]) for i in added if i != 9000)
+    assert added.get(9000) == "model:30:48" and added.get(9001) == "model:30:50" and 9002 not in added
+    assert not any(data[i][1] and re.search("in [0-9]{4}|10[.]0|555|nothing", data[i][1]) for i in added if i < 9000)
 
 
 def test_nothing_to_learn_from(spark):
@@ -70,10 +74,39 @@ def test_decoding_finds_the_best_labelling():
 
 
 def test_chains():
-    assert [[text[a:b] for a, b in c] for text in ["ab12.c3:9 x 7"] for c in chains(text)] == [["ab12", "c3", "9"], ["7"]]
+    text = "ab12.c3:9 x 7"
+    spans = [m.span() for m in re.finditer("[a-z0-9]+", text)]
+    assert [[text[a:b] for a, b in spans[first:end]] for first, end in chains(text, spans)] == [["ab12", "c3", "9"], ["x"], ["7"]]
 
 
 def test_examples_come_from_the_whole_text():
     text = " ".join([f"room {i}" for i in range(300)] + [f"password=made{i}up" for i in range(300)])
     labels = next(_examples(iter([pa.record_batch([pa.array([text])], ["text"])])))["labels"].to_pylist()
-    assert len(labels) == CHAINS_PER_DOCUMENT and {any(x) for x in labels} == {True, False}
+    assert len(labels) >= CHAINS_PER_DOCUMENT + PLAIN_CHAINS_PER_DOCUMENT and {any(x) for x in labels} == {True, False}
+
+
+def test_skipping_hopeless_tokens_changes_nothing():
+    """The scan against decoding every chain, for random weights and texts."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(["the", "password", "is", "x9k.Q2", "word,word", "AbCd", "10:45", "é-é"]) for _ in range(rng.randrange(12))) for _ in range(150)]
+    places = [[m.span() for m in secret_scan._TOKEN.finditer(t)] for t in texts]
+    features = [[token_features(t[slice(*p[i])]) + context_features(t, p, i, secret_scan._about(t)) for i in range(len(p))] for t, p in zip(texts, places)]
+    names = sorted({n for text in features for token in text for n in token})
+    some = 0
+    for seed in range(12):
+        field = ChainField({n: i for i, n in enumerate(names)})
+        draw = np.random.default_rng(seed)
+        field.weights[:-1], field.steps = draw.normal(size=(len(names), 3)) * 0.5, draw.normal(size=(3, 3))
+        field.weights[field.names["bias"], 0] += 2 + seed % 4
+        scanner = Scanner(field)
+        for text, spans, known in zip(texts, places, features):
+            want = []
+            for first, end in chains(text, spans) if spans else ():
+                for (a, b), label in zip(spans[first:end], field.decode(known[first:end])):
+                    if label == 2:
+                        want[-1] = (want[-1][0], 3, b)
+                    elif label == 1:
+                        want.append((a, 3, b))
+            assert scanner.spans(text, []) == want
+            some += bool(want)
+    assert some

@@ -1,8 +1,9 @@
 """Search of texts for secrets: fixed patterns, and a conditional random field for what they miss.
 
-The field is a linear chain over the tokens that hold a digit.  It tags each as the begin of a secret, inside one or
-outside, from its shape, the words next to it and properties of the whole text.  Words without a digit are always outside,
-so they end a chain and need no decoding.  The weights are learned from the spans that the patterns find.
+The field is a linear chain over all tokens of a text.  It tags each as the begin of a secret, inside one or outside, from
+its shape, the words next to it and properties of the whole text.  Blanks end a chain.  The weights are learned from the
+spans that the patterns find.  Most words score so low by themselves that no neighbours could make them a secret; the
+scan remembers these scores and decodes only chains in which a token could be one, with the same result.
 """
 
 from __future__ import annotations
@@ -28,56 +29,63 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "model")
 
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 5_000
 CHAINS_PER_DOCUMENT = 50
 LONGEST_TRAINING_CHAIN = 32
+PLAIN_CHAINS_PER_DOCUMENT = 5
 LEAST_USE = 5
+KEPT_WORDS = 500_000
 
-_FROM_DIGIT = re.compile(r"[0-9][A-Za-z0-9+/_-]*")
-_TOKEN_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
-_WORD = re.compile(r"[A-Za-z]+")
-_RUNS = re.compile(r"[0-9]+|[a-z]+|[A-Z]+")
+_TOKEN = re.compile(r"[\w+/-]+")
+_DIGIT = re.compile(r"[0-9]")
+_RUNS = re.compile(r"[0-9]+|[^\W\d_A-Z]+|[A-Z]+")
+_LETTERS = str.maketrans("0123456789", "QxWjZkYvHq")
 
 
-def pattern_spans(text: str) -> list[tuple[int, int, int]]:
-    """``(start, kind, end)`` of the pattern matches, in order."""
+def pattern_spans(text: str, values: bool = False) -> list[tuple[int, int, int]]:
+    """``(start, kind, end)`` of the pattern matches, in order; of an assignment only the value if ``values``."""
     spans = []
     lower = text.lower()
     if any(word in lower for word in KEYWORDS):
-        spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        spans += [(m.start(2 * values), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(spans)
 
 
-def chains(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Tokens with a digit; those that at most two characters other than blanks separate form a chain."""
-    chain: list[tuple[int, int]] = []
-    for found in _FROM_DIGIT.finditer(text):
-        start = found.start()
-        floor = chain[-1][1] if chain else 0
-        while start > floor and text[start - 1] in _TOKEN_CHARACTERS:
-            start -= 1
-        if chain and (start - chain[-1][1] > 2 or any(c.isspace() for c in text[chain[-1][1]:start])):
-            yield chain
-            chain = []
-        chain.append((start, found.end()))
-    if chain:
-        yield chain
-
-
-def features(text: str, start: int, end: int, about_text: str) -> list[str]:
-    """What the field knows about a token."""
-    token, before = text[start:end], text[max(0, start - 40):start]
-    words = _WORD.findall(before)
+def chains(text: str, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """``(first, end)`` of each chain in the token ``spans``: at most two characters, none of them blank, part its tokens."""
+    first = 0
+    for i in range(1, len(spans) + 1):
+        if i == len(spans) or spans[i][0] - spans[i - 1][1] > 2 or any(map(str.isspace, text[spans[i - 1][1]:spans[i][0]])):
+            yield first, i
+            first = i
+
+
+def token_features(token: str) -> list[str]:
+    """What the field knows about a token by itself."""
     runs = _RUNS.findall(token)
-    kinds = "".join(sorted({"9" if r[0].isdigit() else "a" if r[0].islower() else "A" for r in runs}))
-    following = _WORD.match(text, end + 1, end + 30)
+    kinds = "".join(sorted({"9" if r[0].isdigit() else "A" if r[0] <= "Z" else "a" for r in runs}))
+    letters = sum(map(str.isalpha, token))
+    vowels = sum(map(token.lower().count, "aeiouyäöüéèêáíóú")) * 8 // letters if letters else -1
     return ["bias", f"length {min(len(token) // 4, 10)}", f"shape {kinds}", f"runs {min(len(runs), 8)}", f"long {kinds} {min(len(token) // 8, 4)}",
-            f"after {before[-1:]}", f"before {text[end:end + 1]}", f"word {words[-1].lower() if words else ''}",
-            f"next {following[0].lower() if following and len(following[0]) < 5 else ''}", about_text,
-            *sorted({f"near {word.lower()}" for word in words[-3:]})]
+            f"vowels {min(vowels, 4)} {min(len(token) // 8, 2)}", f"plain {'9' not in kinds}"]
+
+
+def _neighbour(word: str) -> str:
+    """A word next to a token; all words that announce secrets count as one."""
+    lower = word.lower()
+    return "KEYWORD" if lower in KEYWORDS else lower
+
+
+def context_features(text: str, spans: list[tuple[int, int]], i: int, about_text: str) -> list[str]:
+    """What the field knows about the surroundings of token ``i``; its length never varies."""
+    start, end = spans[i]
+    near = ["", "", "", *(_neighbour(text[a:b]) for a, b in spans[max(0, i - 3):i])][-3:]
+    following = _neighbour(text[slice(*spans[i + 1])]) if i + 1 < len(spans) else ""
+    return [f"after {text[max(0, start - 1):start]}", f"before {text[end:end + 1]}", f"word {near[-1]}", f"next {following}", about_text,
+            *(f"near {word}" for word in near)]
 
 
 def _about(text: str) -> str:
@@ -85,20 +93,39 @@ def _about(text: str) -> str:
     return f"text {any(word in lower for word in KEYWORDS)}"
 
 
+def _variants(tokens: list[str], around: list[list[str]], label: list[int], about: str) -> Iterator[tuple[list[str], list[list[str]]]]:
+    """A chain with a secret as the patterns find it, and as they would miss it: shorter, without digits, told in a sentence."""
+    announced = any("near KEYWORD" in c for c, is_secret in zip(around, label) if is_secret)
+    told = [["after  ", "before  ", "word ", "next ", about, "near ", "near KEYWORD", "near "] if is_secret else c for c, is_secret in zip(around, label)]
+    for change in (str, lambda t: t.translate(_LETTERS), lambda t: t[:20].translate(_LETTERS), lambda t: t[:20].translate(_LETTERS).lower()):
+        for places in (around, told) if announced else (around,):
+            yield [change(t) for t in tokens], places
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of the training texts: the features of each token, and 0 outside, 1 at the begin of, 2 inside a secret."""
     for batch in batches:
         rows, labels = [], []
         for value in batch["text"]:
             text = value.as_py()
-            spans, about = pattern_spans(text), _about(text)
-            short = (chain for chain in chains(text) if len(chain) <= LONGEST_TRAINING_CHAIN)
-            by_hash = lambda chain: zlib.crc32(text[max(0, chain[0][0] - 20):chain[-1][1]].encode())
-            for chain in heapq.nsmallest(CHAINS_PER_DOCUMENT, short, key=by_hash):
-                inside = [next((s for s in spans if s[0] < end and start < s[2]), None) for start, end in chain]
-                rows.append([features(text, start, end, about) for start, end in chain])
-                labels.append([0 if s is None else 1 + (i > 0 and inside[i - 1] == s) for i, s in enumerate(inside)])
-        yield pa.record_batch([pa.array(rows, pa.list_(pa.list_(pa.string()))), pa.array(labels, pa.list_(pa.int32()))], ["tokens", "labels"])
+            secrets, about = pattern_spans(text, values=True), _about(text)
+            spans = [m.span() for m in _TOKEN.finditer(text)]
+            with_digit, plain = [], []
+            for first, end in chains(text, spans):
+                if end - first <= LONGEST_TRAINING_CHAIN:
+                    (with_digit if _DIGIT.search(text, spans[first][0], spans[end - 1][1]) else plain).append((first, end))
+            by_hash = lambda chain: zlib.crc32(text[max(0, spans[chain[0]][0] - 20):spans[chain[1] - 1][1]].encode())
+            for kept, group in ((CHAINS_PER_DOCUMENT, with_digit), (PLAIN_CHAINS_PER_DOCUMENT, plain)):
+                for first, end in heapq.nsmallest(kept, group, key=by_hash):
+                    inside = [next((s for s in secrets if s[0] < b and a < s[2]), None) for a, b in spans[first:end]]
+                    label = [0 if s is None else 1 + (i > 0 and inside[i - 1] == s) for i, s in enumerate(inside)]
+                    tokens = [text[a:b] for a, b in spans[first:end]]
+                    around = [context_features(text, spans, i, about) for i in range(first, end)]
+                    for words, places in _variants(tokens, around, label, about) if any(label) else ((tokens, around),):
+                        rows.append([token_features(t) + c for t, c in zip(words, places)])
+                        labels.append(label)
+        yield pa.record_batch([pa.array(rows, pa.list_(pa.list_(pa.string()))), pa.array(labels, pa.list_(pa.int32()))],
+                              ["tokens", "labels"])
 
 
 class ChainField:
@@ -178,11 +205,12 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 def train(texts: DataFrame) -> ChainField | None:
     """A field learned from about ``TRAINING_DOCUMENTS`` of ``texts``; None if the patterns find nothing there.
 
-    Each document gives at most ``CHAINS_PER_DOCUMENT`` chains, chosen by hash over its whole text.  Chains of more than
-    ``LONGEST_TRAINING_CHAIN`` tokens are no examples.  Both bound the training only; the search reads whole texts.
+    Each document gives at most ``CHAINS_PER_DOCUMENT`` chains with a digit and ``PLAIN_CHAINS_PER_DOCUMENT`` without,
+    chosen by hash over its whole text.  Chains of more than ``LONGEST_TRAINING_CHAIN`` tokens are no examples.  These
+    numbers bound the training only; the search reads whole texts and tags every token.
     """
     share = min(1.0, TRAINING_DOCUMENTS / max(1, texts.count()))
-    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)).where(F.col("text").rlike("[0-9]"))
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = sorted((r.tokens, r.labels) for r in sample.select("text").mapInArrow(
         _examples, "tokens array<array<string>>, labels array<int>").toLocalIterator())
     if not any(any(labels) for _, labels in rows):
@@ -194,31 +222,75 @@ def train(texts: DataFrame) -> ChainField | None:
     return field
 
 
-def model_spans(text: str, field: ChainField, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Secrets that the field finds outside the ``known`` spans."""
-    spans, about = [], None
-    for chain in chains(text):
-        if max(end - start for start, end in chain) < 6:
-            continue
-        about = about or _about(text)
-        labels = field.decode([features(text, start, end, about) for start, end in chain])
-        for (start, end), label in zip(chain, labels):
-            if label == 2:
-                spans[-1] = (spans[-1][0], 3, end)
-            elif label == 1:
-                spans.append((start, 3, end))
-    return [s for s in spans if not any(k[0] < s[2] and s[0] < k[2] for k in known)]
+class Scanner:
+    """Finds the tokens that a field tags as secrets, decoding only where the tag is open.
+
+    ``own[token]`` is what a token itself adds to a secret at best.  A chain whose tokens all stay below 0 even with the
+    best surroundings and transitions is outside as a whole.  A few telling words speak for a secret so much that
+    their neighbours are always decoded; the best surroundings leave them out.
+    """
+
+    def __init__(self, field: ChainField) -> None:
+        self.field, scanner = field, self
+        gain = (field.weights[:, 1:] - field.weights[:, :1]).max(1)
+        self.gains = {name: gain[i] for name, i in field.names.items()}
+        best = {kind: max([0.0, *(g for n, g in self.gains.items() if n.startswith(kind))]) for kind in ("after ", "before ", "text ")}
+        steps = 2 * max(0.0, float((field.steps - field.steps[0, 0]).max()))
+        words = {n: g for n, g in self.gains.items() if n.startswith(("word ", "near ", "next "))}
+        telling = {n[5:] for n, g in words.items() if g > 0.1} - {""}
+
+        self.telling = telling | set(KEYWORDS)
+        top = {kind: max([0.0, *(g for n, g in words.items() if n.startswith(kind) and n[5:] and n[5:] not in telling)]) for kind in ("word ", "near ", "next ")}
+        self.least = -(sum(best.values()) + steps + top["word "] + top["next "] + 3 * top["near "])
+
+        class Own(dict):
+            def __missing__(self, token: str) -> float:
+                if len(self) > KEPT_WORDS:
+                    self.clear()
+                self[token] = value = sum(scanner.gains.get(name, 0.0) for name in token_features(token))
+                return value
+
+        self.own = Own()
+
+    def spans(self, text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+        """Secrets outside the ``known`` spans."""
+        words, own, least, found = _TOKEN.findall(text), self.own, self.least, []
+        near = {0, 1, 2, len(words) - 1}  # the first and last tokens lack neighbours, which counts as a surrounding of its own
+        lower = text.lower()
+        if any(word in lower for word in self.telling):
+            near.update(i + k for i, word in enumerate(words) if word.lower() in self.telling for k in (-1, 1, 2, 3))
+        open_tokens = [i for i, word in enumerate(words) if own[word] > least or i in near]
+        if not open_tokens:
+            return []
+        places, about, done = [m.span() for m in _TOKEN.finditer(text)], _about(text), 0
+        joined = lambda i: 0 < i < len(places) and places[i][0] - places[i - 1][1] <= 2 and not any(map(str.isspace, text[places[i - 1][1]:places[i][0]]))
+        for i in open_tokens:
+            if i < done:
+                continue
+            first, done = i, i + 1
+            while joined(first):
+                first -= 1
+            while joined(done):
+                done += 1
+            labels = self.field.decode([token_features(words[k]) + context_features(text, places, k, about) for k in range(first, done)])
+            for (start, end), label in zip(places[first:done], labels):
+                if label == 2:
+                    found[-1] = (found[-1][0], 3, end)
+                elif label == 1:
+                    found.append((start, 3, end))
+        return [s for s in found if not any(k[0] < s[2] and s[0] < k[2] for k in known)]
 
 
 def _scan(field) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = Scanner(field.value) if field.value else None
         listed = lambda spans: ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
         for batch in batches:
             out = []
             for value in batch["text"]:
                 text = value.as_py()
                 base = pattern_spans(text)
-                more = model_spans(text, field.value, base) if field.value else []
+                more = scanner.spans(text, base) if scanner else []
                 counts = [sum(kind == k for _, kind, _ in base) for k in range(3)]
                 out.append((*counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(sorted(base + more)), len(more)))
             columns = list(zip(*out)) or [()] * 6
