@@ -9,7 +9,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from tests.histories import ACTIVITIES, DAY, HISTORY, MEMBERS, STATES, T, by_user, denver, is_paid, state
+from tests.histories import ACTIVITIES, CATALOGUE, DAY, HISTORY, MEMBERS, ORDERS, PRODUCTS, STATES, T, by_user, denver, is_paid, state
 from tidemark.functions.text import POLARITY
 from tidemark.plans import campaigns, challenges, surveys, text_mining, versions
 from tidemark.plans.event_properties import event_property_types
@@ -216,3 +216,31 @@ def test_event_properties(spark):
     got = event_property_types(spark.createDataFrame(events, "event_id long, event_type string, props string")).collect()
     assert {tuple(r[:3]): tuple(r[3:]) for r in got} == {
         k: (len({n for n, _ in v}), len(v), *((min(x for _, x in v), max(x for _, x in v)) if k[2] == "number" else (None, None))) for k, v in want.items()}
+
+
+def test_campaign_segments_take_the_first_that_fits(spark):
+    at, later = T(2021, 5, 20), T(2021, 6, 2)
+    users = spark.createDataFrame([(u,) for u in "abcdefgh"], "user_id string")
+    activations = spark.createDataFrame([("a", at, " Gym ", None), ("a", at, "MARKETPLACE", later), ("b", at, "gym", T(2021, 5, 25)), ("c", at, "brand", None), ("d", at, "Brand", None),
+                                         ("h", later, "gym", None)], "user_id string, activated timestamp_ntz, partner string, ended timestamp_ntz")
+    orders = [(1, "d", at, True, "embed30 ", "USD", 1.0, 1.0, []), (2, "e", at, False, "EMBED30", "USD", 1.0, 1.0, []), (3, "f", at + DAY, True, None, "USD", 1.0, 1.0, ["m1"]),
+              (4, "g", at + DAY, True, None, "USD", 1.0, 1.0, ["try"])]
+    trials = [(i, u, t, "trialActivated", None) for i, (u, t) in enumerate((("f", at), ("g", at), ("h", T(2021, 4, 1))))]
+    got = campaigns.campaign_segments(users, activations, spark.createDataFrame(orders, ORDERS), spark.createDataFrame(CATALOGUE, PRODUCTS),
+                                      spark.createDataFrame(trials, ACTIVITIES), "2021-05-31").collect()
+    assert {r["user_id"]: r["segment"] for r in got} == dict(a="marketplace", b="paid", c="brand", d="promo", e="paid", f="paid", g="trial", h="paid")
+
+
+def test_new_members_with_first_workouts_and_memberships(spark):
+    made = T(2021, 3, 4, 12)  # a Thursday
+    members = [(u, 0, None, None, None, None, None, None, None, t, *plan) for u, t, plan in (
+        ("a", made, ("premium", "yearly")), ("b", made, ("free", None)), ("old", T(2020, 2, 29, 12), ("free", "none")))]
+    history = [("a", made, "premium", "monthly", None, made), ("a", made, "premium", "monthly", None, made), ("a", made + DAY, "premium", "yearly", None, made)]
+    logs = [(1, "a", T(2021, 3, 1, 8), "c1", None), (2, "a", T(2021, 3, 8, 3), "c2", None), (3, "a", T(2021, 3, 8, 12), "c1", None)]  # Monday 3:00 UTC is Sunday in Denver
+    got = campaigns.new_member_table(
+        spark.createDataFrame(members, MORE), spark.createDataFrame(logs * 2, LOGS), spark.createDataFrame(history, HISTORY),
+        spark.createDataFrame([(1, "a", made, "trialActivated", None)] * 2, ACTIVITIES), spark.createDataFrame([("c1", "Bike 1"), ("c2", "A mill")], "software_number string, name string")).collect()
+    day, week = dt.date(2021, 3, 4), dt.date(2021, 3, 1)
+    assert {r["user_id"]: tuple(r[1:]) for r in got} == {
+        "a": (day, week, "premium yearly", 2, "premium monthly", made, "premium yearly", made + DAY, ["A mill", "Bike 1"], True, False),
+        "b": (day, week, None, 0, None, None, None, None, [], False, True)}
