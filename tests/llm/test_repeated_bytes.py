@@ -75,6 +75,24 @@ def test_texts_longer_than_a_block(spark):
     assert bytes(got[2].kept) == b"xy" and got[1].n_removed == 500 and got[1].n_spans == 1
 
 
+def test_short_patterns_are_sent_once(spark, monkeypatch):
+    rows = [(1, "a" * 2_000_000, ""), (2, "kept" + "-=" * 50_000, ""), (3, "b" * 200, ""), (4, "c" * 199 + "d", ""), (5, "e" * 201, "")]
+    surroundings = repeated_bytes._surroundings
+
+    def measured(parts, length):
+        cut = surroundings(parts, length)
+
+        def checked(batches):
+            for batch in cut(batches):
+                if len(batch["bytes"][0].as_py()) > 2_200_000:
+                    raise ValueError("more bytes than the texts have")
+                yield batch
+        return checked
+    monkeypatch.setattr(repeated_bytes, "_surroundings", measured)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: (2_000_000, 2_000_000, 1), 2: (100_004, 100_000, 1), 3: (200, 0, 0), 4: (200, 0, 0), 5: (201, 201, 1)}
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], SCHEMA)).collect() == []
     with pytest.raises(ValueError):

@@ -32,7 +32,7 @@ from tidemark.sources import load
 
 GRAM = 64
 FLUSH = 1_000_000
-ANCHOR = np.dtype([("gram", "<u8"), ("text", "<i8"), ("start", "<i8"), ("windows", "<i4")])
+ANCHOR = np.dtype([("gram", "<u8"), ("text", "<i8"), ("start", "<i8"), ("windows", "<i4"), ("again", "?")])
 PLACE = np.dtype([("gram", "<u8"), ("start", "<i8"), ("windows", "<i4"), ("groups", "<i4")])
 
 
@@ -46,13 +46,14 @@ def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return mix((total[length:] - total[:-length]) * up[:len(data) - length + 1])
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: first window, number of windows, hash of the anchor.
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with equal anchors: first window, number of windows, hash of the anchor, several places.
 
-    Windows do not cross the ``offsets`` between texts.
+    The last is true where the anchor occurs at more than one place within the run, as in a ruler or other short
+    pattern.  Such text makes one run, however long it is.  Windows do not cross the ``offsets`` between texts.
     """
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool)
     grams = window_hashes(data, GRAM)
     least = (grams & ~np.uint64(0x7FFFFFFF)) | np.arange(len(grams), dtype=np.uint64)
     width, span = length - GRAM + 1, 1
@@ -69,7 +70,11 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     first = np.flatnonzero(np.concatenate([[True], where[1:] != where[:-1]]))
     count = np.diff(np.append(first, starts))
     real = where[first] >= 0
-    return first[real], count[real], grams[where[first[real]]]
+    first, count, gram = first[real], count[real], grams[where[first[real]]]
+    if not len(first):
+        return first, count, gram, np.zeros(0, bool)
+    runs = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1] + count[:-1]) | (gram[1:] != gram[:-1])]))
+    return first[runs], np.add.reduceat(count, runs), gram[runs], np.diff(np.append(runs, len(first))) > 1
 
 
 def _pieces(column: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -98,10 +103,10 @@ def _find_anchors(parts: int, length: int) -> Callable:
         for batch in batches:
             keys = batch["text_key"].to_numpy()
             for row, at, data, offsets in _pieces(batch["text"], length):
-                first, windows, grams = anchors(data, offsets, length)
+                first, windows, grams, again = anchors(data, offsets, length)
                 found = np.empty(len(first), ANCHOR)
                 own = np.searchsorted(offsets, first, "right") - 1
-                found["gram"], found["text"], found["windows"] = grams, keys[row + own], windows
+                found["gram"], found["text"], found["windows"], found["again"] = grams, keys[row + own], windows, again
                 found["start"] = first - offsets[own] + at
                 held.append(found)
                 count += len(found)
@@ -113,8 +118,11 @@ def _find_anchors(parts: int, length: int) -> Callable:
     return find
 
 
-def _repeated_anchors(group_places: int) -> Callable:
-    """Places of the anchors that occur at two places or more, packed by text, with the number of groups that share an anchor."""
+def _repeated_anchors(group_places: int, length: int) -> Callable:
+    """Places of the anchors that occur at two places or more, packed by text, with the number of groups that share an anchor.
+
+    A run that holds its anchor several times counts as so many places as its windows would need.
+    """
     def select(table: pa.Table) -> pa.Table:
         found = np.concatenate([np.frombuffer(x.as_buffer(), ANCHOR) for x in table["anchors"]])
         found = found[np.lexsort((found["start"], found["text"], found["gram"]))]
@@ -122,8 +130,9 @@ def _repeated_anchors(group_places: int) -> Callable:
         new = np.concatenate([[True], ~same | (found["text"][1:] != found["text"][:-1]) | (found["start"][1:] != found["start"][:-1])])
         found = found[new]
         same = np.concatenate([[False], found["gram"][1:] == found["gram"][:-1], [False]])
-        found = found[same[1:] | same[:-1]]
-        _, own, count = np.unique(found["gram"], return_inverse=True, return_counts=True)
+        found = found[same[1:] | same[:-1] | found["again"]]
+        _, own = np.unique(found["gram"], return_inverse=True)
+        count = np.bincount(own, -(-found["windows"] // (length - GRAM + 1))).astype(np.int64)
         order = np.argsort(found["text"], kind="stable")
         found, groups = found[order], -(-count[own] // group_places)[order]
         cuts = np.flatnonzero(np.concatenate([[True], found["text"][1:] != found["text"][:-1]])) if len(found) else np.zeros(0, int)
@@ -261,7 +270,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, with_text: bo
 
     places = scratch.save(
         texts.select("text_key", "text").mapInArrow(_find_anchors(parts, length), "part int, anchors binary")
-        .groupBy("part").applyInArrow(_repeated_anchors(group_places), "text_key long, places binary"), "places")
+        .groupBy("part").applyInArrow(_repeated_anchors(group_places, length), "text_key long, places binary"), "places")
     distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     by_text = places.groupBy("text_key").agg(F.collect_list("places").alias("places"))
     around = scratch.save(
