@@ -60,7 +60,7 @@ def _by_range(range_bits: int, tokens: np.ndarray, owners: np.ndarray | None = N
     """One row per range of token values: the tokens in it, and their owners if given, as packed arrays."""
     order = np.argsort(tokens, kind="stable")
     tokens = tokens[order]
-    cuts = np.searchsorted(tokens >> np.uint32(32 - range_bits), np.arange((1 << range_bits) + 1))
+    cuts = np.searchsorted(tokens >> tokens.dtype.type(8 * tokens.itemsize - range_bits), np.arange((1 << range_bits) + 1))
     rows = [(r, tokens[a:b].tobytes(), b"" if owners is None else owners[order[a:b]].tobytes())
             for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
     return pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary()),
@@ -115,7 +115,7 @@ def _prefixes(range_bits: int, classes, percent: int) -> Callable:
                 seen.add(own)
                 n = len(hashes)
                 keys = ordered(hashes, classes.value)[:n + percent * -n // 100 + 1]
-                held.append((keys >> np.uint64(26)).astype(np.uint32))
+                held.append(keys << np.uint64(6))  # the hash without its class, which fills the ranges evenly
                 owners.append(np.full(len(keys), own))
                 count += len(keys)
                 if count >= FLUSH:
@@ -128,7 +128,7 @@ def _prefixes(range_bits: int, classes, percent: int) -> Callable:
 
 def _sharing(table: pa.Table) -> pa.Table:
     """Edges from every set to the smallest set that shares one of its prefix shingles."""
-    tokens = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["tokens"]])
+    tokens = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["tokens"]])
     owners = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["owners"]])
     order = np.lexsort((owners, tokens))
     tokens, owners = tokens[order], owners[order]
