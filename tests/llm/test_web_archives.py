@@ -31,7 +31,7 @@ def test_round_trip(spark, tmp_path):
     (folder / "b.arc.gz").write_bytes(gzip.compress(arc(2, [record(1), record(2)])) + gzip.compress(b"\n"))
     (folder / "c.arc").write_bytes(arc(2, [record(3), record(4)]))
     (folder / "d.arc").write_bytes(arc(1, []))
-    convert_archives(spark, str(folder), str(tmp_path / "warc"), records_per_file=2)
+    convert_archives(spark, str(folder), str(tmp_path / "warc"), file_bytes=64)
     got = read_archives(spark, str(tmp_path / "warc"), with_payload=True).collect()
     by_id = {r.source_id: r for r in got}
     assert len(got) == 8 and by_id.pop(None).record_type == "resource"
@@ -43,6 +43,14 @@ def test_round_trip(spark, tmp_path):
         assert r.refers_to == (by_id[first].record_id if first else None) and bytes(r.payload) == (b"" if first else payloads[i])
 
 
+def test_files_are_bounded_by_bytes(spark, tmp_path):
+    (tmp_path / "a.arc").write_bytes(arc(1, [(f"http://a.test/{i}", i % 50, b"%d" % i * 30_000) for i in range(60)]))
+    convert_archives(spark, str(tmp_path / "a.arc"), str(tmp_path / "warc"), file_bytes=1_600_000)
+    sizes = [len(gzip.decompress(f.read_bytes())) for f in (tmp_path / "warc").glob("*.gz")]
+    assert len(sizes) > 1 and max(sizes) <= 1_600_100
+    assert sorted(r.source_id for r in read_archives(spark, str(tmp_path / "warc")).collect()) == sorted(i % 50 for i in range(60))
+
+
 def test_small_payloads_stay_whole(spark, tmp_path):
     (tmp_path / "a.arc").write_bytes(arc(1, [("u", 1, b"ab"), ("u", 2, b"ab"), ("u", 3, b"abc"), ("u", 4, b"abc")]))
     convert_archives(spark, str(tmp_path / "a.arc"), str(tmp_path / "warc"), least_revisit=3)

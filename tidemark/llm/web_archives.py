@@ -27,6 +27,7 @@ ARC_FIELDS = {
 }
 SOURCE_ID = b"x-source-id"
 END = "\r\n\r\n"
+PIECES = 16
 
 
 class ArcRecord(NamedTuple):
@@ -141,26 +142,33 @@ def warc_record(archive: str, r: ArcRecord, original: dict | None) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block
 
 
-def _convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content, revisits in zip(batch["path"].to_pylist(), batch["content"], batch["revisits"].to_pylist()):
-            originals = {r["number"]: r["first"] for r in revisits or ()}
-            held, size = [], 0
-            for r in parse_arc(content.as_py()):
-                held.append(warc_record(path, r, originals.get(r.number)))
-                size += len(held[-1])
-                if size > 8 << 20:
-                    yield pa.record_batch([pa.array(held, pa.binary())], ["record"])
-                    held, size = [], 0
-            yield pa.record_batch([pa.array(held, pa.binary())], ["record"])
-
-
-def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, least_revisit: int = 0, records_per_file: int = 20_000) -> None:
+def _convert(piece_bytes: int) -> Callable:
+    """WARC records, put together in pieces of about ``piece_bytes``."""
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content, revisits in zip(batch["path"].to_pylist(), batch["content"], batch["revisits"].to_pylist()):
+                originals = {r["number"]: r["first"] for r in revisits or ()}
+                held, size = [], 0
+                for r in parse_arc(content.as_py()):
+                    record = warc_record(path, r, originals.get(r.number))
+                    if held and size + len(record) > piece_bytes:
+                        yield pa.record_batch([pa.array([END.encode().join(held)], pa.binary())], ["records"])
+                        held, size = [], 0
+                    held.append(record)
+                    size += len(record)
+                if held:
+                    yield pa.record_batch([pa.array([END.encode().join(held)], pa.binary())], ["records"])
+    return convert
+
+
+def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, least_revisit: int = 0, file_bytes: int = 128 << 20) -> None:
     """Write the ARC files of a folder as gzip-compressed WARC files in the new folder ``warc_path``.
 
     Payloads of ``least_revisit`` bytes or more are written once.  The record written whole is that with the smallest
     ``X-Source-Id`` among its HTTP headers, then the earliest.  Empty payloads count as equal.  A record that is cut short or
-    a file of another format is an error.
+    a file of another format is an error.  A WARC file has at most about ``file_bytes`` before compression, or one
+    larger record in place of each sixteenth of that.  Repeated rows and copies of a page are records of their own, and a folder
+    with empty archives gives descriptions only.
     """
     archives = spark.read.format("binaryFile").load(arc_path).select("path", "content")
     seen = archives.mapInArrow(_describe, _SEEN)
@@ -170,8 +178,8 @@ def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, least_r
     revisits = (seen.where(F.col("size") >= least_revisit).join(first, "digest").where("id <> first.id").groupBy("archive")
                 .agg(F.collect_list(F.struct("number", "first")).alias("revisits")))
     (archives.join(revisits, archives["path"] == revisits["archive"], "left").select("path", "content", "revisits")
-     .mapInArrow(_convert, "record binary").select(F.col("record").cast("string").alias("value"))
-     .write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(warc_path))
+     .mapInArrow(_convert(file_bytes // PIECES), "records binary").select(F.col("records").cast("string").alias("value"))
+     .write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", PIECES).text(warc_path))
 
 
 def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
