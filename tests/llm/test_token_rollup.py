@@ -18,7 +18,7 @@ def test_totals_follow_changes(spark, tmp_path):
     second = batch(("a", "en", "v1", "revise", 12, 10), ("b", None, "v1", "delete", 7, None), ("d", "fr", "v2", "insert", 4, None),
                    ("d", "fr", "v1", "delete", 3, None))
     assert rollup.commit("2", second) and not rollup.commit("1", first) and not rollup.commit("2", second)
-    assert rollup.commit("3", batch())
+    assert rollup.commit("3", batch()) and not rollup.commit("3", batch()) and not rollup.commit("3", first)
     assert sorted(map(tuple, rollup.totals().collect())) == [
         ("a", "en", "v1", 2, 17), ("c", "fr", "v1", 1, 0), ("d", "fr", "v2", 1, 4)]
 

@@ -35,7 +35,7 @@ def signed_changes(changes: DataFrame) -> DataFrame:
 class TokenRollup:
     """A rollup table in the folder ``path``, which may lie in any file system that Spark reaches.
 
-    A batch counts once however often it is committed.  Its rows appear when its write has ended, so a job that
+    A batch counts once however often it is committed, an empty one too: each leaves a row of its own without group and counts.  Its rows appear when its write has ended, so a job that
     died leaves nothing behind that counts.  Two writers that commit one batch at the same time both write it,
     and readers take the rows of one of them.
     """
@@ -55,8 +55,10 @@ class TokenRollup:
         """Add a batch of changes; False if it was there already."""
         if self._rows().where(F.col("batch") == batch).limit(1).count():
             return False
-        (signed_changes(changes).select(*GROUP, "documents", "tokens", F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"))
-         .coalesce(1).write.mode("append").parquet(self.path))
+        none, zero = F.lit(None).cast("string"), F.lit(0).cast("long")
+        mark = self.spark.range(1).select(*(none.alias(name) for name in GROUP), zero.alias("documents"), zero.alias("tokens"))
+        (signed_changes(changes).select(*GROUP, "documents", "tokens").union(mark)
+         .select("*", F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt")).coalesce(1).write.mode("append").parquet(self.path))
         return True
 
     def totals(self) -> DataFrame:
