@@ -21,7 +21,7 @@ def test_held_out_accuracy(spark, data_dir):
 def test_texts_without_letters_and_empty_tables(spark):
     schema = "doc_id long, text string, lang string, score string"
     rows = [(i, "the cat and the dog" if i % 2 else "der Hund und die Katze", "en" if i % 2 else "de", "") for i in range(40)]
-    rows += [(50, None, "en", ""), (51, "", "en", ""), (52, "12 3_!", None, ""), (None, "the dog", None, ""), (53, "the dog and " * 20_000, "en", "")]
+    rows += [(50, None, "en", ""), (51, "", "en", ""), (52, "12 3_! ½ ² ①", None, ""), (None, "the dog", None, ""), (53, "the dog and " * 20_000, "en", "")]
     got = {r.doc_id: (r.lang_pred, r.held_out) for r in identify_languages(spark.createDataFrame(rows, schema)).collect()}
     assert [got[i][0] for i in (50, 51, 52, None, 53)] == ["und", "und", "und", "en", "en"] and not got[None][1]
     assert identify_languages(spark.createDataFrame([], schema)).collect() == []

@@ -25,7 +25,6 @@ ROWS = 4096
 DOCUMENTS_PER_LANGUAGE = 500
 STRETCHES_PER_DOCUMENT = 8
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -168,7 +167,7 @@ def _predict(network) -> Callable:
             for row, data, offsets in text_blocks(batch["text"]):
                 pooled = own.pooled(data, offsets) if own and len(data) else np.zeros((len(offsets) - 1, 1))
                 for i, chances in enumerate(pooled, row):
-                    sure = own is not None and _LETTER.search(batch["text"][i].as_py() or "")
+                    sure = own is not None and any(map(str.isalpha, batch["text"][i].as_py() or ""))
                     languages.append(own.languages[int(chances.argmax())] if sure else UNDETERMINED)
                     scores.append(min(1.0, float(chances.max())) if sure else 0.0)
             yield pa.record_batch([batch["doc_id"], batch["held_out"], pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
