@@ -1,7 +1,12 @@
-"""From raw documents to packed training sequences, in stages that each work on all that the one before kept."""
+"""From raw documents to packed training sequences, in stages that each work on all that the one before kept.
+
+An empty table goes through all stages and gives no sequences.  Columns besides those of the documents stay, whatever their names.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,23 +19,30 @@ from tidemark.scratch import Scratch
 from tidemark.sources import load
 
 
+def aside(docs: DataFrame, added: str, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage`` of ``docs``, which adds a column ``added``; a column of that name which ``docs`` has of its own comes through unharmed."""
+    own = [c for c in docs.columns if c.lower() == added]
+    free = next(name for k in range(len(docs.columns) + 1) if (name := f"own_{added}_{k}") not in map(str.lower, docs.columns))
+    return stage(docs.withColumnsRenamed({c: free for c in own})).select(*(F.col(free).alias(c) if c in own else F.col(f"`{c}`") for c in docs.columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules(docs).where("quality.kept").select(docs.columns)
+    return aside(docs, "quality", lambda own: quality_rules(own).where("quality.kept"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without later copies of repeated line runs; a document of which no word is left goes."""
-    cut = remove_repeated_lines(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike("[^ \\t-\\r]"))
     changed = F.when(F.col("removed_lines") == 0, F.col("n_chars")).otherwise(F.char_length("text"))
-    return cut.withColumn("n_chars", changed.cast("long")).select(docs.columns)
+    return aside(docs, "removed_lines", lambda own: remove_repeated_lines(own).where(
+        (F.col("removed_lines") == 0) | F.col("text").rlike("[^ \\t-\\r]")).withColumn("n_chars", changed.cast("long")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that near-duplicate links connect, the one with the smallest id.  Rows without an id stay."""
     first = ngram_jaccard_components(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id")).distinct()
     kept = docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
-    return kept.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]).select(docs.columns)
+    return aside(kept, "text_key", lambda own: own.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
