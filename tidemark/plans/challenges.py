@@ -230,7 +230,7 @@ def any_program_finishers(logs: DataFrame, workouts: DataFrame, programs: DataFr
     """
     wk = challenge_programs(programs, program_ids).select("workout_id").distinct().join(
         workouts.select("workout_id", "target_value"), "workout_id")
-    done = unique_logs(logs).select("log_id", "user_id", "workout_id", "duration").join(wk, "workout_id").where(
+    done = logs.select("user_id", "workout_id", "duration").join(wk, "workout_id").where(
         (F.col("target_value") > 0) & (F.round(F.col("duration") / 1000 / F.col("target_value"), 2) >= F.lit(min_share)))
     users = done.select("user_id").distinct()
     return users.join(members.select("user_id", F.lower(F.trim("email")).alias("email")), "user_id", "left")

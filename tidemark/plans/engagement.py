@@ -606,12 +606,12 @@ def push_base_table(members: DataFrame, history: DataFrame, logs: DataFrame, con
     ch = ch.where(~is_free("subscription", "payment") | F.col("is_secondary"))
     latest = ch.groupBy("user_id").agg(F.max(F.struct("changed_at", "subscription", "payment")).alias("s")).select(
         "user_id", F.col("s.subscription").alias("subscription"))
-    ul = unique_logs(logs.where(F.col("start") < cut))
-    live = ul.where(F.lower("workout_context") == "live").select("user_id").distinct().withColumn(
+    before = logs.where(F.col("start") < cut)
+    live = before.where(F.lower("workout_context") == "live").select("user_id").distinct().withColumn(
         "completed_live", F.lit(True))
     kids = members.where(F.col("primary_user_id").isNotNull()).select(
         F.col("primary_user_id").alias("user_id")).distinct().withColumn("_kids", F.lit(True))
-    eq = ul.where(F.col("start") >= cut - F.expr(f"INTERVAL {days} DAYS")).join(
+    eq = unique_logs(before.where(F.col("start") >= cut - F.expr(f"INTERVAL {days} DAYS"))).join(
         consoles.where(F.col("equipment_type").isin(*equipment_types)).select("software_number", "equipment_type"),
         "software_number").groupBy("user_id", "equipment_type").agg(F.count(F.lit(1)).alias("workouts_90d"))
     j = m.join(latest, "user_id").join(live, "user_id", "left").join(kids, "user_id", "left").join(eq, "user_id", "left")
