@@ -85,3 +85,10 @@ def test_only_pairs_with_a_probe_are_linked():
     sets = [np.arange(k, 100, dtype=np.uint64) for k in range(4)]
     assert len(set(link_sets(sets, np.arange(4), np.array([False] * 4), 80))) == 4
     assert len(set(link_sets(sets, np.arange(4), np.array([False, False, True, False]), 80))) == 1
+
+
+def test_a_common_shingle_alone_makes_no_candidates():
+    own = [np.append(np.arange(50) + 100 * k, 9999).astype(np.uint64) for k in range(1, 40)]
+    sets = ngram_join.by_rarity([*own, np.delete(own[7], 3)])
+    near = [ngram_join.Holders(sets).near(i, np.arange(40), 80).tolist() for i in range(40)]
+    assert near == [[]] * 39 + [[7]]

@@ -5,13 +5,13 @@ shingles reaches a threshold.  The join is exact and has these steps:
 
 1. Every text becomes a set of 64-bit shingle hashes.  Documents with equal sets
    are one node from here on, so copies are never expanded into pairs.
-2. Shingles get one global order, rare ones first.  Two similar sets must share a
-   shingle within the first ``n - ceil(threshold * n) + 1`` of that order.  Sets that do
-   are put into one family.
-3. The sets of a family are stored in a prefix tree.  A probe walks the tree once
-   and carries its overlap down the shared paths.  It leaves a subtree when the
-   shingles that remain cannot reach the threshold, or when the subtree is already
-   connected with it.
+2. Shingles get one global order by the number of sets that hold them, rare ones first.  Two similar sets must share
+   a shingle within the first ``n - ceil(threshold * n) + 1`` of that order.  Sets that do are put into one family.
+   The numbers are exact: most texts have too many shingles of their own to be similar to any other, and stay out,
+   however large the corpus is.
+3. The sets of a family are stored in a prefix tree.  A probe walks the tree once, towards those sets only that hold
+   enough of its own rarest shingles, and carries its overlap down the shared paths.  It leaves a subtree when the
+   shingles that remain cannot reach the threshold, or when the subtree is already connected with it.
 
 A family too large for one task is dealt over blocks which share some pivot sets.
 That finds its main component.  All other links are then found by shared shingles:
@@ -34,8 +34,9 @@ from tidemark.llm.shingles import mix, shingle_sets
 from tidemark.scratch import Scratch
 from tidemark.sources import load
 
-CELL_BITS = 24
 FLUSH = 1_500_000
+RANGE_SHINGLES = 2_000_000
+PACKED = "part int, tokens binary, owners binary, sizes binary, sharers binary"
 
 
 def set_id(hashes: np.ndarray) -> int | None:
@@ -56,100 +57,95 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "n_shingles", "set_id"])
 
 
-def _by_range(range_bits: int, tokens: np.ndarray, owners: np.ndarray | None = None) -> pa.RecordBatch:
-    """One row per range of token values: the tokens in it, and their owners if given, as packed arrays."""
-    order = np.argsort(tokens, kind="stable")
-    tokens = tokens[order]
-    cuts = np.searchsorted(tokens >> tokens.dtype.type(8 * tokens.itemsize - range_bits), np.arange((1 << range_bits) + 1))
-    rows = [(r, tokens[a:b].tobytes(), b"" if owners is None else owners[order[a:b]].tobytes())
-            for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-    return pa.record_batch([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary()),
-                            pa.array([r[2] for r in rows], pa.binary())], ["part", "tokens", "owners"])
+def _by_range(range_bits: int, values: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row per range of ``values``: what each of ``columns`` has there, as packed arrays."""
+    part = (values.view(np.uint64) >> np.uint64(64 - range_bits)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange((1 << range_bits) + 1))
+    parts = np.flatnonzero(np.diff(cuts))
+    packed = [pa.array([column[order[cuts[r]:cuts[r + 1]]].tobytes() for r in parts], pa.binary()) for column in columns]
+    packed += [pa.array([b""] * len(parts), pa.binary())] * (4 - len(columns))
+    return pa.record_batch([pa.array(parts, pa.int32()), *packed], ["part", "tokens", "owners", "sizes", "sharers"])
 
 
-def _all_tokens(range_bits: int) -> Callable:
-    """Every shingle of every text, cut to 32 bits, packed by range."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in batches:
-            for _, hashes in shingle_sets(batch["text"]):
-                held.append((hashes >> np.uint64(32)).astype(np.uint32))
-                count += len(hashes)
-                if count >= FLUSH:
-                    yield _by_range(range_bits, np.concatenate(held))
-                    held, count = [], 0
-        if count:
-            yield _by_range(range_bits, np.concatenate(held))
-    return pack
-
+def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
 
-def _frequency_classes(range_bits: int) -> Callable:
-    """For one range: the binary logarithm of the largest document frequency in each cell of token values."""
-    def count(table: pa.Table) -> pa.Table:
-        tokens = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["tokens"]]))
-        first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-        frequency = np.diff(np.append(first, len(tokens)))
-        cells = (tokens[first] & np.uint32((1 << (32 - range_bits)) - 1)) >> np.uint32(32 - CELL_BITS)
-        start = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
-        classes = np.zeros(1 << (CELL_BITS - range_bits), np.uint8)
-        classes[cells[start]] = np.minimum(63, np.log2(np.maximum.reduceat(frequency, start)))
-        return pa.table([table["part"].slice(0, 1), pa.array([classes.tobytes()], pa.binary())], ["part", "classes"])
-    return count
 
-
-def ordered(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The set in the global order: by frequency class, then by hash.  The hash keeps 58 bits."""
-    rank = classes[hashes >> np.uint64(64 - CELL_BITS)].astype(np.uint64) << np.uint64(58)
-    return np.sort(rank | (hashes >> np.uint64(6)))
-
-
-def _prefixes(range_bits: int, classes, percent: int) -> Callable:
-    """The first shingles of every distinct set, packed by range with the set's id."""
+def _all_shingles(range_bits: int) -> Callable:
+    """Every shingle of every text with the id and size of its set, packed by range of shingles."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, owners, count, seen = [], [], 0, set()
+
+        def flush() -> pa.RecordBatch:
+            sizes = np.array([len(hashes) for hashes in held], np.int32)
+            return _by_range(range_bits, tokens := np.concatenate(held), tokens, np.repeat(np.array(owners, np.int64), sizes), np.repeat(sizes, sizes))
+
         for batch in batches:
             for _, hashes in shingle_sets(batch["text"]):
                 own = set_id(hashes)
                 if own is None or own in seen:
                     continue
                 seen.add(own)
-                n = len(hashes)
-                keys = ordered(hashes, classes.value)[:n + percent * -n // 100 + 1]
-                held.append(keys << np.uint64(6))  # the hash without its class, which fills the ranges evenly
-                owners.append(np.full(len(keys), own))
-                count += len(keys)
+                held.append(hashes)
+                owners.append(own)
+                count += len(hashes)
                 if count >= FLUSH:
-                    yield _by_range(range_bits, np.concatenate(held), np.concatenate(owners))
+                    yield flush()
                     held, owners, count, seen = [], [], 0, set()
         if count:
-            yield _by_range(range_bits, np.concatenate(held), np.concatenate(owners))
+            yield flush()
     return pack
 
 
-def _sharing(table: pa.Table) -> pa.Table:
-    """Edges from every set to the smallest set that shares one of its prefix shingles."""
-    tokens = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["tokens"]])
-    owners = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["owners"]])
-    order = np.lexsort((owners, tokens))
-    tokens, owners = tokens[order], owners[order]
-    first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-    leader = np.repeat(owners[first], np.diff(np.append(first, len(tokens))))
-    pairs = np.unique(np.stack([owners, leader])[:, owners != leader], axis=1)
-    return pa.table([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-
-def _ordered_sets(classes) -> Callable:
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wanted, keep, data = batch["set_id"].to_pylist(), [], []
-            for i, hashes in shingle_sets(batch["text"]):
-                if set_id(hashes) == wanted[i]:
-                    keep.append(i)
-                    data.append(ordered(hashes, classes.value).tobytes())
-            rest = batch.select(["family", "set_id", "size"]).take(pa.array(keep, pa.int64()))
-            data = pa.array(data, pa.binary())
-            yield pa.record_batch([*rest.columns, data], [*rest.schema.names, "shingles"])
-    return build
+def _shared_shingles(range_bits: int) -> Callable:
+    """For one range of shingles: those that several sets hold, with the number of these sets, packed by range of set ids."""
+    def find(table: pa.Table) -> pa.Table:
+        tokens, owners, sizes = _unpacked(table, "tokens", np.uint64), _unpacked(table, "owners", np.int64), _unpacked(table, "sizes", np.int32)
+        order = np.argsort(tokens)
+        same = tokens[order[1:]] == tokens[order[:-1]]
+        order = order[np.append(same, False) | np.insert(same, 0, False)]
+        order = order[np.lexsort((owners[order], tokens[order]))]
+        tokens, owners, sizes = tokens[order], owners[order], sizes[order]
+        own = np.insert((tokens[1:] != tokens[:-1]) | (owners[1:] != owners[:-1]), 0, True)[:len(tokens)]  # without copies of a set
+        tokens, owners, sizes = tokens[own], owners[own], sizes[own]
+        first = np.flatnonzero(np.insert(tokens[1:] != tokens[:-1], 0, True)[:len(tokens)])
+        sharers = np.diff(np.append(first, len(tokens)))
+        sharers = np.repeat(sharers, sharers).astype(np.int32)
+        many = sharers > 1
+        return pa.Table.from_batches([_by_range(range_bits, owners[many], tokens[many], owners[many], sizes[many], sharers[many])])
+    return find
+
+
+def _prefixes(percent: int) -> Callable:
+    """For one range of sets: the shingles of each set's prefix that other sets hold too.
+
+    ``lead`` marks those that it must share with a similar set of its size or larger.
+    """
+    def choose(table: pa.Table) -> pa.Table:
+        tokens, owners = _unpacked(table, "tokens", np.uint64), _unpacked(table, "owners", np.int64)
+        sizes, sharers = _unpacked(table, "sizes", np.int32), _unpacked(table, "sharers", np.int32)
+        order = np.lexsort((tokens, sharers, owners))
+        tokens, owners, n = tokens[order], owners[order], sizes[order].astype(np.int64)
+        first = np.flatnonzero(np.insert(owners[1:] != owners[:-1], 0, True))
+        shared = np.diff(np.append(first, len(owners)))
+        # Shingles that no other set holds are the rarest and come before these.
+        place = n - np.repeat(shared, shared) + np.arange(len(owners)) - np.repeat(first, shared)
+        keep = place <= n + percent * -n // 100
+        lead = place <= n + 2 * percent * -n // (100 + percent)
+        return pa.table([pa.array(tokens[keep].view(np.int64)), pa.array(owners[keep]), pa.array(lead[keep])], ["key", "set_id", "lead"])
+    return choose
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        wanted, keep, data = batch["set_id"].to_pylist(), [], []
+        for i, hashes in shingle_sets(batch["text"]):
+            if set_id(hashes) == wanted[i]:
+                keep.append(i)
+                data.append(hashes.tobytes())
+        rest = batch.select(["family", "set_id", "size"]).take(pa.array(keep, pa.int64()))
+        yield pa.record_batch([*rest.columns, pa.array(data, pa.binary())], [*rest.schema.names, "shingles"])
 
 
 class PrefixTree:
@@ -169,24 +165,26 @@ class PrefixTree:
         end = int(self.shared[lo:hi - 1].min()) if hi - lo > 1 else int(self.sizes[lo])
         return [lo, hi, start, end, None]
 
-    def children(self, node: list) -> list[list]:
+    def children(self, node: list) -> tuple[list[list], np.ndarray]:
+        """The nodes below ``node``, and the first set of each."""
         lo, hi, _, end, known = node
         if known is None:
             cuts = lo + 1 + np.flatnonzero(self.shared[lo:hi - 1] == end)
-            known = node[4] = [self.node(a, b, end) for a, b in zip([lo, *cuts.tolist()], [*cuts.tolist(), hi])]
+            starts = np.insert(cuts, 0, lo)
+            known = node[4] = [self.node(a, b, end) for a, b in zip(starts.tolist(), [*cuts.tolist(), hi])], starts
         return known
 
-    def partners(self, probe: int, labels: np.ndarray, percent: int) -> Iterator[int]:
-        """Earlier sets as similar to ``probe`` as asked, skipping those that have its label when they are reached."""
+    def partners(self, probe: int, near: np.ndarray, labels: np.ndarray, percent: int) -> Iterator[int]:
+        """Those of the sets ``near`` as similar to ``probe`` as asked, skipping those that have its label when they are reached."""
         own, n = self.sets[probe], len(self.sets[probe])
-        stack = [(self.root, 0, 0)]
+        stack = [(self.root, near, 0, 0)]
         while stack:
-            node, overlap, passed = stack.pop()
-            lo, hi, start, end, _ = node
-            hi = min(hi, probe)
-            if lo >= hi or (labels[lo:hi] == labels[probe]).all():
+            node, near, overlap, passed = stack.pop()
+            near = near[labels[near] != labels[probe]]
+            if not len(near):
                 continue
-            sizes = self.sizes[lo:hi]
+            lo, hi, start, end, _ = node
+            sizes = self.sizes[near]
             least, most = int(sizes.min()), int(sizes.max())
             needed = -(-percent * (n + least) // (100 + percent))
             if min(n, most) < needed:
@@ -198,10 +196,13 @@ class PrefixTree:
                 passed = int(np.searchsorted(own, edge[-1], "right"))
             if overlap + min(n - passed, most - end) < needed:
                 continue
-            if node[1] - node[0] == 1:
+            if hi - lo == 1:
                 yield lo
             else:
-                stack.extend((child, overlap, passed) for child in self.children(node) if child[0] < probe)
+                children, starts = self.children(node)
+                child = np.searchsorted(starts, near, "right") - 1
+                cuts = np.flatnonzero(np.diff(child)) + 1
+                stack.extend((children[c], part, overlap, passed) for c, part in zip(child[np.append(0, cuts)], np.split(near, cuts)))
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -210,50 +211,63 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(differ[0]) if len(differ) else n
 
 
+def by_rarity(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The sets with their shingles numbered from the rarest to the most frequent among them."""
+    _, number, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    return [np.sort(part) for part in np.split(rank[number], np.cumsum([len(s) for s in sets])[:-1])]
+
+
+class Holders:
+    """Which sets hold a shingle; the sets are numbered by rarity."""
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.sets, self.sizes = sets, np.array([len(s) for s in sets])
+        shingles = np.concatenate(sets)
+        self.owners = np.repeat(np.arange(len(sets)), self.sizes)[np.argsort(shingles, kind="stable")]
+        self.ends = np.cumsum(np.bincount(shingles))
+
+    def near(self, probe: int, labels: np.ndarray, percent: int) -> np.ndarray:
+        """Earlier sets of other labels that hold enough of the probe's rarer shingles to be similar to it.
+
+        Three quarters of them tell nearly all sets apart, and the last quarter is what most sets hold.
+        """
+        n = len(self.sets[probe])
+        prefix = self.sets[probe][:max(n * 3 // 4, n + percent * -n // 100 + 1)]
+        ends = self.ends[prefix]
+        counts = ends - np.where(prefix > 0, self.ends[prefix - 1], 0)
+        held = self.owners[np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum())]
+        common, sizes = np.bincount(held, minlength=probe)[:probe], self.sizes[:probe]
+        most = common + np.minimum(n - len(prefix), sizes - common)
+        return np.flatnonzero((most >= -(-percent * (n + sizes) // (100 + percent))) & (labels[:probe] != labels[probe]))
+
+
 def link_sets(sets: list[np.ndarray], labels: np.ndarray, probes: np.ndarray, percent: int) -> np.ndarray:
-    """Components of ``sets`` (ordered, distinct) as labels, starting from ``labels``.
+    """Components of ``sets`` (distinct) as labels, starting from ``labels``.
 
     Finds a link for every pair of components that has one between two sets of
     which at least one is a probe.  Pairs within a component are not compared.
     """
+    sets = by_rarity(sets)
     order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
-    tree, labels = PrefixTree([sets[i] for i in order]), labels[order].copy()
-    probes = probes[order]
-    others = None if probes.all() else labels.copy()
+    sets, labels = [sets[i] for i in order], labels[order].copy()
+    tree, holders, probes = PrefixTree(sets), Holders(sets), probes[order]
     for i in range(1, len(order)):
-        if others is not None and not probes[i]:
+        hidden = labels
+        if not probes[i]:
             hidden = labels.copy()
             hidden[~probes] = labels[i]
-            for j in tree.partners(i, hidden, percent):
-                if labels[j] != labels[i]:
-                    labels[labels == labels[j]] = labels[i]
-                    hidden[hidden == hidden[j]] = labels[i]
-            continue
-        for j in tree.partners(i, labels, percent):
+        for j in tree.partners(i, holders.near(i, hidden, percent), hidden, percent):
             if labels[j] != labels[i]:
-                labels[labels == labels[i]] = labels[j]
+                old = labels[j]
+                labels[labels == old] = labels[i]
+                hidden[hidden == old] = labels[i]
     result = np.empty_like(labels)
     result[order] = labels
     return result
 
 
-def _prefix_keys(percent: int) -> Callable:
-    """Each shingle of a set's prefix; ``lead`` marks those that it must share with a similar set of its size or larger."""
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, owner, lead = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-            for i, packed in enumerate(batch["shingles"]):
-                own = np.frombuffer(packed.as_buffer(), np.uint64)
-                n = len(own)
-                keys.append(own[:n + percent * -n // 100 + 1])
-                owner.append(np.full(len(keys[-1]), i))
-                lead.append(np.arange(len(keys[-1])) <= n + 2 * percent * -n // (100 + percent))
-            rest = batch.select(["set_id", "label", "outside"]).take(pa.array(np.concatenate(owner)))
-            yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), *rest.columns, pa.array(np.concatenate(lead))],
-                                  ["key", *rest.schema.names, "lead"])
-    return spread
-
-
 def _tiles(keyed: DataFrame, block_sets: int) -> DataFrame:
     """The sets of each task (``key``, ``row``, ``column``), at most about two blocks, for all that share a shingle.
 
@@ -296,28 +310,24 @@ def ngram_jaccard_components(documents: DataFrame, percent: int = 80, block_sets
     spark = documents.sparkSession
     scratch = Scratch(spark)
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    range_bits = max(4, min(16, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()))
 
     described = scratch.save(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long"), "described")
     nodes = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    packed = "part int, tokens binary, owners binary"
-    classes = np.zeros(1 << CELL_BITS, np.uint8).reshape(1 << range_bits, -1)
-    # A table of fixed size, whatever the number of documents: 16 MB.
-    for row in (texts.select("text").mapInArrow(_all_tokens(range_bits), packed).groupBy("part")
-                .applyInArrow(_frequency_classes(range_bits), "part int, classes binary").toLocalIterator()):
-        classes[row["part"]] = np.frombuffer(row["classes"], np.uint8)
-    classes = spark.sparkContext.broadcast(classes.ravel())
-
-    sharing = (texts.select("text").mapInArrow(_prefixes(range_bits, classes, percent), packed)
-               .groupBy("part").applyInArrow(_sharing, "a long, b long"))
+    shingles = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    range_bits = max(4, min(16, (shingles // RANGE_SHINGLES).bit_length()))
+    prefixes = scratch.save(
+        texts.select("text").mapInArrow(_all_shingles(range_bits), PACKED).groupBy("part").applyInArrow(_shared_shingles(range_bits), PACKED)
+        .groupBy("part").applyInArrow(_prefixes(percent), "key long, set_id long, lead boolean"), "prefixes")
+    leaders = prefixes.groupBy("key").agg(F.min("set_id").alias("leader"))
+    sharing = prefixes.join(leaders, "key").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
     families = scratch.save(connected_components(sharing, scratch, "families")
                             .select(F.col("node").alias("set_id"), F.col("root").alias("family")), "families")
     sizes = families.groupBy("family").agg(F.count("*").alias("size"))
     wanted = families.join(sizes, "family").join(nodes, "set_id").withColumnRenamed("doc_id", "first_doc")
     members = scratch.save(
         texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_doc"])).select("family", "set_id", "size", "text")
-        .mapInArrow(_ordered_sets(classes), "family long, set_id long, size long, shingles binary"), "members")
+        .mapInArrow(_sets, "family long, set_id long, size long, shingles binary"), "members")
 
     blocks = F.ceil(F.col("size") / block_sets)
     every_block = F.sequence(F.lit(0), (blocks - 1).cast("int"))
@@ -337,8 +347,7 @@ def ngram_jaccard_components(documents: DataFrame, percent: int = 80, block_sets
         counts = labelled.groupBy("family", "label").agg(F.count("*").alias("n"))
         main = counts.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
         keyed = scratch.save(
-            labelled.join(main, "family").select("set_id", "shingles", "label", (F.col("label") != F.col("main")).alias("outside"))
-            .mapInArrow(_prefix_keys(percent), "key long, set_id long, label long, outside boolean, lead boolean"), "keys")
+            labelled.join(main, "family").select("set_id", "label", (F.col("label") != F.col("main")).alias("outside")).join(prefixes, "set_id"), "keys")
         more = (_tiles(keyed, block_sets).join(large.select("set_id", "shingles"), "set_id")
                 .groupBy("key", "row", "column").applyInArrow(_join_block(percent), joined))
         components = connected_components(links.unionByName(more), scratch, "all-components")
