@@ -138,3 +138,12 @@ def test_sales_list_of_a_past_day_stays_the_same(spark):
         spark.createDataFrame(orders_, "user_id string, order_complete boolean, order_date timestamp_ntz, skus array<string>"), products, "2021-06-30", 14, 1).collect()
         for history, logs, orders_ in ((past, done, buys), (past + later, done + [log(2, "a", "w", d(2021, 7, 2), 5)], buys + [("a", True, d(2021, 7, 2), ["bike"])]))]
     assert lists[0] == lists[1] and len(lists[0]) == 1
+
+
+def test_days_of_the_first_week_are_not_sent_whole_to_every_task(spark):
+    members = spark.createDataFrame([("a", d(2021, 1, 5, 12)), ("b", d(2021, 1, 6))], "user_id string, created timestamp_ntz")
+    logs = spark.createDataFrame([log(1, "a", "w", d(2021, 1, 5, 11), 1), log(2, "a", "w", d(2021, 1, 12, 11), 1), log(2, "a", "w", d(2021, 1, 12, 11), 1),
+                                  log(3, "a", "w", d(2021, 1, 12, 12), 1)], LOGS)
+    got = engagement.first_week_activity(members, logs)
+    assert list(map(tuple, got.collect())) == [(dt.date(2021, 1, 4), 2, 1, 1, 1.0)]
+    assert "SortMergeJoin" in got._jdf.queryExecution().sparkPlan().toString()
