@@ -198,3 +198,14 @@ def test_merge_writes_files_in_proportion_to_each_day(spark, tmp_path):
     assert len(files("2021-01-01")) == 3 and len(files("2021-01-02")) == 1
     merge_partitions(spark, df, path, "day", lambda x: x.distinct(), rows_per_file=3)
     assert sorted(r.k for r in spark.read.parquet(path).collect()) == sorted(k for k, _ in rows)
+
+
+def test_stream_writes_few_files_for_each_week(spark, tmp_path):
+    logs = [(i, f"u{i % 40}", "w", None, t := d(2021, 1, 4) + dt.timedelta(days=7 * (i // 40)), 60000, None, None, None, t) for i in range(1200)]
+    source = spark.createDataFrame(logs, LOGS)
+    source.coalesce(1).write.parquet(str(tmp_path / "src"))
+    table = tmp_path / "table"
+    weekly_counts.run_weekly_counts_stream(spark, spark.readStream.schema(source.schema).parquet(str(tmp_path / "src")), str(table),
+                                           str(tmp_path / "progress")).awaitTermination()
+    assert spark.read.parquet(str(table)).count() == 1200
+    assert len(list(table.rglob("*.parquet"))) <= 30 + int(spark.conf.get("spark.sql.shuffle.partitions"))
