@@ -64,5 +64,13 @@ def test_next_words_share_all_probability(spark):
     assert {(k[0], k[5]) for k in plain} == {(i, round(r["score"], 6)) for i, r in got.items()}
 
 
+def test_rare_words_have_arcs_of_their_own(spark):
+    """However large the corpus, a word seen twice still tells which word follows it."""
+    rows = [(0, "the " * 9000, True, ""), (1, "rare pair", True, ""), (2, "rare pair", True, ""), (3, "pair", True, ""),
+            (10, "rare pair", False, ""), (11, "pair rare", False, "")]
+    got = score_texts(spark.createDataFrame(rows, SCHEMA).repartition(3), F.col("train")).collect()
+    assert {(r["doc_id"], round(r["score"], 6)) for r in got} == {(k[0], k[5]) for k in expected(rows, 0)}
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], SCHEMA), F.col("train")).collect() == []

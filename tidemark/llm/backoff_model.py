@@ -1,12 +1,13 @@
 """Probabilities of texts under a word model that is learned from part of the corpus.
 
-The model is a weighted automaton.  Frequent words and the start of a text are states; a word that followed
+The model is a weighted automaton.  Every word and the start of a text are states; a word that followed
 a state in training has an arc of its own there, and for all others a failure arc leads to the root, which
 knows every word by its frequency.  Weights follow Witten and Bell: the more different words followed a
 state, the more probability its failure arc gets.
 
 The model grows with the corpus, so it is never held whole.  Documents are scored in blocks of some
-megabytes, and each block receives the counts of its own words and word pairs only.
+megabytes.  Each block asks for the counts of its own words and word pairs only: keys travel sorted and
+compressed to the bucket that counts them in all blocks, and the sums return in the same order, without keys.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import mix, text_blocks, word_hashes
@@ -26,181 +27,195 @@ from tidemark.sources import load
 
 BLOCK_BYTES = 24 << 20
 SLICE_ROWS = 16
-STATE_SHARE = 0.0005
-END = np.uint64(0x5EED0E4D)    # stands for the token after the last word
-START = np.uint64(0x5EED57A7)  # the state before the first word
+BUCKET_TOKENS = 2_000_000
+LEAST_BUCKETS = 32
+END = np.uint64(0x5EED0E4D)  # stands for the token after the last word, and for the state before the first one
 PAIR = np.uint64(0x9E3779B97F4A7C15)
-ROOT = -1
 
 
-def packed(block: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+def squeezed(values: np.ndarray) -> bytes:
+    """Numbers of 8 bytes, compressed by byte position, so that the upper bytes of small ones cost next to nothing."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T
+    return values.size.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def restored(data: bytes, kind: type = np.int64) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(kind).ravel()
+
+
+def tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens of a few texts at a time and the number in each text, which closes with ``END``."""
+    for _, data, offsets in text_blocks(column):
+        words, bounds = word_hashes(data, offsets)
+        yield np.insert(words, bounds[1:], END), np.diff(bounds) + 1
+
+
+def encoded(block: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row for a block: its documents' ids and lengths, its distinct words, and its tokens as places among these."""
+    texts = pa.Table.from_batches(batches)
+    words, lengths = (np.concatenate(parts) for parts in zip(*tokens(texts["text"])))
+    distinct, path = np.unique(words, return_inverse=True)
+    documents = texts.select(["doc_id", "train"]).append_column("n_tokens", pa.array(lengths)).combine_chunks()
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_table(pa.Table.from_batches(batches).combine_chunks())
-    return pa.record_batch([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "documents"])
+    with pa.ipc.new_stream(sink, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(documents)
+    return pa.RecordBatch.from_pylist([{
+        "block": block, "n_tokens": len(path), "n_trained": int(lengths[texts["train"].to_numpy()].sum()), "documents": sink.getvalue().to_pybytes(),
+        "words": squeezed(np.diff(distinct, prepend=np.uint64(0))), "path": squeezed(path)}])
 
 
 def in_blocks(block_bytes: int):
-    """The documents of a task in blocks of about ``block_bytes``, each a row of its own, compressed."""
+    """The documents of a task in blocks of about ``block_bytes``, each a row of its own."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, waiting, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
             for start in range(0, len(batch), SLICE_ROWS):
                 waiting.append(batch.slice(start, SLICE_ROWS))
                 size += pc.sum(pc.binary_length(waiting[-1]["text"])).as_py() or 0
                 if size >= block_bytes:
-                    yield packed(block, waiting)
+                    yield encoded(block, waiting)
                     block, waiting, size = block + 1, [], 0
         if waiting:
-            yield packed(block, waiting)
+            yield encoded(block, waiting)
 
-    return pack
+    return encode
 
 
-def unpacked(documents: pa.Scalar) -> pa.Table:
-    return pa.ipc.open_stream(documents.as_buffer()).read_all()
+class Block:
+    """The automaton's view of a block: its words, which are also its states, and its distinct arcs in the order of their keys."""
 
+    def __init__(self, row: dict) -> None:
+        self.number = row["block"]
+        self.documents = pa.ipc.open_stream(row["documents"]).read_all()
+        self.lengths = self.documents["n_tokens"].to_numpy()
+        self.trained = np.repeat(self.documents["train"].to_numpy(), self.lengths)
+        self.words = np.cumsum(restored(row["words"], np.uint64), dtype=np.uint64)
+        self.path = restored(row["path"])
+        before = np.concatenate([np.searchsorted(self.words, np.array([END])), self.path[:-1]])
+        self.arcs, first, self.arc_path = np.unique(mix(self.words[before] * PAIR + self.words[self.path]), return_index=True, return_inverse=True)
+        self.arc_state, self.arc_word = before[first], self.path[first]
 
-def tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first row, tokens, bounds)`` for a few texts at a time; each text closes with ``END``."""
-    for row, data, offsets in text_blocks(column):
-        words, bounds = word_hashes(data, offsets)
-        yield row, np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
+
+def asked(block: int, keys: np.ndarray, values: list[np.ndarray], buckets: int) -> pa.Table:
+    """A block's sorted keys with one or more values each, in a row for every bucket; buckets are ranges of keys."""
+    cuts = np.append(np.searchsorted(keys, np.array([-(-(i << 64) // buckets) for i in range(buckets)], np.uint64)), len(keys))
+    return pa.Table.from_pylist([{
+        "bucket": i, "block": block, "keys": squeezed(np.diff(keys[a:b], prepend=np.uint64(0))), "values": squeezed(np.stack([v[a:b] for v in values]))}
+        for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if a < b])
 
 
-def with_states(words: np.ndarray, bounds: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the index of the state before it (``ROOT`` if that word is no state), and a hash of the pair."""
-    before = np.concatenate([[START], words[:-1]]).astype(np.uint64)
-    before[bounds[:-1]] = START
-    place = np.searchsorted(states, before)
-    place[place == len(states)] = 0
-    return np.where(states[place] == before, place, ROOT), mix(before * PAIR + words)
+ASKED = "bucket long, block long, keys binary, values binary"
 
 
-def block_counts(states: np.ndarray | None):
-    """Distinct words of each block, or its word pairs that begin with a state, with their count in training texts."""
+def summed(bucket: pa.Table) -> pa.Table:
+    """For each block the sums of its keys' values over all blocks.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Before them stands a 1 where the block owns the key: it is the first one whose first value is positive.
+    """
+    keys = [np.cumsum(restored(k, np.uint64), dtype=np.uint64) for k in bucket["keys"].to_pylist()]
+    values = np.hstack([restored(v).reshape(-1, len(k)) for k, v in zip(keys, bucket["values"].to_pylist())])
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    positive = np.flatnonzero(values[0] > 0)[::-1]
+    owner = np.full(len(distinct), -1)
+    owner[place[positive]] = positive  # the last one assigned stays, which is the first block
+    owned = np.zeros(len(place), np.int64)
+    owned[owner[owner >= 0]] = 1
+    sums = np.stack([owned, *(np.bincount(place, v).astype(np.int64)[place] for v in values)])
+    parts = np.split(sums, np.cumsum([len(k) for k in keys])[:-1], axis=1)
+    return pa.table([bucket["bucket"], bucket["block"], pa.array([int(p[0].sum()) for p in parts]), pa.array([squeezed(p) for p in parts], pa.binary())],
+                    names=["bucket", "block", "owned", "sums"])
+
+
+def answered(answers: pa.Table, about: str, rows: int) -> np.ndarray:
+    """A block's answers from all buckets in the order of its keys."""
+    own = answers.filter(pc.equal(answers["about"], about)).sort_by("bucket")
+    return np.hstack([restored(s).reshape(rows, -1) for s in own["sums"].to_pylist()])
+
+
+def ask_arcs(buckets: int):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, documents in zip(batch["block"], batch["documents"]):
-                texts = unpacked(documents)
-                trained = texts["train"].to_numpy()
-                parts = []
-                for row, words, bounds in tokens(texts["text"]):
-                    train = np.repeat(trained[row:row + len(bounds) - 1], np.diff(bounds))
-                    if states is None:
-                        parts.append((words, np.full(len(words), ROOT, np.int32), train))
-                    else:
-                        state, pairs = with_states(words, bounds, states)
-                        parts.append((pairs[state != ROOT], state[state != ROOT].astype(np.int32), train[state != ROOT]))
-                keys, state, train = (np.concatenate(p) for p in zip(*parts))
-                order = np.argsort(keys)
-                keys = keys[order]
-                first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
-                counts = np.add.reduceat(train[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
-                yield pa.record_batch([pa.array(np.full(len(first), block.as_py())), pa.array(keys[first].view(np.int64)),
-                                       pa.array(state[order][first]), pa.array(counts)], ["block", "key", "state", "n"])
-
-    return count
-
-
-def lookup(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Counts of ``wanted`` in a sorted table, 0 where it is absent."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64)
-    place = np.searchsorted(keys, wanted)
-    place[place == len(keys)] = 0
-    return np.where(keys[place] == wanted, counts[place], 0)
-
-
-def score_block(states: np.ndarray, seen: np.ndarray, kinds: np.ndarray, n_tokens: int, n_distinct: int):
-    """Scores one block's texts.  ``seen`` and ``kinds``: for each state its tokens, and its different next words, in training."""
-    failure = dict(zip(states.tolist(), np.log10(np.maximum(kinds, 1) / np.maximum(seen + kinds, 1)).tolist()))
-    whole = n_tokens + 0.5 * (n_distinct + 1)
-
-    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        texts = unpacked(block["documents"][0])
-        tables = []
-        for is_pair in (False, True):
-            part = counts.filter(pc.equal(counts["pair"], is_pair))
-            keys = part["key"].to_numpy().view(np.uint64)
-            order = np.argsort(keys)
-            tables.append((keys[order], part["total"].to_numpy()[order]))
-        root: dict[int, float] = {}
-        arcs: dict[int, float] = {}
-        results = []
-        for row, words, bounds in tokens(texts["text"]):
-            state, pairs = with_states(words, bounds, states)
-            known = lookup(*tables[0], words)
-            share = (known + 0.5) / whole
-            alone = np.log10(share)
-            followed = lookup(*tables[1], pairs)
-            own = np.flatnonzero((followed > 0) & (state != ROOT))
-            weights = np.log10((followed[own] + kinds[state[own]] * share[own]) / (seen + kinds)[state[own]])
-            root.update(zip(words.tolist(), alone.tolist()))
-            arcs.update(zip(pairs[own].tolist(), weights.tolist()))
-            path, labels = words.tolist(), pairs.tolist()
-            for i in range(len(bounds) - 1):
-                a, b = int(bounds[i]), int(bounds[i + 1])
-                results.append((b - a, int((known[a:b] > 0).sum()), float(alone[a:b].sum()), traverse(path[a:b], labels[a:b], arcs, failure, root)))
-        columns = list(zip(*results)) or [()] * 4
-        return pa.table([texts["doc_id"], pc.invert(texts["train"]), *(pa.array(c, t) for c, t in zip(columns[:2], (pa.int64(), pa.int64()))),
-                         pa.array(np.full(len(texts), n_tokens, np.int64)), *(pa.array(c, pa.float64()) for c in columns[2:])],
-                        names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            for i in range(len(batch)):
+                block = Block(batch.slice(i, 1).to_pylist()[0])
+                counts = np.bincount(block.arc_path, block.trained).astype(np.int64)
+                yield from asked(block.number, block.arcs, [counts], buckets).to_batches()
 
-    return score
+    return ask
 
 
-def traverse(words: list[int], labels: list[int], arcs: dict[int, float], failure: dict[int, float], root: dict[int, float]) -> float:
-    """Log-probability of one text: a walk from left to right that carries the state and adds the weights of its arcs."""
-    total, state = 0.0, int(START)
-    for word, label in zip(words, labels):
-        weight = arcs.get(label)
-        if weight is None:
-            weight = failure.get(state, 0.0) + root[word]
-        total += weight
-        state = word
-    return total
+def ask_words(buckets: int):
+    """Asks how often each word occurred in training, and how many different words followed it.
+
+    Every arc is counted by the block that owns it, so by one only.
+    """
+
+    def ask(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(rows.to_pylist()[0])
+        owned, _ = answered(answers, "arcs", 2)
+        seen = np.bincount(block.path, block.trained, len(block.words)).astype(np.int64)
+        return asked(block.number, block.words, [seen, np.bincount(block.arc_state, owned, len(block.words)).astype(np.int64)], buckets)
+
+    return ask
+
+
+def score_block(n_tokens: int, n_distinct: int, state_share: float):
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(rows.to_pylist()[0])
+        _, followed = answered(answers, "arcs", 2)
+        _, seen, kinds = answered(answers, "words", 3)
+        share = (seen + 0.5) / (n_tokens + 0.5 * (n_distinct + 1))
+        root = np.log10(share)
+        is_state = (seen > 0) & ((seen >= state_share * n_tokens) | (block.words == END))
+        leaving = np.where(is_state, seen + kinds, 1)
+        failure = np.log10(np.where(is_state, kinds, 1) / leaving)
+        state, word = block.arc_state, block.arc_word
+        weights = failure[state] + root[word]
+        own = np.flatnonzero((followed > 0) & is_state[state])
+        state, word = state[own], word[own]
+        weights[own] = np.log10((followed[own] + kinds[state] * share[word]) / leaving[state])
+        starts = np.cumsum(block.lengths) - block.lengths
+
+        def by_text(values: np.ndarray) -> pa.Array:
+            return pa.array(np.add.reduceat(values, starts))
+
+        return pa.table([block.documents["doc_id"], pc.invert(block.documents["train"]), block.documents["n_tokens"],
+                         by_text((seen > 0).astype(np.int64)[block.path]), pa.array(np.full(len(starts), n_tokens, np.int64)),
+                         by_text(root[block.path]), by_text(weights[block.arc_path])],
+                        names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return score
 
 
-def score_texts(documents: DataFrame, train: Column, state_share: float = STATE_SHARE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(documents: DataFrame, train: Column, state_share: float = 0.0, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score all documents by a model of those for which ``train`` holds.
 
-    Words are separated by space and the control characters tab to carriage return; A-Z count as lower case.  Words
-    that make up at least ``state_share`` of the training tokens are states, so there are at most 1 / ``state_share``
-    of them; only they are sent to every task.  Output: doc_id, held_out, n_tokens (words and one end), n_known (those
-    seen in training), train_tokens, base_score (log10 probability by frequency alone), score (by the automaton).  A
-    null or empty text is just an end.  A null ``train`` counts as true.  Repeated rows are scored one by one.  A long
-    text is scored whole, in a block of its own if need be.  Words are told apart by 64-bit hashes.
+    Words are separated by space and the control characters tab to carriage return; A-Z count as lower case.  All words
+    are states; a smaller model has only those that make up at least ``state_share`` of the training tokens.  Output:
+    doc_id, held_out, n_tokens (words and one end), n_known (those seen in training), train_tokens, base_score (log10
+    probability by frequency alone), score (by the automaton).  A null or empty text is just an end.  A null ``train``
+    counts as true.  Repeated rows are scored one by one.  A long text is scored whole, in a block of its own if need be.
+    Words are told apart by 64-bit hashes.
     """
-    spark = documents.sparkSession
-    scratch = Scratch(spark)
+    scratch = Scratch(documents.sparkSession)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(train, F.lit(True)).alias("train"), "text")
-    blocks = scratch.save(rows.mapInArrow(in_blocks(block_bytes), "block long, documents binary"), "blocks")
-
-    def totals(name: str, states: np.ndarray | None) -> DataFrame:
-        """For each block its keys that training holds, with their ``total``; ``first`` marks one row of each key."""
-        own = blocks.mapInArrow(block_counts(states), "block long, key long, state int, n long")
-        same = Window.partitionBy("key")
-        return scratch.save(own.select("block", "key", "state", F.sum("n").over(same).alias("total"),
-                                       (F.row_number().over(same.orderBy("block")) == 1).alias("first")).where("total > 0"), name)
-
-    words = totals("words", None)
-    n_tokens, n_distinct = words.where("first").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = words.where(F.col("first") & ((F.col("total") >= state_share * n_tokens) | (F.col("key") == int(END)))).select("key", "total").collect()
-    seen = {r["key"] % (1 << 64): r["total"] for r in frequent}
-    seen[int(START)] = seen.pop(int(END), 0)  # texts end as often as they start
-    states = np.array(sorted(seen), np.uint64)
-    pairs = totals("pairs", states)
-    kinds = np.zeros(len(states), np.int64)
-    for r in pairs.where("first").groupBy("state").count().collect():  # one row for each state at most
-        kinds[r["state"]] = r["count"]
-    counts = words.select("block", "key", F.lit(False).alias("pair"), "total").unionByName(
-        pairs.select("block", "key", F.lit(True).alias("pair"), "total"))
-    score = score_block(states, np.array([seen[s] for s in states.tolist()], np.int64), kinds, n_tokens, n_distinct)
-    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    blocks = scratch.save(rows.mapInArrow(
+        in_blocks(block_bytes), "block long, n_tokens long, n_trained long, documents binary, words binary, path binary"), "blocks")
+    n_all, n_tokens = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_trained"))).first()
+    buckets = max(LEAST_BUCKETS, n_all // BUCKET_TOKENS)
+
+    def answers(questions: DataFrame, about: str) -> DataFrame:
+        sums = questions.groupBy("bucket").applyInArrow(summed, "bucket long, block long, owned long, sums binary")
+        return scratch.save(sums.withColumn("about", F.lit(about)), about)
+
+    arcs = answers(blocks.mapInArrow(ask_arcs(buckets), ASKED), "arcs")
+    words = answers(blocks.groupBy("block").cogroup(arcs.groupBy("block")).applyInArrow(ask_words(buckets), ASKED), "words")
+    n_distinct = words.agg(F.coalesce(F.sum("owned"), F.lit(0))).first()[0]
+    return blocks.groupBy("block").cogroup(arcs.unionByName(words).groupBy("block")).applyInArrow(
+        score_block(n_tokens, n_distinct, state_share),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def run_score_texts(spark: SparkSession, root: str) -> DataFrame:
