@@ -86,6 +86,33 @@ def test_churn_features_describe_churned_members_by_their_last_paid_plan(spark):
         ("a", "ACTIVE", "premium", "yearly", 0, False), ("b", "CHURNED", "coach-plus", "monthly", 1, None)}
 
 
+def test_churn_features_of_several_days_come_from_one_pass(spark):
+    """Each day knows only what happened by its end, and more days cost no further shuffles."""
+    members = spark.createDataFrame([(u, 0, None, "web") for u in "ab"], "user_id string, is_secondary int, primary_user_id string, account_source string")
+    history = spark.createDataFrame([("a", d(2021, 1, 1), "premium", "yearly", None, d(2021, 1, 1)), ("b", d(2021, 1, 1), "premium", "monthly", None, d(2021, 1, 1)),
+                                     ("b", d(2021, 3, 1, 23), "free", "none", None, d(2021, 3, 2))], HIST)
+    acts = spark.createDataFrame([(1, "b", d(2021, 3, 2, 1), "downgradeRequested", "")], ACTS)
+    logs = spark.createDataFrame([log(1, "a", "w", d(2021, 2, 20), 60000), log(2, "a", "w", d(2021, 3, 5), 60000)], LOGS)
+    buys = spark.createDataFrame([("a", True, d(2021, 3, 9), 5.0)], "user_id string, order_complete boolean, order_date timestamp_ntz, usd_total double")
+    consoles = spark.createDataFrame([], "software_number string, equipment_type string, product_line string")
+    inputs = members, churn_model.change_log(history), acts, churn_model.daily_log_facts(logs, consoles), buys
+
+    def features(days):
+        return churn_model.snapshot_features(*inputs, snapshot_day=days, with_churned=True)
+
+    days = [dt.date(2021, 2, 28), dt.date(2021, 3, 1), dt.date(2021, 3, 31)]
+    assert {(r.snapshot_day.isoformat()[5:], r.user_id, r.state, r.last_churn_reason, r.workouts_90d, r.orders_total, r.churned_next)
+            for r in features(days).collect()} == {
+        ("02-28", "a", "ACTIVE", "NONE", 1, 0, False), ("02-28", "b", "ACTIVE", "NONE", 0, 0, True),
+        ("03-01", "a", "ACTIVE", "NONE", 1, 0, False), ("03-01", "b", "CHURNED", "INV", 0, 0, None),
+        ("03-31", "a", "ACTIVE", "NONE", 2, 1, False), ("03-31", "b", "CHURNED", "VOL", 0, 0, None)}
+
+    def shuffles(days):
+        return features(days)._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+    assert shuffles(days) == shuffles(days[:1])
+
+
 def test_survey_topics_keep_every_term(spark):
     # Made-up words, each in one remark only.
     letters = "bcdfghjklmnpqrtvwxz"

@@ -55,14 +55,20 @@ def run_churn_events(spark: SparkSession, root: str) -> DataFrame:
     return churn_events(load(spark, root, "account_history"), load(spark, root, "members"))
 
 
-def classify_reasons(churn_rows: DataFrame, activities: DataFrame) -> DataFrame:
-    """Attach the latest reason event (13 days before to 1 day after) and the reason label."""
+def classify_reasons(churn_rows: DataFrame, activities: DataFrame, known_until: str | None = None) -> DataFrame:
+    """Attach the latest reason event (13 days before to 1 day after) and the reason label.
+
+    ``known_until`` names a time column of ``churn_rows``; only events before it count.
+    """
     acts = activities.where(F.col("type").isin(*REASON_EVENT_TYPES)).select(
         "user_id", F.col("created").alias("_created"), F.col("activity_id").alias("_aid"),
         F.col("type").alias("_type"), F.col("readable").alias("_readable"))
     j = tolerance_join(churn_rows, acts, "user_id", "churned_at", "_created", 13 * DAY_S, 1 * DAY_S, how="left")
     keys = [c for c in churn_rows.columns]
-    best = j.groupBy(*keys).agg(F.max(F.struct("_created", "_aid", "_type", "_readable")).alias("e"))
+    event = F.struct("_created", "_aid", "_type", "_readable")
+    if known_until:
+        event = F.when(F.col("_created") < F.col(known_until), event)
+    best = j.groupBy(*keys).agg(F.max(event).alias("e"))
     text = F.lower(F.col("e._readable"))
     auto = (
         F.when(text.contains("request"), F.lit("VOL"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.states import billing_channel, is_free, is_paid, membership_type
 from tidemark.functions.time import as_date, day_end, lit_date
-from tidemark.operators.changes import distinct_changes, latest_before, with_neighbours
+from tidemark.operators.changes import distinct_changes, with_neighbours
 from tidemark.plans import defaults as D
 from tidemark.plans.churn import classify_reasons
 from tidemark.plans.engagement import console_types, unique_logs
@@ -76,50 +76,84 @@ def churn_feature_table(members: DataFrame, history: DataFrame, activities: Data
 def snapshot_features(members: DataFrame, nb: DataFrame, activities: DataFrame, facts: DataFrame,
                       purchases: DataFrame, snapshot_day=D.AS_OF, horizon_days: int = 30,
                       with_churned: bool = False) -> DataFrame:
-    """The feature table of one snapshot from the change log and the daily log facts; paying members only by default."""
-    s = as_date(snapshot_day)
-    cut = day_end(lit_date(s))
-    past = nb.where(F.col("changed_at") < cut)
-    newest = latest_before(past, cut, extra=("mobility",))
-    latest = newest.where(is_paid("subscription", "payment")).withColumn("state", F.lit("ACTIVE"))
-    if with_churned:
-        last_paid = latest_before(past.where(is_paid("subscription", "payment")), cut).select(
-            "user_id", "subscription", "payment", "expiration_date")
-        latest = latest.unionByName(newest.where(is_free("subscription", "payment")).select("user_id", "changed_at", "mobility").join(
-            last_paid, "user_id").withColumn("state", F.lit("CHURNED")))
-    first_paid = past.where(is_paid("subscription", "payment")).groupBy("user_id").agg(F.min("changed_at").alias("_fp"))
-    churn_rows = past.where(is_free("subscription", "payment") & is_paid("prev_subscription", "prev_payment")).select(
-        "user_id", F.col("changed_at").alias("churned_at"))
-    reasons = classify_reasons(churn_rows, activities.where(F.col("created") < cut)).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("churns_before"), F.max(F.struct("churned_at", "reason")).alias("_lr"))
-    future = nb.where((F.col("changed_at") >= cut)
-                      & (F.col("changed_at") < day_end(lit_date(s + dt.timedelta(days=horizon_days))))
-                      & is_free("subscription", "payment") & is_paid("prev_subscription", "prev_payment")).select(
-        "user_id").distinct().withColumn(LABEL, F.lit(True))
-    d90 = lit_date(s - dt.timedelta(days=90))
-    d30 = lit_date(s - dt.timedelta(days=30))
-    recent = F.col("day") > d90
-    eng = facts.where(F.col("day") <= lit_date(s)).groupBy("user_id").agg(
-        F.coalesce(F.sum(F.when(F.col("day") > d30, F.col("n"))), F.lit(0)).alias("workouts_30d"),
-        F.coalesce(F.sum(F.when(recent, F.col("n"))), F.lit(0)).alias("workouts_90d"),
-        (F.coalesce(F.sum(F.when(recent, F.col("ms"))), F.lit(0)) / 60000.0).alias("minutes_90d"),
-        F.max("day").alias("_last_workout"),
-        F.countDistinct(F.when(recent, F.col("equipment_type"))).alias("equipment_types_90d"),
-        F.coalesce(F.sum(F.when(recent, F.col("live"))), F.lit(0)).alias("_live90"))
-    acts = activities.where((F.col("created") < cut) & (F.to_date("created") > d90)).groupBy("user_id").agg(
-        F.count(F.when(F.col("type") == "renewalFailed", 1)).alias("renewal_failures_90d"),
-        F.count(F.when(F.col("type").isin("downgradeRequested", "cancelRequested"), 1)).alias("downgrade_requests_90d"))
-    orders = purchases.where(F.col("order_complete") & (F.col("order_date") < cut)).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("orders_total"), F.coalesce(F.sum("usd_total"), F.lit(0.0)).alias("usd_total"))
+    """The feature table of one snapshot from the change log and the daily log facts; paying members only by default.
+
+    ``snapshot_day`` may also be a list of days.  Every input is then grouped by member once for all of them.
+    """
+    days = [as_date(d) for d in (snapshot_day if isinstance(snapshot_day, (list, tuple)) else [snapshot_day])]
+    cuts = [day_end(lit_date(s)) for s in days]
+
+    def by_member(rows: DataFrame, name: str, fields, *keys: str) -> DataFrame:
+        """One row per member with a struct of aggregates for each snapshot; ``fields`` takes the snapshot's index."""
+        return rows.groupBy("user_id", *keys).agg(*(F.struct(*fields(i)).alias(f"{name}_{i}") for i in range(len(days))))
+
+    def since(i: int, n: int):
+        return lit_date(days[i] - dt.timedelta(days=n))
+
+    paid = is_paid("subscription", "payment")
+    left = is_free("subscription", "payment") & is_paid("prev_subscription", "prev_payment")
+    state = F.struct("changed_at", "subscription", "payment", "expiration_date", "mobility")
+
+    def change_fields(i: int):
+        past = F.col("changed_at") < cuts[i]
+        soon = ~past & (F.col("changed_at") < day_end(lit_date(days[i] + dt.timedelta(days=horizon_days))))
+        return (F.max(F.when(past, state)).alias("newest"), F.max(F.when(past & paid, state)).alias("last_paid"),
+                F.min(F.when(past & paid, F.col("changed_at"))).alias("_fp"), F.max(F.when(soon & left, True)).alias(LABEL))
+
+    churn_rows = nb.where(left).select("user_id", F.col("changed_at").alias("churned_at"), F.explode(
+        F.filter(F.array(*cuts), lambda c: c > F.col("changed_at"))).alias("known_until"))
+
+    def reason_fields(i: int):
+        known = F.col("known_until") == cuts[i]
+        return (F.count(F.when(known, 1)).alias("churns_before"), F.max(F.when(known, F.struct("churned_at", "reason"))).alias("_lr"))
+
+    def type_fields(i: int):
+        past = F.col("day") <= lit_date(days[i])
+        recent = past & (F.col("day") > since(i, 90))
+        return (F.sum(F.when(past & (F.col("day") > since(i, 30)), F.col("n"))).alias("n30"), F.sum(F.when(recent, F.col("n"))).alias("n90"),
+                F.sum(F.when(recent, F.col("ms"))).alias("ms"), F.sum(F.when(recent, F.col("live"))).alias("live"),
+                F.max(F.when(past, F.col("day"))).alias("last"))
+
+    def workout_fields(i: int):
+        t = F.col(f"type_{i}")
+        return (F.sum(t["n30"]).alias("workouts_30d"), F.sum(t["n90"]).alias("workouts_90d"), (F.sum(t["ms"]) / 60000.0).alias("minutes_90d"),
+                F.max(t["last"]).alias("_last_workout"), F.sum(t["live"]).alias("_live90"),
+                F.count(F.when(t["n90"].isNotNull(), F.col("equipment_type"))).alias("equipment_types_90d"))
+
+    def activity_fields(i: int):
+        recent = (F.col("created") < cuts[i]) & (F.to_date("created") > since(i, 90))
+        return (F.count(F.when(recent & (F.col("type") == "renewalFailed"), 1)).alias("renewal_failures_90d"),
+                F.count(F.when(recent & F.col("type").isin("downgradeRequested", "cancelRequested"), 1)).alias("downgrade_requests_90d"))
+
+    def order_fields(i: int):
+        past = F.col("order_date") < cuts[i]
+        return F.count(F.when(past, 1)).alias("orders_total"), F.sum(F.when(past, F.col("usd_total"))).alias("usd_total")
+
+    parts = {
+        "changes": by_member(nb, "changes", change_fields),
+        "reasons": by_member(classify_reasons(churn_rows, activities, "known_until"), "reasons", reason_fields),
+        "workouts": by_member(by_member(facts, "type", type_fields, "equipment_type"), "workouts", workout_fields),
+        "activities": by_member(activities.where(F.col("type").isin("renewalFailed", "downgradeRequested", "cancelRequested")),
+                                "activities", activity_fields),
+        "orders": by_member(purchases.where("order_complete"), "orders", order_fields),
+    }
     kids = members.where(F.col("primary_user_id").isNotNull()).groupBy(F.col("primary_user_id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("_kids"))
-    m = members.select("user_id", "is_secondary", "account_source")
-    j = (latest.join(m, "user_id", "left").join(first_paid, "user_id", "left").join(reasons, "user_id", "left")
-         .join(future, "user_id", "left").join(eng, "user_id", "left").join(acts, "user_id", "left")
-         .join(orders, "user_id", "left").join(kids, "user_id", "left"))
-    sd = lit_date(s)
+    j = parts["changes"].join(members.select("user_id", "is_secondary", "account_source"), "user_id", "left").join(kids, "user_id", "left")
+    for name in list(parts)[1:]:
+        j = j.join(parts[name], "user_id", "left")
+    j = j.select("user_id", "is_secondary", "account_source", "_kids", F.explode(F.array(*(
+        F.struct(lit_date(s).alias("snapshot_day"), *(F.col(f"{name}_{i}").alias(name) for name in parts))
+        for i, s in enumerate(days)))).alias("s")).select("user_id", "is_secondary", "account_source", "_kids", "s.*").select(
+        "user_id", "is_secondary", "account_source", "_kids", "snapshot_day", *(f"{name}.*" for name in parts))
+    newest = F.col("newest")
+    churned = is_free("newest.subscription", "newest.payment") & F.col("last_paid").isNotNull() & F.lit(with_churned)
+    j = j.withColumn("state", F.when(is_paid("newest.subscription", "newest.payment"), "ACTIVE").when(churned, "CHURNED")).where(
+        "state is not null").withColumns({"subscription": F.col("last_paid.subscription"), "payment": F.col("last_paid.payment"),
+                                          "changed_at": newest["changed_at"], "mobility": newest["mobility"]})
+    sd = F.col("snapshot_day")
     return j.select(
-        "user_id", sd.alias("snapshot_day"), "state", "subscription", "payment",
+        "user_id", "snapshot_day", "state", "subscription", "payment",
         membership_type("subscription", "payment", F.col("is_secondary") == 1).alias("membership_type"),
         F.col("mobility").alias("last_mobility"),
         F.coalesce(F.col("_lr.reason"), F.lit("NONE")).alias("last_churn_reason"),
@@ -171,12 +205,8 @@ def training_frame(tables, as_of=D.AS_OF, snapshots: int = 6, horizon_days: int
     """Feature rows of ``snapshots`` monthly snapshots whose labels are complete by ``as_of``."""
     as_of = as_date(as_of)
     shared = shared or shared_inputs(tables)
-    out = None
-    for i in range(snapshots):
-        day = as_of - dt.timedelta(days=horizon_days * (i + 1))
-        f = snapshot_features(*shared, snapshot_day=day, horizon_days=horizon_days)
-        out = f if out is None else out.unionByName(f)
-    return out
+    days = [as_of - dt.timedelta(days=horizon_days * (i + 1)) for i in range(snapshots)]
+    return snapshot_features(*shared, snapshot_day=days, horizon_days=horizon_days)
 
 
 def churn_pipeline():
