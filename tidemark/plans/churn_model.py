@@ -248,9 +248,14 @@ def score(model, features: DataFrame, threshold: float = 0.5) -> DataFrame:
 def churn_model(members: DataFrame, history: DataFrame, activities: DataFrame, logs: DataFrame, purchases: DataFrame,
                 consoles: DataFrame, as_of=D.AS_OF, snapshots: int = 6, horizon_days: int = 30) -> DataFrame:
     """Train on past snapshots, score members paying at ``as_of`` for churn within ``horizon_days``."""
+    from tidemark.session import materialize
+
+    as_of = as_date(as_of)
     shared = shared_inputs((members, history, activities, logs, purchases, consoles))
-    model = fit_churn_model(training_frame(None, as_of, snapshots, horizon_days, shared=shared))
-    return score(model, snapshot_features(*shared, snapshot_day=as_of, horizon_days=horizon_days))
+    days = [as_of - dt.timedelta(days=horizon_days * i) for i in range(snapshots + 1)]
+    features = materialize(snapshot_features(*shared, snapshot_day=days, horizon_days=horizon_days))
+    model = fit_churn_model(features.where(F.col("snapshot_day") < lit_date(as_of)))
+    return score(model, features.where(F.col("snapshot_day") == lit_date(as_of)))
 
 
 def holdout_auc(tables, as_of=D.AS_OF, snapshots: int = 6, horizon_days: int = 30) -> float:
