@@ -122,6 +122,14 @@ def test_survey_topics_keep_every_term(spark):
     assert len({w for r in out.select("topic_words").distinct().collect() for w in r[0]}) > 5000
 
 
+def test_survey_topics_are_inferred_once_for_each_remark(spark):
+    # Made-up remarks for the test.
+    remarks = spark.createDataFrame([(1, "saddle pedal wheel"), (2, "lentil carrot onion"), (2, "lentil carrot onion"), (None, "wheel")], "response_id long, remarks string")
+    out = text_mining.survey_topics(remarks, k=2, max_iter=2)
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("UDF(UDF(features") == 1
+    assert sorted((r.response_id or 0, len(r.topic_words)) for r in out.collect()) == [(0, 6), (1, 6), (2, 6), (2, 6)]
+
+
 def test_sales_list_holds_members_of_the_churn_window_with_context(spark):
     members = spark.createDataFrame([(u, 0, f"{u}@mail.test", "F", "L", "America/Denver") for u in "ab"],
                                     "user_id string, is_secondary int, email string, first_name string, last_name string, tz string")
