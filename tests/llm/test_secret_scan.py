@@ -110,3 +110,18 @@ def test_skipping_hopeless_tokens_changes_nothing():
             assert scanner.spans(text, []) == want
             some += bool(want)
     assert some
+
+
+def test_only_chains_that_could_hold_a_secret_are_decoded(monkeypatch):
+    """A text without any announcing word speaks against secrets as a whole, so its odd tokens stay closed."""
+    names = ["text False", "text True", "runs 1", "runs 3", "word ", "near ", "next "]
+    field = ChainField({name: i for i, name in enumerate(names)})
+    field.weights[:-1, 1:] = np.array([[-3, 1, -4, 2, 0.1, 0.1, 0.1]]).T
+    decoded = []
+    monkeypatch.setattr(field, "decode", lambda tokens: decoded.append(len(tokens)) or ChainField.decode(field, tokens))
+    scanner = Scanner(field)
+    for text in ("", "x", "the ab1cd is one of many codes", "the code in the list is ab1cd", "one two three"):
+        assert scanner.spans(text, []) == []
+    assert not decoded
+    # made up for this test
+    assert scanner.spans("what the old password said was ab1cd and no more", []) == [(31, 3, 36)] and decoded

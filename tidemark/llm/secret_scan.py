secret_scans: decode only the word chains that could hold a secret

Symptom: The scan for secrets spent most of its time in Python, decoding chains of ordinary words that are never tagged.
Evidence: A profile over 5,129 documents showed 313,712 decoded chains and one secret found by the model. The bound that skips chains assumed the best case for what the whole text adds, though this is known before, and the first and last words were always decoded.
Fix: The bound uses what the text really adds, and the words at the ends of a text have a bound of their own. Whole texts are still read, every word is still judged, and the spans found are the same.
Effect: at 0.6 GB of input CPU 834 -> 625 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 60 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7730 -> 4110 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 168 -> 98 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 469 -> 268 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -226,22 +226,25 @@ class Scanner:
     """Finds the tokens that a field tags as secrets, decoding only where the tag is open.
 
     ``own[token]`` is what a token itself adds to a secret at best.  A chain whose tokens all stay below 0 even with the
-    best surroundings and transitions is outside as a whole.  A few telling words speak for a secret so much that
-    their neighbours are always decoded; the best surroundings leave them out.
+    best surroundings and transitions is outside as a whole.  What the text as a whole adds is known before and counts as
+    it is.  The first tokens and the last lack neighbours, which counts as a surrounding of its own, so they have their own
+    bound.  A few telling words speak for a secret so much that their neighbours are always decoded; the best surroundings
+    leave them out.
     """
 
     def __init__(self, field: ChainField) -> None:
         self.field, scanner = field, self
-        gain = (field.weights[:, 1:] - field.weights[:, :1]).max(1)
+        gain = (field.weights[:, 1:] - field.weights[:, :1]).max(1).tolist()
         self.gains = {name: gain[i] for name, i in field.names.items()}
-        best = {kind: max([0.0, *(g for n, g in self.gains.items() if n.startswith(kind))]) for kind in ("after ", "before ", "text ")}
+        best = {kind: max([0.0, *(g for n, g in self.gains.items() if n.startswith(kind))]) for kind in ("after ", "before ")}
         steps = 2 * max(0.0, float((field.steps - field.steps[0, 0]).max()))
         words = {n: g for n, g in self.gains.items() if n.startswith(("word ", "near ", "next "))}
         telling = {n[5:] for n, g in words.items() if g > 0.1} - {""}
 
         self.telling = telling | set(KEYWORDS)
         top = {kind: max([0.0, *(g for n, g in words.items() if n.startswith(kind) and n[5:] and n[5:] not in telling)]) for kind in ("word ", "near ", "next ")}
-        self.least = -(sum(best.values()) + steps + top["word "] + top["next "] + 3 * top["near "])
+        edge = {kind: max(value, words.get(kind, 0.0)) for kind, value in top.items()}
+        self.least, self.least_at_edge = (-(sum(best.values()) + steps + t["word "] + t["next "] + 3 * t["near "]) for t in (top, edge))
 
         class Own(dict):
             def __missing__(self, token: str) -> float:
@@ -254,15 +257,17 @@ class Scanner:
 
     def spans(self, text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Secrets outside the ``known`` spans."""
-        words, own, least, found = _TOKEN.findall(text), self.own, self.least, []
-        near = {0, 1, 2, len(words) - 1}  # the first and last tokens lack neighbours, which counts as a surrounding of its own
+        words, own, about, found = _TOKEN.findall(text), self.own, _about(text), []
+        known_gain = self.gains.get(about, 0.0)
+        least, least_at_edge = self.least - known_gain, self.least_at_edge - known_gain
+        near = {i for i in {0, 1, 2, len(words) - 1} if 0 <= i < len(words) and own[words[i]] > least_at_edge}
         lower = text.lower()
         if any(word in lower for word in self.telling):
             near.update(i + k for i, word in enumerate(words) if word.lower() in self.telling for k in (-1, 1, 2, 3))
         open_tokens = [i for i, word in enumerate(words) if own[word] > least or i in near]
         if not open_tokens:
             return []
-        places, about, done = [m.span() for m in _TOKEN.finditer(text)], _about(text), 0
+        places, done = [m.span() for m in _TOKEN.finditer(text)], 0
         joined = lambda i: 0 < i < len(places) and places[i][0] - places[i - 1][1] <= 2 and not any(map(str.isspace, text[places[i - 1][1]:places[i][0]]))
         for i in open_tokens:
             if i < done:
