@@ -156,6 +156,23 @@ def test_tokens_and_noise_filters(spark):
     assert ng[(2, "great class")] == 2 and (2, "class great") in ng and (3, "great great class") in ng
 
 
+def test_collocations_split_the_remarks_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up remarks for the test.
+    remarks = ["great trainer", "great trainer", "Great  trainer!", "slow app", "slow screen", "the app", "app", "'", "", None]
+    schema = "response_id long, remarks string"
+    responses = spark.createDataFrame([(i // 2 or None, r) for i, r in enumerate(remarks)], schema).mapInArrow(counted, schema)
+    found = text_mining.bigram_collocations(responses, threshold=-1e9).collect()
+    assert sorted((r.w1, r.w2, r.c12, r.c1, r.c2) for r in found) == [("great", "trainer", 3, 3, 3), ("slow", "app", 1, 2, 1), ("slow", "screen", 1, 2, 1)]
+    assert read.value == len(remarks)
+
+
 def test_collocation_g2_matches_hand_computation(spark):
     # Made-up remarks for the test.
     df = spark.createDataFrame([(1, "customer service bad service"), (2, "customer service slow")],
