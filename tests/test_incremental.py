@@ -86,6 +86,48 @@ def test_rows_that_arrive_in_a_loaded_slice_are_merged(spark, tmp_path):
     assert {r.user_id for r in ingest.load_account_history(spark, raw, path).collect()} == {"a", "b"}
 
 
+def test_a_load_reads_the_raw_table_once_for_each_batch(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    log = lambda i, month, length=60000: (i, "u", "w", None, d(2021, month, 4), length, 10.0, None, None, d(2021, month, 5))
+    logs = spark.createDataFrame([log(1, 1), log(2, 3), log(3, 3, -1), log(4, 5)], LOGS).mapInArrow(counted, LOGS)
+    assert len(rows(ingest.load_workout_logs(spark, logs, str(tmp_path / "logs"), months_per_batch=2))) == 3
+    assert read.value == 4 * (1 + 3)  # once to name the batches, then once for each of the three
+    before = read.value
+    history = raw_history(spark).mapInArrow(counted, HIST)
+    assert len(rows(ingest.load_account_history(spark, history, str(tmp_path / "history"), months_per_batch=6))) == 3
+    assert read.value - before == 7 * (1 + 2)
+
+
+def test_workout_logs_without_id_or_start_and_logs_that_moved_to_another_day(spark, tmp_path):
+    log = lambda i, start, synced: (i, "u", "w", None, start, 60000, 10.0, None, None, synced)
+    raw = spark.createDataFrame([
+        log(1, d(2021, 1, 4), d(2021, 1, 5)), log(2, d(2021, 1, 4), d(2021, 1, 5)), log(3, d(2021, 1, 6), d(2021, 1, 7)),
+        log(1, d(2021, 1, 5), d(2021, 3, 5)),                                                   # corrected start
+        log(None, d(2021, 1, 4), d(2021, 1, 5)), log(None, d(2021, 1, 4), d(2021, 1, 6)),       # replaced, as their day is written again
+        log(None, d(2021, 3, 4), d(2021, 3, 5)),                                                # the newest without an id
+        log(5, None, d(2021, 1, 5)), log(6, None, d(2021, 3, 5)),                               # the last batch replaces those without a day
+        log(7, d(2021, 1, 4), None),                                                            # in no batch
+    ], LOGS)
+    out = ingest.load_workout_logs(spark, raw, str(tmp_path / "logs"), months_per_batch=1)
+    day = dt.date
+    assert rows(out.select("log_id", "start_day")) == sorted([
+        (1, day(2021, 1, 5)), (2, day(2021, 1, 4)), (3, day(2021, 1, 6)), (None, day(2021, 3, 4)), (6, None)], key=repr)
+
+
+def test_batches_are_named_by_range_and_content(spark):
+    raw = spark.createDataFrame([(1, d(2020, 11, 30)), (2, d(2020, 12, 1)), (3, d(2021, 1, 31, 23)), (4, d(2021, 7, 1)), (5, None)],
+                                "k long, synced_at timestamp_ntz")
+    total = lambda where: int(raw.where(where).selectExpr("sum(cast(xxhash64(k, synced_at) as decimal(20,0)))").first()[0])
+    assert ingest.named_batches(raw, 3) == [
+        (f"2020-11_2021-02_3_{total('k < 4')}", d(2020, 11, 1), d(2021, 2, 1)), (f"2021-05_2021-08_1_{total('k = 4')}", d(2021, 5, 1), d(2021, 8, 1))]
+
+
 def test_daily_snapshot_sees_changed_data_on_a_rerun(spark, tmp_path):
     day = dt.date(2021, 5, 1)
     members = spark.createDataFrame([(u, 0, None, d(2020, 1, 1)) for u in "ab"],

@@ -8,7 +8,8 @@ Both loaders work the same way:
   repeats (whole rows for the change log, ``log_id`` for workout logs, newest
   ``synced_at`` winning), cuts the lineage with a reliable checkpoint, and
   rewrites exactly those partitions (dynamic partition overwrite);
-* batches are slices of ``synced_at``.  A batch that finished leaves a marker,
+* batches are slices of ``synced_at``, each read from the raw table once and kept
+  on the executors' disks while it is merged.  A batch that finished leaves a marker,
   so a restarted load skips it; a batch that stopped midway is simply run again,
   and because every merge is idempotent the table ends the same as after one
   uninterrupted run.  Rows arriving late land in a later batch and are merged,
@@ -19,7 +20,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +36,12 @@ from tidemark.sources.tables import load
 LATE_AFTER_DAYS = 1
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a parquet table has been committed at ``path``."""
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table committed at ``path``, if there is one."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        return spark.read.parquet(path)
     except AnalysisException:
-        return False
+        return None
 
 
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -49,10 +52,8 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def _done_batches(spark: SparkSession, path: str) -> set[str]:
-    marks = os.path.join(path, "_batches")
-    if not _table_exists(spark, marks):
-        return set()
-    return {r[0] for r in spark.read.parquet(marks).select("batch").distinct().collect()}
+    marks = _stored(spark, os.path.join(path, "_batches"))
+    return set() if marks is None else {r[0] for r in marks.select("batch").distinct().collect()}
 
 
 def _mark_done(spark: SparkSession, path: str, batch: str) -> None:
@@ -62,23 +63,28 @@ def _mark_done(spark: SparkSession, path: str, batch: str) -> None:
 
 
 def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, part_col: str, dedupe,
-                     rows_per_file: int = 2_000_000) -> None:
+                     rows_per_file: int = 2_000_000, key: str | None = None) -> None:
     """Merge ``batch`` into the table at ``path`` (partitioned by ``part_col``) with ``dedupe``.
 
     ``dedupe`` maps the union of existing and new rows of the touched partitions
-    to the rows to keep.  Each partition value is written as
+    to the rows to keep.  With ``key``, partitions that hold an older version of a
+    row in the batch are touched too.  The touched values are listed first, so the
+    stored table is read only in their folders.  Each partition value is written as
     ``ceil(rows / rows_per_file)`` files: rows are counted per value on the
     materialised merge (one small row per partition value), and a hash salt
     spreads a large day over that many write tasks, so no task writes a whole
     busy day while small days stay one file.
     """
     _ensure_checkpoint_dir(spark)
-    if _table_exists(spark, path):
-        touched = batch.select(part_col).distinct()
-        current = spark.read.parquet(path).join(touched, part_col, "left_semi").select(*batch.columns)
-        merged = dedupe(current.unionByName(batch))
-    else:
+    stored = _stored(spark, path)
+    if stored is None:
         merged = dedupe(batch)
+    else:
+        values = batch.select(part_col)
+        if key:
+            values = values.union(stored.join(batch, key, "left_semi").select(part_col))
+        touched = [r[0] for r in values.where(F.col(part_col).isNotNull()).distinct().collect()]
+        merged = dedupe(stored.where(F.col(part_col).isin(touched)).select(*batch.columns).unionByName(batch))
     cols = merged.columns
     # The merge reads the partitions it rewrites, so it is materialised before the write.
     merged = materialize(merged)
@@ -107,16 +113,32 @@ def named_batches(raw: DataFrame, months: int) -> list[tuple[str, dt.datetime, d
 
     A slice that has gained rows since it was loaded has another name, so it is merged again.
     """
-    lo, hi = raw.agg(F.min("synced_at"), F.max("synced_at")).first()
-    if lo is None:
-        return []
-    slices = synced_batches(lo, hi, months)
-    number = F.lit(-1)
-    for i, (start, _) in enumerate(slices):
-        number = F.when(F.col("synced_at") >= lit_ts(start), i).otherwise(number)
     content = F.sum(F.xxhash64(*raw.columns).cast("decimal(20,0)"))
-    found = {r[0]: r[1:] for r in raw.where("synced_at is not null").groupBy(number).agg(F.count("*"), content).collect()}
-    return [(f"{start:%Y-%m}_{end:%Y-%m}_{found[i][0]}_{found[i][1]}", start, end) for i, (start, end) in enumerate(slices) if i in found]
+    by_month = {dt.datetime(year, month, 1): (rows, int(total)) for year, month, rows, total in raw.where("synced_at is not null").groupBy(
+        F.year("synced_at"), F.month("synced_at")).agg(F.count("*"), content).collect()}
+    if not by_month:
+        return []
+    out = []
+    for start, end in synced_batches(min(by_month), max(by_month), months):
+        found = [v for month, v in by_month.items() if start <= month < end]
+        if found:
+            rows, total = map(sum, zip(*found))
+            out.append((f"{start:%Y-%m}_{end:%Y-%m}_{rows}_{total}", start, end))
+    return out
+
+
+@contextmanager
+def kept_slice(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> Iterator[DataFrame]:
+    """The rows of ``raw`` synced in ``[start, end)``, on the executors' disks as long as the context lasts.
+
+    A merge goes over its batch several times.  The copy saves reading all of the
+    raw table each time, and takes no memory from the merge.
+    """
+    part = raw.where((F.col("synced_at") >= lit_ts(start)) & (F.col("synced_at") < lit_ts(end))).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield part
+    finally:
+        part.unpersist()
 
 
 # -- account history ---------------------------------------------------------
@@ -149,13 +171,13 @@ def load_account_history(spark: SparkSession, raw: DataFrame, path: str, months_
     for name, start, end in named_batches(raw, months_per_batch):
         if name in done:
             continue
-        part = raw.where((F.col("synced_at") >= lit_ts(start)) & (F.col("synced_at") < lit_ts(end)))
-        clean, quarantine = validate_account_history(part)
-        merge_partitions(spark, clean, clean_path, "change_month", lambda d: d.distinct())
-        merge_partitions(spark, quarantine, q_path, "sync_month", lambda d: d.distinct())
+        with kept_slice(raw, start, end) as part:
+            clean, quarantine = validate_account_history(part)
+            merge_partitions(spark, clean, clean_path, "change_month", lambda d: d.distinct())
+            merge_partitions(spark, quarantine, q_path, "sync_month", lambda d: d.distinct())
         _mark_done(spark, path, name)
-    stored = spark.read.parquet(clean_path) if _table_exists(spark, clean_path) else validate_account_history(raw.limit(0))[0]
-    return stored.drop("change_month")
+    stored = _stored(spark, clean_path)
+    return (validate_account_history(raw.limit(0))[0] if stored is None else stored).drop("change_month")
 
 
 def run_load_account_history(spark: SparkSession, root: str) -> DataFrame:
@@ -205,18 +227,13 @@ def load_workout_logs(spark: SparkSession, raw: DataFrame, path: str, months_per
     for name, start, end in named_batches(raw, months_per_batch):
         if name in done:
             continue
-        part = raw.where((F.col("synced_at") >= lit_ts(start)) & (F.col("synced_at") < lit_ts(end)))
-        clean, quarantine = validate_workout_logs(part)
-        if _table_exists(spark, clean_path):
-            # Days holding an older version of a log in this batch are rewritten too.
-            stored = spark.read.parquet(clean_path).select("log_id", "start_day")
-            moved = stored.join(clean.select("log_id"), "log_id", "left_semi").select("start_day").distinct()
-            extra = spark.read.parquet(clean_path).join(moved, "start_day", "left_semi").select(*clean.columns)
-            clean = clean.unionByName(extra)
-        merge_partitions(spark, clean, clean_path, "start_day", _latest_per_log)
-        merge_partitions(spark, quarantine, q_path, "sync_month", lambda d: d.distinct())
+        with kept_slice(raw, start, end) as part:
+            clean, quarantine = validate_workout_logs(part)
+            merge_partitions(spark, clean, clean_path, "start_day", _latest_per_log, key="log_id")
+            merge_partitions(spark, quarantine, q_path, "sync_month", lambda d: d.distinct())
         _mark_done(spark, path, name)
-    return spark.read.parquet(clean_path) if _table_exists(spark, clean_path) else validate_workout_logs(raw.limit(0))[0]
+    stored = _stored(spark, clean_path)
+    return validate_workout_logs(raw.limit(0))[0] if stored is None else stored
 
 
 def run_load_workout_logs(spark: SparkSession, root: str) -> DataFrame:
